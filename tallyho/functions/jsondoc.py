@@ -11,31 +11,38 @@ only applied to documents that passed the check.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+def _json_checker():
+    """Build the validity UDF.
+
+    The checking function is a closure so that it is shipped to the Python
+    workers by value: executors need only the standard library and pandas,
+    not this package.
+    """
+    import json
+
+    def reject_constant(name):
+        raise ValueError(f"{name} is not JSON")
+
+    def valid(text):
+        try:
+            json.loads(text, parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return False
+        return True
 
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(valid, na_action="ignore").astype("boolean")
 
-def _valid(text) -> bool | None:
-    if text is None:
-        return None
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
+    return F.pandas_udf(check, BooleanType())
 
 
-@F.pandas_udf(BooleanType())
-def _is_json(texts: pd.Series) -> pd.Series:
-    return texts.map(_valid, na_action="ignore").astype("boolean")
+_is_json = _json_checker()
 
 
 def is_json(text: Column | str) -> Column:
