@@ -43,17 +43,26 @@ def assemble_runs(files: DataFrame) -> DataFrame:
 
 
 def qualify_runs(assembled: DataFrame, run_targets: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Decide every run's fate: ``status`` is archived, skipped or rejected.
+    """Decide the fate of every run of ``run_targets``: archived, skipped or rejected.
 
-    Returns the run's ``run_dir``, ``status``, ``reason`` (for rejects) and the
-    ten archive columns. ``profiles`` is the list of deployment targets, a
-    handful of rows that does not grow with the data, so it is broadcast.
+    A run without any document file is rejected as missing a document.
+    """
+    runs = run_targets.select("run_dir", "target_name").join(assembled, "run_dir", "left")
+    return classify_runs(runs, profiles)
+
+
+def classify_runs(runs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Status, reject reason and archive columns for runs with their documents.
+
+    ``runs``: ``run_dir, target_name, manifest, run_results, semantic_manifest``
+    (batch or streaming). Returns ``run_dir``, ``status`` (archived, skipped or
+    rejected), ``reason`` (for rejects) and the ten archive columns.
+    ``profiles`` is the list of deployment targets: a handful of rows that does
+    not grow with the data, so it is broadcast.
     """
     profile = F.broadcast(profiles.select(
         "target_name", "db_name", "schema_name", F.lit(True).alias("_known")))
-    runs = (run_targets.select("run_dir", "target_name")
-            .join(assembled, "run_dir", "left")
-            .join(profile, "target_name", "left"))
+    runs = runs.join(profile, "target_name", "left")
     docs = [F.col(c) for c in DOCUMENT_FILES.values()]
     missing = F.lit(False)
     empty = F.lit(False)
