@@ -93,7 +93,7 @@ def archive_metadata_consistency_audit(spark: SparkSession, data_dir: str) -> Da
 def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
                  profiles: DataFrame, *, warehouse: Warehouse | None = None,
                  archive_table: str = ARCHIVE, rejects_table: str = REJECTS) -> DataFrame:
-    """Append qualifying runs to the archive table and record rejected runs.
+    """Append qualifying runs to the archive table and list this run's rejects.
 
     The qualification is checkpointed once to the shared checkpoint folder, so
     the appended rows, the rejects and the returned rows all come from the
@@ -104,10 +104,7 @@ def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
     qualified = arc.qualify_runs(arc.assemble_runs(files), run_targets, profiles).checkpoint()
     new_rows = arc.archived_rows(qualified)
     rejects = arc.rejected_runs(qualified).withColumn("rejected_at", F.current_timestamp())
-    if wh.exists(rejects_table):
-        wh.append(rejects, rejects_table)
-    else:
-        wh.replace_table(rejects, rejects_table)
+    wh.replace_table(rejects, rejects_table)
     wh.append(new_rows, archive_table)
     for r in arc.rejected_runs(qualified).groupBy("reason").count().collect():
         log.warning("%d runs rejected: %s", r["count"], r.reason)
