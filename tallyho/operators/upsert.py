@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyho.session import checkpoint_root
+
 TIMESTAMP_COLUMNS: tuple[str, ...] = ("inserted_at", "updated_at")
 
 
@@ -112,24 +114,33 @@ def batch_history(current: DataFrame, changes: DataFrame, key: str = "event_id",
     other batch carrying it. ``rows_after`` is the table's starting row count
     plus the running total of inserts. Redelivered copies of a batch merge
     with it and exactly repeated rows count once.
+
+    Every step is a grouped count over (batch, key) pairs or keys, so a key
+    changed in many batches is never gathered into one group. The per-batch
+    summary (one row per batch) is checkpointed before the running total so
+    the inputs are not re-read by its self-join.
     """
-    distinct_changes = changes.dropDuplicates()
-    existing = current.select(key).distinct().withColumn("_existing", F.lit(True))
+    spark = changes.sparkSession
+    checkpoint_root(spark)
     if base_rows is None:
         base_rows = current.count()
-    keyed = distinct_changes.where(F.col(key).isNotNull()).select(batch_col, key).distinct()
-    first = keyed.groupBy(key).agg(F.min(batch_col).alias("_first"))
-    marked = keyed.join(first, key).join(existing, key, "left")
-    inserted = F.col("_existing").isNull() & (F.col(batch_col) == F.col("_first"))
-    per_batch = marked.groupBy(batch_col).agg(
-        F.count(F.when(inserted, 1)).alias("keys_inserted"),
-        F.count(F.when(~inserted, 1)).alias("keys_updated"))
-    rejected = (distinct_changes.where(F.col(key).isNull()).groupBy(batch_col)
+    pairs = changes.where(F.col(key).isNotNull()).select(batch_col, key).distinct()
+    keys_per_batch = pairs.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_keys"))
+    first_batch = pairs.groupBy(key).agg(F.min(batch_col).alias(batch_col))
+    inserts = (first_batch.join(current.select(key), key, "left_anti")
+               .groupBy(batch_col).agg(F.count(F.lit(1)).alias("keys_inserted")))
+    rejected = (changes.where(F.col(key).isNull()).dropDuplicates().groupBy(batch_col)
                 .agg(F.count(F.lit(1)).alias("rejected")))
-    batches = (distinct_changes.select(batch_col).distinct()
-               .join(per_batch, batch_col, "left").join(rejected, batch_col, "left")
-               .fillna(0, ["keys_inserted", "keys_updated", "rejected"]))
-    with_total = running_total(batches, batch_col, "keys_inserted", "_inserted_so_far")
+    summary = (changes.select(batch_col).distinct()
+               .join(keys_per_batch, batch_col, "left").join(inserts, batch_col, "left")
+               .join(rejected, batch_col, "left")
+               .fillna(0, ["_keys", "keys_inserted", "rejected"])
+               .withColumn("keys_updated", F.col("_keys") - F.col("keys_inserted"))
+               .drop("_keys")
+               .checkpoint())
+    with_total = running_total(summary, batch_col, "keys_inserted", "_inserted_so_far")
     return with_total.select(
-        batch_col, "keys_inserted", "keys_updated", "rejected",
+        batch_col, F.col("keys_inserted").cast("bigint").alias("keys_inserted"),
+        F.col("keys_updated").cast("bigint").alias("keys_updated"),
+        F.col("rejected").cast("bigint").alias("rejected"),
         (F.lit(base_rows) + F.col("_inserted_so_far")).cast("bigint").alias("rows_after"))
