@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.text import hex_id, sentence
 from tallyho.operators import latency as lat
 from tallyho.operators import upsert as up
-from tallyho.plans.warehouse import KEY_PROPERTY, Warehouse
+from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import MESSAGE_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,10 @@ REJECTS = "message_change_rejects"
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse, table: str = TABLE) -> DataFrame:
-    """Publish the messages snapshot in ``data_dir`` as the keyed table's current version."""
+    """(Re)create the keyed table and load the messages snapshot in ``data_dir`` into it."""
     source = read_table(spark, data_dir, "messages").select(*[c for c, _ in MESSAGE_COLUMNS])
-    return wh.replace_table(source, table, properties={KEY_PROPERTY: ",".join(KEYS)})
+    wh.create_keyed_table(table, MAPPING, KEYS, recreate=True)
+    return wh.replace_table(source, table)
 
 
 def create_keyed_table(spark: SparkSession, data_dir: str, *, name: str = TABLE,

@@ -23,6 +23,7 @@ from tallyho.session import database, run_token, warehouse_root
 log = logging.getLogger(__name__)
 
 KEY_PROPERTY = "tallyho.primary_key"
+BUCKETS_CONF = "tallyho.keyed.buckets"
 
 
 def _columns(schema: StructType) -> list[tuple[str, str]]:
@@ -63,6 +64,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def bucket_count(self, name: str) -> int | None:
+        """Number of buckets of a bucketed table, else None."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
+        for r in rows:
+            if r[0] == "Num Buckets":
+                return int(r[1])
+        return None
+
     def properties(self, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.qualified(name))}").collect()
         return {r[0]: r[1] for r in rows}
@@ -105,10 +114,33 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, name: str, *, comment: str | None = None,
                       properties: dict[str, str] | None = None) -> DataFrame:
-        """Full refresh: write ``df`` as a new version and repoint ``name`` to it in one step."""
+        """Full refresh: write ``df`` as a new version and repoint ``name`` to it in one step.
+
+        A bucketed table keeps its bucketing: the version is written through a
+        staging table with the same definition, one file per bucket, so the next
+        join on the bucket key reads it without a shuffle.
+        """
+        if (self.exists(name) and _columns(self.table(name).schema) == _columns(df.schema)
+                and self.bucket_count(name)):
+            return self._replace_bucketed(df, name)
         location = self.stage(df, name)
         return self.publish(name, location, df.schema, comment=comment, properties=properties)
 
+    def _replace_bucketed(self, df: DataFrame, name: str) -> DataFrame:
+        q = _quote(self.qualified(name))
+        location = self.new_location(name)
+        staging = self.qualified(f"{name.split('.')[-1]}__staging_{run_token().replace('-', '_')}")
+        self.spark.sql(f"CREATE TABLE {_quote(staging)} LIKE {q} LOCATION '{location}'")
+        try:
+            df.select(*self.table(name).columns).write.insertInto(staging)
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {q}")
+        finally:
+            # The staging entry is external: dropping it keeps the written files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+        log.info("published %s at %s", name, location)
+        return self.table(name)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to an existing table; existing rows are never touched.
 
@@ -129,12 +161,18 @@ class Warehouse:
 
     # -- keyed tables ------------------------------------------------------
     def create_keyed_table(self, name: str, columns: Sequence[tuple[str, str]],
-                           keys: Sequence[str], recreate: bool = False) -> DataFrame:
+                           keys: Sequence[str], recreate: bool = False, *,
+                           extra_columns: Sequence[tuple[str, str]] = (),
+                           buckets: int | None = None) -> DataFrame:
         """Create a keyed table if absent, or drop and recreate it empty.
 
         The table has ``columns`` in order, then ``inserted_at`` and
-        ``updated_at`` (timestamp, defaulting to the load time). The key is
-        recorded as a table property and enforced by :func:`upsert`.
+        ``updated_at`` (timestamp, defaulting to the load time), then any
+        ``extra_columns``. The key is recorded as a table property and enforced
+        by the upsert. The table is bucketed by its key into ``buckets``
+        buckets (default: ``tallyho.keyed.buckets``, else the shuffle partition
+        count), so upserts join on the key without shuffling the table; size it
+        so one bucket file holds a few hundred MB.
         An empty column list is rejected before anything changes.
         """
         columns = list(columns)
@@ -148,14 +186,18 @@ class Warehouse:
             return self.table(name)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {_quote(self.qualified(name))}")
-        all_cols = columns + [("inserted_at", "timestamp"), ("updated_at", "timestamp")]
-        schema = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in all_cols))
-        location = self.stage(self.spark.createDataFrame([], schema), name)
+        if buckets is None:
+            buckets = int(self.spark.conf.get(BUCKETS_CONF, None)
+                          or self.spark.conf.get("spark.sql.shuffle.partitions"))
+        location = self.new_location(name)
         ddl_cols = ", ".join(f"`{c}` {t}" for c, t in columns)
         ddl_cols += (", inserted_at timestamp DEFAULT current_timestamp()"
                      ", updated_at timestamp DEFAULT current_timestamp()")
+        ddl_cols += "".join(f", `{c}` {t}" for c, t in extra_columns)
+        key_list = ", ".join(f"`{k}`" for k in keys)
         self.spark.sql(
             f"CREATE TABLE {_quote(self.qualified(name))} ({ddl_cols}) USING parquet "
+            f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS "
             f"LOCATION '{location}' TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(keys)}')")
         return self.table(name)
 

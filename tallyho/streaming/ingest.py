@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyho.operators import upsert as up
 from tallyho.plans import keyed
-from tallyho.plans.warehouse import KEY_PROPERTY, Warehouse
+from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import MESSAGE_COLUMNS, table_path
 from tallyho.streaming.common import read_stream, run, stream_checkpoint
 
@@ -47,10 +47,12 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, wh: Warehouse, table
 
 
 def prepare_table(spark: SparkSession, wh: Warehouse, current: DataFrame, table: str) -> DataFrame:
-    """Publish ``current`` as the keyed table with an empty ``last_change_seq`` column."""
+    """(Re)create the keyed table, with ``last_change_seq``, holding the rows of ``current``."""
+    wh.create_keyed_table(table, keyed.MAPPING, keyed.KEYS, recreate=True,
+                          extra_columns=[(SEQ_COLUMN, "bigint")])
     start = current.select(*[c for c, _ in MESSAGE_COLUMNS]).withColumn(
         SEQ_COLUMN, F.lit(None).cast("bigint"))
-    return wh.replace_table(start, table, properties={KEY_PROPERTY: ",".join(keyed.KEYS)})
+    return wh.replace_table(start, table)
 
 
 def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
