@@ -14,6 +14,7 @@ from tallyho.operators.audits import (
 from tallyho.plans.trips import build_hour_totals
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import read_table
+from tallyho.sources.jdbc import read_jdbc
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,27 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_latency_job(spark: SparkSession, data_dir: str, *, model: str = "messages_latency",
                         threshold: int = lat.LATENCY_LIMIT_MS,
                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Build, audit and conditionally publish the latency model from ``data_dir``."""
+    return publish_latency_model(spark, read_messages(spark, data_dir), model=model,
+                                 threshold=threshold, warehouse=warehouse)
+
+
+def message_latency_from_store(spark: SparkSession, url: str, table: str = "messages", *,
+                               model: str = "messages_latency", threshold: int = lat.LATENCY_LIMIT_MS,
+                               properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
+    """The latency job reading the messages table straight from a relational store.
+
+    The store is only read. ``partitioning`` (``partition_column``,
+    ``lower_bound``, ``upper_bound``, ``num_partitions``) splits the read into
+    parallel range queries.
+    """
+    source = read_jdbc(spark, url, table, properties=properties, **partitioning)
+    return publish_latency_model(spark, source, model=model, threshold=threshold)
+
+
+def publish_latency_model(spark: SparkSession, source: DataFrame, *, model: str = "messages_latency",
+                          threshold: int = lat.LATENCY_LIMIT_MS,
+                          warehouse: Warehouse | None = None) -> DataFrame:
     """Build, audit and conditionally publish the latency model (write-audit-publish).
 
     The model is written once to a fresh, unpublished version folder. Two audits
@@ -76,7 +98,6 @@ def message_latency_job(spark: SparkSession, data_dir: str, *, model: str = "mes
     ``<model>_audit_results`` and failures are logged. Returns the model rows.
     """
     wh = warehouse or Warehouse(spark)
-    source = read_messages(spark, data_dir)
     model_df = lat.message_latency(source)
     location = wh.stage(model_df, model)
     staged = spark.read.parquet(location)
