@@ -25,7 +25,6 @@ def spark():
     session = build_session(
         "local[4]", app_name="tallyho-tests", shuffle_partitions=4,
         extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
-               "spark.checkpoint.dir": f"{scratch}/checkpoints",
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
