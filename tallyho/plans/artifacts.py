@@ -13,6 +13,7 @@ from tallyho.operators import lineage, runs
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import checkpoint_root, warehouse_root
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table
+from tallyho.sources.documents import read_documents
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +112,16 @@ def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
     return new_rows
 
 
+def archive_run_folders(spark: SparkSession, root: str, run_targets: DataFrame, profiles: DataFrame,
+                        *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Archive run folders read straight from storage (``root/<run_dir>/<file>``).
+
+    Each document file is read whole, newlines kept; ``run_dir`` is the
+    folder's path relative to ``root``, as listed in ``run_targets``.
+    """
+    return archive_runs(spark, read_documents(spark, root), run_targets, profiles, warehouse=warehouse)
+
+
 def _archive_from_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
     """Start the warehouse archive table from the archive snapshot in ``data_dir``."""
     wh.replace_table(read_archive(spark, data_dir), ARCHIVE,

@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_documents(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read every file matching ``pattern`` as one row.
+def _path_only(location: str) -> str:
+    """``location`` without a ``file:`` scheme or trailing slash."""
+    if location.startswith("file://"):
+        location = location[len("file://"):]
+    elif location.startswith("file:"):
+        location = location[len("file:"):]
+    return location.rstrip("/")
 
-    Returns ``run_dir`` (the parent folder), ``file_name`` and ``content``.
-    ``wholetext`` keeps each file as a single value; files are split across
-    tasks, never concatenated on the driver. Spark skips empty files and names
-    starting with ``_`` or ``.``, so such documents count as missing.
+
+def read_documents(spark: SparkSession, root: str, pattern: str = "*/*") -> DataFrame:
+    """Read every file under ``root`` matching ``pattern`` as one row.
+
+    Returns ``run_dir`` (the file's folder, relative to ``root``),
+    ``file_name`` and ``content`` (the whole file, newlines kept). Files are
+    read on the executors, one row each, never concatenated on the driver.
+    Spark skips names starting with ``_`` or ``.`` and gives no row for an
+    empty file, so such documents count as missing.
     """
-    df = spark.read.text(pattern, wholetext=True)
+    df = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
     path = F.col("_metadata.file_path")
+    relative = F.regexp_extract(path, r"\Q" + _path_only(root) + r"\E/(.*)/[^/]+$", 1)
     return df.select(
-        F.regexp_extract(path, r"^(.*)/[^/]+$", 1).alias("run_dir"),
+        relative.alias("run_dir"),
         F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
         F.col("value").alias("content"),
     )

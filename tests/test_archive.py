@@ -130,3 +130,26 @@ def test_rebuild_selection_chain_and_cycle(spark, scratch_dir):
     got = {(r.unique_id, r.reason) for r in artifacts.rebuild_selection(spark, folder).collect()}
     assert got == {("a", "modified"), ("b", "downstream"), ("c", "downstream"), ("n", "new"),
                    ("d", "new"), ("e", "new"), ("y", "new"), ("x", "failed")}
+
+
+def test_archive_from_run_folders(spark, data_dir, scratch_dir):
+    files = _rows(spark, data_dir, "artifact_files")
+    root = f"{scratch_dir}/project"
+    import os
+    for f in files:
+        folder = os.path.join(root, f["run_dir"])
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f["file_name"]), "w", encoding="utf-8", newline="") as out:
+            out.write(f["content"])
+    from tallyho.sources.documents import read_documents
+    read = {(r.run_dir, r.file_name): r.content for r in read_documents(spark, root).collect()}
+    on_disk = {(f["run_dir"], f["file_name"]): f["content"] for f in files
+               if f["content"] and not f["file_name"].startswith(("_", "."))}
+    assert read == on_disk
+    wh = Warehouse(spark)
+    wh.replace_table(spark.read.parquet(f"{data_dir}/run_artifacts.parquet"), "run_artifacts")
+    got = artifacts.archive_run_folders(spark, f"file:{root}", spark.read.parquet(f"{data_dir}/run_targets.parquet"),
+                                        spark.read.parquet(f"{data_dir}/profile_targets.parquet"))
+    expected, _ = ref.archive_runs(files, _rows(spark, data_dir, "run_targets"),
+                                   _rows(spark, data_dir, "profile_targets"))
+    assert spark_rows(got) == norm_rows(expected)
