@@ -4,18 +4,19 @@ Selecting "everything downstream" is a breadth-first expansion expressed as
 joins: each round joins the newest frontier with the parent->child edges and
 keeps the children not selected yet (anti join). The number of rounds is the
 longest dependency chain, not the number of nodes, and each round's frontier
-is checkpointed to the shared checkpoint folder so the plan does not grow
-with the rounds. Cycles end because a node is never added twice.
+is written to the shared checkpoint folder so the plan does not grow with
+the rounds. Cycles end because a node is never added twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.session import checkpoint_root
+from tallyho.session import materialize
 
 # Reasons a node is selected, strongest first.
 REASONS: tuple[str, ...] = ("new", "modified", "failed", "downstream")
@@ -45,24 +46,29 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
     ``seeds``: ``(group..., unique_id, reason)``; ``edges``: ``(group...,
     parent, child)``. Added nodes get reason ``downstream``. Edges are only
     followed inside the same ``group`` (one manifest).
+
+    Each round writes its newly reached nodes once to the shared checkpoint
+    folder; the selection so far is the union of those small tables, so no
+    round recomputes an earlier one. Two jobs per round: the write and an
+    emptiness check.
     """
-    spark = seeds.sparkSession
-    checkpoint_root(spark)
     keys = [*group, "unique_id"]
-    selected = seeds.select(*keys, "reason").checkpoint()
-    frontier = selected.select(*keys)
-    edges = edges.select(*group, "parent", "child").checkpoint()
+    edges = materialize(edges.select(*group, "parent", "child"), "edges")
+    rounds_written = [materialize(seeds.select(*keys, "reason"), "selected")]
+    frontier = rounds_written[0].select(*keys)
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
+        selected = reduce(DataFrame.unionByName, rounds_written)
         reached = (frontier.withColumnRenamed("unique_id", "parent")
                    .join(edges, [*group, "parent"])
                    .select(*group, F.col("child").alias("unique_id"))
                    .dropDuplicates(keys)
                    .join(selected.select(*keys), keys, "left_anti")
-                   .checkpoint())
+                   .withColumn("reason", F.lit("downstream")))
+        reached = materialize(reached, "selected")
         if reached.isEmpty():
             break
-        selected = selected.unionByName(reached.withColumn("reason", F.lit("downstream"))).checkpoint()
-        frontier = reached
-    return selected
+        rounds_written.append(reached)
+        frontier = reached.select(*keys)
+    return reduce(DataFrame.unionByName, rounds_written)

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyho.session import checkpoint_root
+from tallyho.session import materialize
 
 TIMESTAMP_COLUMNS: tuple[str, ...] = ("inserted_at", "updated_at")
 
@@ -117,11 +117,9 @@ def batch_history(current: DataFrame, changes: DataFrame, key: str = "event_id",
 
     Every step is a grouped count over (batch, key) pairs or keys, so a key
     changed in many batches is never gathered into one group. The per-batch
-    summary (one row per batch) is checkpointed before the running total so
+    summary (one row per batch) is written once before the running total so
     the inputs are not re-read by its self-join.
     """
-    spark = changes.sparkSession
-    checkpoint_root(spark)
     if base_rows is None:
         base_rows = current.count()
     pairs = changes.where(F.col(key).isNotNull()).select(batch_col, key).distinct()
@@ -136,8 +134,8 @@ def batch_history(current: DataFrame, changes: DataFrame, key: str = "event_id",
                .join(rejected, batch_col, "left")
                .fillna(0, ["_keys", "keys_inserted", "rejected"])
                .withColumn("keys_updated", F.col("_keys") - F.col("keys_inserted"))
-               .drop("_keys")
-               .checkpoint())
+               .drop("_keys"))
+    summary = materialize(summary, "batch_summary")
     with_total = running_total(summary, batch_col, "keys_inserted", "_inserted_so_far")
     return with_total.select(
         batch_col, F.col("keys_inserted").cast("bigint").alias("keys_inserted"),

@@ -11,7 +11,7 @@ from tallyho.functions.jsondoc import is_json, json_text
 from tallyho.operators import archive as arc
 from tallyho.operators import lineage, runs
 from tallyho.plans.warehouse import Warehouse
-from tallyho.session import checkpoint_root, warehouse_root
+from tallyho.session import materialize, warehouse_root
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table
 from tallyho.sources.documents import read_documents
 
@@ -96,13 +96,12 @@ def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
                  archive_table: str = ARCHIVE, rejects_table: str = REJECTS) -> DataFrame:
     """Append qualifying runs to the archive table and list this run's rejects.
 
-    The qualification is checkpointed once to the shared checkpoint folder, so
+    The qualification is written once to the shared checkpoint folder, so
     the appended rows, the rejects and the returned rows all come from the
     same evaluation. Existing archive rows are never changed.
     """
     wh = warehouse or Warehouse(spark)
-    checkpoint_root(spark)
-    qualified = arc.qualify_runs(arc.assemble_runs(files), run_targets, profiles).checkpoint()
+    qualified = materialize(arc.qualify_runs(arc.assemble_runs(files), run_targets, profiles), "qualified_runs")
     new_rows = arc.archived_rows(qualified)
     rejects = arc.rejected_runs(qualified).withColumn("rejected_at", F.current_timestamp())
     wh.replace_table(rejects, rejects_table)
@@ -147,8 +146,7 @@ def restore_state(spark: SparkSession, archive: DataFrame, state_dir: str,
     NULL or invalid JSON the job fails before writing; with no candidate
     nothing is written. Returns ``file_name, invocation_id, content``.
     """
-    checkpoint_root(spark)
-    chosen = runs.latest_run(archive, target).checkpoint()
+    chosen = materialize(runs.latest_run(archive, target), "chosen_run")
     checks = chosen.select(*[F.coalesce(is_json(d), F.lit(False)).alias(d) for d in runs.DOCUMENTS]).collect()
     if checks:
         bad = [d for d in runs.DOCUMENTS if not checks[0][d]]
@@ -211,7 +209,8 @@ def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     Seeds are the new, modified and production-failed nodes of the run's
     manifest; the selection adds everything downstream of a seed.
     """
-    nodes = _new_manifest_nodes(spark, data_dir)
+    # Parsed once: both the seeds and the dependency edges come from these rows.
+    nodes = materialize(_new_manifest_nodes(spark, data_dir), "manifest_nodes")
     changed = runs.node_changes(nodes, _prod_nodes(spark, data_dir)).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
     failed_ids = runs.failed_nodes(runs.latest_run(read_archive(spark, data_dir), PROD)).select(

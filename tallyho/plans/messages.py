@@ -159,8 +159,10 @@ def model_build_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     and not_null on the source's ``origin_id``. Failing tests undo nothing.
     """
     wh = Warehouse(spark)
-    pickup = build_hour_totals(spark, data_dir, "tpep_pickup_datetime", "pickup_passengers_count", wh)
-    dropoff = build_hour_totals(spark, data_dir, "tpep_dropoff_datetime", "dropoff_passengers_count", wh)
+    build_hour_totals(spark, data_dir, "tpep_pickup_datetime", "pickup_passengers_count", wh,
+                      run_tests=False)
+    build_hour_totals(spark, data_dir, "tpep_dropoff_datetime", "dropoff_passengers_count", wh,
+                      run_tests=False)
     source = read_messages(spark, data_dir)
     wh.replace_table(lat.message_latency(source), "messages_latency",
                      comment="Message ingestion latency in ms")

@@ -72,18 +72,21 @@ def _report(warehouse: Warehouse, report: DataFrame, name: str) -> DataFrame:
 
 
 def build_hour_totals(spark: SparkSession, data_dir: str, time_col: str, model: str,
-                      warehouse: Warehouse | None = None) -> DataFrame:
+                      warehouse: Warehouse | None = None, run_tests: bool = True) -> DataFrame:
     """Full refresh of an hourly passenger-total table, then its three tests.
 
     The table is replaced in one step and stored in hour order (NULL last);
-    failing tests are reported in ``<model>_test_results`` and do not remove it.
+    failing tests are reported in ``<model>_test_results`` and do not remove
+    it. ``run_tests=False`` leaves testing to a caller that tests several
+    models together.
     """
     wh = warehouse or Warehouse(spark)
     totals = rollups.sorted_by_hour(
         rollups.hourly_total(read_trips(spark, data_dir), time_col, "passenger_count"))
     stored = wh.replace_table(totals, model,
                               comment="Hourly aggregation of passenger counts from taxi trips")
-    _report(wh, run_data_tests({model: stored}, _hour_tests(model)), f"{model}_test_results")
+    if run_tests:
+        _report(wh, run_data_tests({model: stored}, _hour_tests(model)), f"{model}_test_results")
     return rollups.sorted_by_hour(stored)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "tallyho.warehouse.dir"
 DATABASE_CONF = "tallyho.database"
@@ -65,6 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input only once
+    (an eager checkpoint runs it twice: once to count, once to save), and the
+    result survives the loss of any executor.
+    """
+    folder = f"{checkpoint_root(df.sparkSession)}/materialized/{label}-{run_token()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def database(spark: SparkSession) -> str:
     """Catalog database that published tables live in."""
     return spark.conf.get(DATABASE_CONF, None) or "default"
