@@ -84,6 +84,19 @@ def classify_runs(runs: DataFrame, profiles: DataFrame) -> DataFrame:
         "run_dir", "status", "reason", *[F.col(c) for c in ARCHIVE_COLUMNS])
 
 
+def stamp_run_context(docs: DataFrame, db_name: str, schema_name: str, target_name: str) -> DataFrame:
+    """Archive rows for runs of one known target: metadata from each manifest, constant target.
+
+    ``docs`` holds ``manifest, run_results, semantic_manifest``; the target's
+    database and schema are stamped as constants. Runs of the ``local`` target
+    are never exported, so for it the result is empty.
+    """
+    meta = {f: json_text("manifest", f"$.metadata.{f}") for f in METADATA_FIELDS}
+    stamped = docs.withColumns(meta).withColumns({
+        "db_name": F.lit(db_name), "schema_name": F.lit(schema_name), "target_name": F.lit(target_name)})
+    return stamped.where(F.lit(target_name != LOCAL_TARGET)).select(*ARCHIVE_COLUMNS)
+
+
 def archived_rows(qualified: DataFrame) -> DataFrame:
     """The archive rows of qualified runs, in archive column order."""
     return qualified.where(F.col("status") == "archived").select(*ARCHIVE_COLUMNS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,11 +96,14 @@ def batch_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_messages(spark: SparkSession, n: int, writers: int, seed: int,
-                      start: datetime, load_time: datetime) -> DataFrame:
+                      start: datetime, load_time: datetime,
+                      payload: Callable[[Column], Column] = sentence) -> DataFrame:
     """``n`` repeatable messages from ``writers`` writers, created within [start, load_time].
 
     Every value is a function of (seed, row number), so a retried task or a
-    re-run with the same parameters produces the same rows.
+    re-run with the same parameters produces the same rows. ``payload`` makes
+    the message body from a per-row seed column (default: a filler sentence);
+    it must be a Spark column expression so the body is built in the JVM.
     """
     if writers < 1 or n < 0:
         raise ValueError("need n >= 0 and at least one writer")
@@ -115,17 +118,18 @@ def generate_messages(spark: SparkSession, n: int, writers: int, seed: int,
     return rows.select(
         hex_id(F.lit("writer"), seed_col, writer).alias("origin_id"),
         hex_id(F.lit("event"), seed_col, F.col("id")).alias("event_id"),
-        sentence(F.concat_ws(":", seed_col.cast("string"), F.col("id").cast("string"))).alias("message"),
+        payload(F.concat_ws(":", seed_col.cast("string"), F.col("id").cast("string"))).alias("message"),
         F.timestamp_micros(F.unix_micros(F.lit(start).cast("timestamp")) + offset).alias("created_at"),
         t.alias("inserted_at"), t.alias("updated_at"),
     )
 
 
 def seed_messages(spark: SparkSession, wh: Warehouse, *, n: int, writers: int, seed: int,
-                  start: datetime, load_time: datetime, table: str = TABLE) -> DataFrame:
+                  start: datetime, load_time: datetime, table: str = TABLE,
+                  payload: Callable[[Column], Column] = sentence) -> DataFrame:
     """Create the keyed table if absent, then upsert ``n`` generated messages into it."""
     wh.create_keyed_table(table, MAPPING, KEYS, recreate=False)
-    generated = generate_messages(spark, n, writers, seed, start, load_time)
+    generated = generate_messages(spark, n, writers, seed, start, load_time, payload)
     changes = generated.withColumn("_seq", F.lit(0))
     return apply_changes(wh, table, changes.drop("inserted_at", "updated_at"), order_col="_seq",
                          load_time=F.lit(load_time), rejects_table=f"{table}_seed_rejects")

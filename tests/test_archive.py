@@ -153,3 +153,15 @@ def test_archive_from_run_folders(spark, data_dir, scratch_dir):
     expected, _ = ref.archive_runs(files, _rows(spark, data_dir, "run_targets"),
                                    _rows(spark, data_dir, "profile_targets"))
     assert spark_rows(got) == norm_rows(expected)
+
+
+def test_stamp_run_context(spark):
+    from tallyho.operators.archive import stamp_run_context
+    # Made-up run documents for the test.
+    docs = spark.createDataFrame(
+        [('{"metadata": {"invocation_id": "i1", "generated_at": "g", "user_id": null}}', "{}", "{}")],
+        "manifest string, run_results string, semantic_manifest string")
+    rows = stamp_run_context(docs, "warehouse", "analytics", "prod").collect()
+    assert [(r.invocation_id, r.generated_at, r.user_id, r.project_name, r.db_name, r.target_name)
+            for r in rows] == [("i1", "g", None, None, "warehouse", "prod")]
+    assert stamp_run_context(docs, "local", "main", "local").count() == 0

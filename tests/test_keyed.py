@@ -178,3 +178,16 @@ def test_seed_job(spark, data_dir):
         assert 9 <= len(r.message[:-1].split(" ")) <= 21 and r.message.endswith(".")
     again = keyed.seed_message_table_job(spark, data_dir, n=300, writers=4, seed=7, start=start, load_time=load)
     assert spark_rows(again) == spark_rows(out)
+
+
+def test_seed_payload_is_pluggable(spark):
+    out = keyed.generate_messages(spark, 5, 2, 1, dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 2),
+                                  payload=lambda seed: F.concat(F.lit("body "), seed))
+    assert {r.message for r in out.collect()} == {f"body 1:{i}" for i in range(5)}
+
+
+def test_command_line_lists_jobs(capsys):
+    from tallyho.__main__ import main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "pickup_hour_totals_job" in listed and len(listed) == 35
