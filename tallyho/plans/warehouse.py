@@ -167,7 +167,9 @@ class Warehouse:
         """Create a keyed table if absent, or drop and recreate it empty.
 
         The table has ``columns`` in order, then ``inserted_at`` and
-        ``updated_at`` (timestamp, defaulting to the load time), then any
+        ``updated_at`` (timestamp, defaulting to the load time; a plain SQL
+        insert evaluates the two defaults separately, so they can differ by
+        milliseconds, while :func:`upsert` stamps both from one value), then any
         ``extra_columns``. The key is recorded as a table property and enforced
         by the upsert. The table is bucketed by its key into ``buckets``
         buckets (default: ``tallyho.keyed.buckets``, else the shuffle partition

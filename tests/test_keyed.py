@@ -191,3 +191,17 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "pickup_hour_totals_job" in listed and len(listed) == 35
+
+
+def test_keyed_table_defaults_load_time(spark):
+    wh = Warehouse(spark)
+    wh.create_keyed_table("defaults_case", keyed.MAPPING, keyed.KEYS, recreate=True, buckets=2)
+    before = spark.sql("SELECT current_timestamp() AS t").first().t
+    spark.sql("INSERT INTO default.defaults_case (origin_id, event_id, message, created_at) "
+              "VALUES ('o', 'k', 'm', timestamp'2024-01-01 00:00:00')")
+    r = wh.table("defaults_case").first()
+    # Spark evaluates each column default on its own, so the two may differ by milliseconds;
+    # the upsert path stamps both from one load-time value.
+    assert r.inserted_at >= before and r.updated_at >= before
+    assert abs((r.updated_at - r.inserted_at).total_seconds()) < 5
+    assert wh.bucket_count("defaults_case") == 2
