@@ -23,7 +23,7 @@ JOBS = {
     fn.__name__: fn for fn in (
         trips.pickup_hour_totals_job, trips.dropoff_hour_totals_job, trips.passengers_by_hour_view,
         trips.pickup_dropoff_hour_totals, trips.negative_amount_audit, trips.taxi_table_refresh_job,
-        trips.trip_schema_conformance_check,
+        trips.trip_schema_conformance_check, trips.zone_hour_totals, trips.trip_quality_audit,
         messages.message_latency_job, messages.parameterized_threshold_audit, messages.latency_by_origin,
         messages.hourly_latency_profile, messages.approx_latency_quantiles_by_origin,
         messages.approx_distinct_origins_per_hour, messages.model_build_test_report,

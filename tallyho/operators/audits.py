@@ -104,3 +104,24 @@ def run_data_tests(relations: dict[str, DataFrame], tests: Sequence[DataTest]) -
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass"))
                              .otherwise(F.lit("fail")))
+
+
+def trip_quality_issues(trips: DataFrame) -> DataFrame:
+    """Trips with a quality problem, one row per trip and ``reason``.
+
+    Reasons: ``missing_time`` (NULL pickup or drop-off), ``dropoff_not_after_pickup``,
+    ``non_positive_distance`` (0 or below) and ``no_passengers`` (a count of 0).
+    Repeated trips appear as often as they occur.
+    """
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    checks = [
+        ("missing_time", pickup.isNull() | dropoff.isNull()),
+        ("dropoff_not_after_pickup", dropoff <= pickup),
+        ("non_positive_distance", F.col("trip_distance") <= 0),
+        ("no_passengers", F.col("passenger_count") == 0),
+    ]
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+                       lambda r: r.isNotNull())
+    return (trips.withColumn("_reasons", reasons)
+            .where(F.size("_reasons") > 0)
+            .withColumn("reason", F.explode("_reasons")).drop("_reasons"))

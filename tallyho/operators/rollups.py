@@ -53,3 +53,18 @@ def pickup_dropoff_totals(trips: DataFrame, pickup_col: str = "tpep_pickup_datet
         F.count(F.when(~F.col("pickup"), 1)).alias("dropoff_trips"),
         F.sum(F.when(~F.col("pickup"), F.col("v"))).alias("dropoff_passengers"),
     )
+
+
+def zone_hour_totals(trips: DataFrame, zone_col: str = "PULocationID",
+                     time_col: str = "tpep_pickup_datetime") -> DataFrame:
+    """Trips, passengers and revenue per zone and wall-clock hour.
+
+    A zone holding a large share of all trips is summed inside every map task
+    (partial aggregation), so it never arrives whole at one task.
+    """
+    return (trips.select(F.col(zone_col).alias("zone"), wall_clock_hour(time_col).alias("hour"),
+                         "passenger_count", "total_amount")
+            .groupBy("zone", "hour")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("passenger_count").alias("passengers"),
+                 F.sum("total_amount").alias("revenue")))

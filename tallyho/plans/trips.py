@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import rollups
-from tallyho.operators.audits import DataTest, negative_values, run_data_tests
+from tallyho.operators.audits import DataTest, negative_values, run_data_tests, trip_quality_issues
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import TRIP_COLUMNS, conform, read_table, schema_differences, table_path
 
@@ -52,6 +52,25 @@ NEGATIVE_AMOUNT_SQL = "SELECT * FROM taxi_trips WHERE total_amount < 0"
 
 TAXI_TABLE_SQL = "SELECT * FROM taxi_trips"
 
+ZONE_HOUR_TOTALS_SQL = """
+SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour,
+       count(*)::BIGINT AS trips, sum(passenger_count) AS passengers, sum(total_amount) AS revenue
+FROM taxi_trips
+GROUP BY 1, 2
+"""
+
+TRIP_QUALITY_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT *, 'missing_time' AS reason FROM taxi_trips
+  WHERE tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
+  UNION ALL
+  SELECT *, 'dropoff_not_after_pickup' FROM taxi_trips WHERE tpep_dropoff_datetime <= tpep_pickup_datetime
+  UNION ALL
+  SELECT *, 'non_positive_distance' FROM taxi_trips WHERE trip_distance <= 0
+  UNION ALL
+  SELECT *, 'no_passengers' FROM taxi_trips WHERE passenger_count = 0)
+"""
+
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with the 19 declared columns and types (fails on a missing column)."""
@@ -141,3 +160,13 @@ def trip_schema_conformance_check(spark: SparkSession, data_dir: str) -> DataFra
     rows = schema_differences(read_table(spark, data_dir, TRIPS), TRIP_COLUMNS)
     return spark.createDataFrame(
         rows, "column_name string, declared_type string, actual_type string, status string")
+
+
+def zone_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, passengers and revenue per pickup zone and pickup hour."""
+    return rollups.zone_hour_totals(read_trips(spark, data_dir))
+
+
+def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with missing times, drop-off not after pickup, no distance or no passengers."""
+    return trip_quality_issues(read_trips(spark, data_dir))

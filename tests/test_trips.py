@@ -19,6 +19,8 @@ CASES = [
     (trips.pickup_dropoff_hour_totals, trips.PICKUP_DROPOFF_HOUR_TOTALS_SQL),
     (trips.negative_amount_audit, trips.NEGATIVE_AMOUNT_SQL),
     (trips.taxi_table_refresh_job, trips.TAXI_TABLE_SQL),
+    (trips.zone_hour_totals, trips.ZONE_HOUR_TOTALS_SQL),
+    (trips.trip_quality_audit, trips.TRIP_QUALITY_AUDIT_SQL),
 ]
 
 
