@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyho.operators import upsert as up
@@ -28,15 +29,19 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, wh: Warehouse, table
     arrives later (redelivered batches). New keys get the micro-batch's time
     as ``inserted_at``/``updated_at``; existing keys keep theirs. A batch
     replayed after a failure is therefore a no-op. Rejected changes (NULL
-    key) go to ``rejects_dir/epoch=<n>``, overwritten on replay.
+    key) go to ``rejects_dir/epoch=<n>``, overwritten on replay, minus those
+    an earlier micro-batch already rejected, so each is written once.
     Returns the table.
     """
     keys = wh.keys(table)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         load_time = F.current_timestamp()
-        (up.rejected_changes(batch, keys)
-         .write.mode("overwrite").parquet(f"{rejects_dir}/epoch={epoch_id}"))
+        rejects = up.rejected_changes(batch, keys)
+        earlier = _earlier_rejects(spark, rejects_dir, epoch_id)
+        if earlier is not None:
+            rejects = rejects.subtract(earlier.select(*rejects.columns))
+        rejects.write.mode("overwrite").parquet(f"{rejects_dir}/epoch={epoch_id}")
         result = up.upsert(wh.table(table), batch, keys, order_col, load_time, seq_col=SEQ_COLUMN)
         wh.replace_table(result, table)
         log.info("applied micro-batch %d to %s", epoch_id, table)
@@ -46,6 +51,20 @@ def ingest_changes(spark: SparkSession, changes: DataFrame, wh: Warehouse, table
     return wh.table(table)
 
 
+def _earlier_rejects(spark: SparkSession, rejects_dir: str, epoch_id: int) -> DataFrame | None:
+    """Rejects written by earlier micro-batches, or None before the first one."""
+    try:
+        written = spark.read.parquet(rejects_dir)
+    except AnalysisException:
+        return None
+    return written.where(F.col("epoch") < epoch_id).drop("epoch")
+
+
+def read_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
+    """Every change the stream rejected, each once."""
+    return spark.read.parquet(rejects_dir).drop("epoch")
+
+
 def prepare_table(spark: SparkSession, wh: Warehouse, current: DataFrame, table: str) -> DataFrame:
     """(Re)create the keyed table, with ``last_change_seq``, holding the rows of ``current``."""
     wh.create_keyed_table(table, keyed.MAPPING, keyed.KEYS, recreate=True,

@@ -110,8 +110,9 @@ def test_ingest_survives_restart_and_redelivery(spark, data_dir, scratch_dir):
             assert (g.inserted_at, g.updated_at) == (e[4], e[5])
         else:
             assert g.inserted_at == g.updated_at and g.inserted_at >= started
-    rejects = spark.read.parquet(f"{ckpt}/rejects").drop("epoch").distinct().count()
-    assert rejects == src.where(F.col("event_id").isNull()).distinct().count()
+    rejects = ingest.read_rejects(spark, f"{ckpt}/rejects")
+    assert rejects.count() == src.where(F.col("event_id").isNull()).distinct().count()
+    assert rejects.distinct().count() == rejects.count()
 
 
 def test_ingest_job_with_time_limit_applies_a_prefix(spark, data_dir):
