@@ -79,3 +79,24 @@ def test_valid_json_or_fail(spark):
     missing = spark.createDataFrame([(None,)], "t string")
     with pytest.raises(Exception):
         missing.select(valid_json_or_fail(F.col("t"), "doc")).collect()
+
+
+def test_broadcast_only_after_size_check(spark):
+    import contextlib
+    import io
+    from tallyho.operators.joins import broadcast_if_small
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 10), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big, 10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
