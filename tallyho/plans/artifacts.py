@@ -193,13 +193,10 @@ def _new_manifest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.manifest_nodes(manifests, ["run_dir"])
 
 
-def _prod_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.manifest_nodes(runs.latest_run(read_archive(spark, data_dir), PROD), [])
-
-
 def modified_nodes_vs_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per new run folder, the manifest nodes that are new or changed against production."""
-    changes = runs.node_changes(_new_manifest_nodes(spark, data_dir), _prod_nodes(spark, data_dir))
+    prod_nodes = runs.manifest_nodes(runs.latest_run(read_archive(spark, data_dir), PROD), [])
+    changes = runs.node_changes(_new_manifest_nodes(spark, data_dir), prod_nodes)
     return changes.select("run_dir", "unique_id", "state")
 
 
@@ -209,12 +206,13 @@ def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     Seeds are the new, modified and production-failed nodes of the run's
     manifest; the selection adds everything downstream of a seed.
     """
-    # Parsed once: both the seeds and the dependency edges come from these rows.
+    # Each computed once: the seeds and the dependency edges both come from the
+    # parsed nodes, the node states and the failed nodes both from the prod run.
     nodes = materialize(_new_manifest_nodes(spark, data_dir), "manifest_nodes")
-    changed = runs.node_changes(nodes, _prod_nodes(spark, data_dir)).select(
+    prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD), "prod_run")
+    changed = runs.node_changes(nodes, runs.manifest_nodes(prod, [])).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
-    failed_ids = runs.failed_nodes(runs.latest_run(read_archive(spark, data_dir), PROD)).select(
-        "unique_id").distinct()
+    failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()
     failed = nodes.join(failed_ids, "unique_id").select("run_dir", "unique_id", F.lit("failed").alias("reason"))
     seeds = lineage.strongest_reason(changed.unionByName(failed), ["run_dir"])
     edges = lineage.dependency_edges(nodes, ["run_dir"])
