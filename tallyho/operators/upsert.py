@@ -125,7 +125,11 @@ def batch_history(current: DataFrame, changes: DataFrame, key: str = "event_id",
     pairs = changes.where(F.col(key).isNotNull()).select(batch_col, key).distinct()
     keys_per_batch = pairs.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_keys"))
     first_batch = pairs.groupBy(key).agg(F.min(batch_col).alias(batch_col))
-    inserts = (first_batch.join(current.select(key), key, "left_anti")
+    # The table's keys that the feed touches: the table is the streamed side and
+    # the feed's keys the build side, so when the feed is small adaptive
+    # execution broadcasts it and the table's keys are never shuffled.
+    touched = current.select(key).join(first_batch.select(key), key, "left_semi").distinct()
+    inserts = (first_batch.join(touched, key, "left_anti")
                .groupBy(batch_col).agg(F.count(F.lit(1)).alias("keys_inserted")))
     rejected = (changes.where(F.col(key).isNull()).dropDuplicates().groupBy(batch_col)
                 .agg(F.count(F.lit(1)).alias("rejected")))
