@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, row by row, for the tests.
+"""Plain-Python brute-force versions of the jobs, row by row, for the tests.
 
 They follow the documented rules literally (sequential application, explicit
 sorting, recursive traversal) so that the Spark jobs can be compared with an

@@ -1,4 +1,4 @@
-"""Run archive jobs against the plain-Python reference and hand-built cases."""
+"""Run archive jobs against brute-force versions and hand-built cases."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from tallyho.plans import artifacts
 from tallyho.plans.warehouse import Warehouse
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.helpers import norm_rows, oracle_rows, spark_rows
 
 

@@ -13,7 +13,7 @@ from tallyho.operators import upsert as up
 from tallyho.plans import keyed
 from tallyho.plans.warehouse import KEY_PROPERTY, Warehouse
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.helpers import norm_rows, spark_rows
 
 LOAD = dt.datetime(2030, 1, 1, 12, 0, 0)

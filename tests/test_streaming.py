@@ -16,7 +16,7 @@ from tallyho.streaming import ingest
 from tallyho.streaming import rollups as sroll
 from tallyho.streaming.common import read_stream
 
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.helpers import norm_rows, spark_rows
 
 PARTS = 4
