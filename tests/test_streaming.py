@@ -143,3 +143,18 @@ def test_archive_stream_appends_each_run_once(spark, data_dir, scratch_dir):
     assert sorted(r.run_dir for r in sarc.rejected(decided).collect()) == sorted(rejected)
     batch = artifacts.archive_run_documents_job(spark, data_dir)
     assert spark_rows(sarc.archived(decided)) == spark_rows(batch)
+
+
+def test_archive_job_registers_its_table(spark, data_dir):
+    out = sarc.stream_archive_runs(spark, data_dir)
+    table = Warehouse(spark).table("run_artifacts_stream")
+    assert spark_rows(sarc.archived(table)) == spark_rows(out)
+    _, rejected = ref.archive_runs(
+        [r.asDict() for r in spark.read.parquet(f"{data_dir}/artifact_files.parquet").collect()],
+        [r.asDict() for r in spark.read.parquet(f"{data_dir}/run_targets.parquet").collect()],
+        [r.asDict() for r in spark.read.parquet(f"{data_dir}/profile_targets.parquet").collect()])
+    files = spark.read.parquet(f"{data_dir}/artifact_files.parquet")
+    complete = {r.run_dir for r in files.where(F.col("file_name").isin(*ref.FILES)).groupBy("run_dir")
+                .agg(F.countDistinct("file_name").alias("n")).where("n = 3").collect()}
+    assert sorted(r.run_dir for r in sarc.rejected(table).collect()) == sorted(
+        d for d in rejected if d in complete)
