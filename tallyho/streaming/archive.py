@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyho.operators import archive as arc
-from tallyho.plans.warehouse import Warehouse
 from tallyho.session import warehouse_root
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table, table_path
-from tallyho.streaming.common import read_stream, run, stream_checkpoint
+from tallyho.streaming.common import read_stream, register_sink, run, stream_checkpoint
 
 ASSEMBLED_SCHEMA = "run_dir string, manifest string, run_results string, semantic_manifest string"
 STATE_SCHEMA = ("manifest string, run_results string, semantic_manifest string, "
@@ -82,22 +81,6 @@ def rejected(sink: DataFrame) -> DataFrame:
     return sink.where(F.col("status") == "rejected").select("run_dir", "target_name", "reason")
 
 
-def register_sink(spark: SparkSession, sink: str, table: str) -> DataFrame:
-    """Expose the stream's sink folder as catalog table ``table``.
-
-    Reads through the table go through the file sink's commit log, so they
-    see exactly the committed micro-batches. Returns the table.
-    """
-    wh = Warehouse(spark)
-    name = wh.qualified(table)
-    if wh.exists(table) and wh.location(table).rstrip("/").endswith(sink.rstrip("/").split(":")[-1]):
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{sink}'")
-    return wh.table(table)
-
-
 def stream_archive_runs(spark: SparkSession, data_dir: str, *, time_limit: float | None = None,
                         sink: str | None = None, table: str = "run_artifacts_stream") -> DataFrame:
     """Archive run folders as their documents arrive; returns the appended archive rows.

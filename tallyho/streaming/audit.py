@@ -9,7 +9,7 @@ from tallyho.functions.time import millis_crossed
 from tallyho.operators.latency import LATENCY_LIMIT_MS
 from tallyho.session import warehouse_root
 from tallyho.sources.declared import table_path
-from tallyho.streaming.common import read_stream, run, stream_checkpoint
+from tallyho.streaming.common import read_stream, register_sink, run, stream_checkpoint
 
 
 def latency_violations(messages: DataFrame, limit: int = LATENCY_LIMIT_MS) -> DataFrame:
@@ -35,10 +35,13 @@ def audit_stream(messages: DataFrame, sink: str, checkpoint: str,
 
 
 def stream_message_latency_audit(spark: SparkSession, data_dir: str, *,
-                                 time_limit: float | None = None,
-                                 sink: str | None = None) -> DataFrame:
-    """Flag arriving messages with latency outside [0, 1000) ms; returns all emitted rows."""
+                                 time_limit: float | None = None, sink: str | None = None,
+                                 table: str = "message_latency_violations") -> DataFrame:
+    """Flag arriving messages with latency outside [0, 1000) ms.
+
+    Violations are appended to catalog table ``table``; returns its rows.
+    """
     checkpoint = stream_checkpoint(spark, "latency_audit", fresh=True)
-    sink = sink or f"{warehouse_root(spark)}/message_latency_violations/{checkpoint.rsplit('/', 1)[-1]}"
+    sink = sink or f"{warehouse_root(spark)}/{table}/{checkpoint.rsplit('/', 1)[-1]}"
     audit_stream(read_stream(spark, table_path(data_dir, "messages")), sink, checkpoint, time_limit)
-    return spark.read.parquet(sink)
+    return register_sink(spark, sink, table)
