@@ -12,6 +12,7 @@ from tallyho.operators import archive as arc
 from tallyho.operators import lineage, runs
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import materialize, warehouse_root
+from tallyho.sinks import write_named_files
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table
 from tallyho.sources.documents import read_documents
 
@@ -140,24 +141,25 @@ def restore_state(spark: SparkSession, archive: DataFrame, state_dir: str,
                   target: str = PROD) -> DataFrame:
     """Write the newest run's three documents of ``target`` into ``state_dir``.
 
-    All three come from one archive row. Each document goes to its own
-    folder (``state_dir/manifest.json`` and so on) as its text alone; Spark's
-    text writer ends the record with one newline. When any chosen document is
-    NULL or invalid JSON the job fails before writing; with no candidate
-    nothing is written. Returns ``file_name, invocation_id, content``.
+    All three come from one archive row. Each document is written to its own
+    file (``state_dir/manifest.json`` and so on), overwriting, with the
+    document text alone as its body. When any chosen document is NULL or
+    invalid JSON the job fails before writing; with no candidate nothing is
+    written. Returns ``file_name, invocation_id, content``.
     """
     chosen = materialize(runs.latest_run(archive, target), "chosen_run")
     checks = chosen.select(*[F.coalesce(is_json(d), F.lit(False)).alias(d) for d in runs.DOCUMENTS]).collect()
+    state = chosen.select("invocation_id", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("file_name"), F.col(c).alias("content"))
+        for f, c in arc.DOCUMENT_FILES.items()])).alias("d")).select(
+        "d.file_name", "invocation_id", "d.content")
     if checks:
         bad = [d for d in runs.DOCUMENTS if not checks[0][d]]
         if bad:
             raise ValueError(f"newest {target} run has NULL or invalid documents: {', '.join(bad)}")
-        for file_name, column in arc.DOCUMENT_FILES.items():
-            chosen.select(column).coalesce(1).write.mode("overwrite").text(f"{state_dir}/{file_name}")
-    return chosen.select("invocation_id", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("file_name"), F.col(c).alias("content"))
-        for f, c in arc.DOCUMENT_FILES.items()])).alias("d")).select(
-        "d.file_name", "invocation_id", "d.content")
+        written = write_named_files(state, state_dir).collect()
+        log.info("restored %s into %s", ", ".join(f"{r.file_name} ({r.bytes} bytes)" for r in written), state_dir)
+    return state
 
 
 def _state_dir(spark: SparkSession) -> str:

@@ -77,8 +77,8 @@ def test_restore_and_archive_then_restore(spark, data_dir, scratch_dir):
     out = spark_rows(artifacts.restore_latest_prod_state_job(spark, data_dir, state))
     assert out == norm_rows([(f, chosen["invocation_id"], chosen[c]) for f, c in ref.FILES.items()])
     for f, c in ref.FILES.items():
-        body = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{state}/{f}/part-*")))
-        assert body == chosen[c] + "\n"
+        with open(f"{state}/{f}", encoding="utf-8", newline="") as body:
+            assert body.read() == chosen[c]
 
 
 def test_archive_then_restore(spark, data_dir, scratch_dir):
