@@ -82,14 +82,16 @@ def rejected(sink: DataFrame) -> DataFrame:
 
 
 def stream_archive_runs(spark: SparkSession, data_dir: str, *, time_limit: float | None = None,
-                        sink: str | None = None, table: str = "run_artifacts_stream") -> DataFrame:
+                        sink: str | None = None, table: str = "run_artifacts_stream",
+                        checkpoint: str | None = None) -> DataFrame:
     """Archive run folders as their documents arrive; returns the appended archive rows.
 
     The decisions (archived runs with their ten archive columns, and rejected
     runs with a reason) are appended to catalog table ``table``; the archive
-    rows are its ``archived`` rows.
+    rows are its ``archived`` rows. Passing the ``checkpoint`` of an earlier
+    run resumes it (same sink); by default a new stream starts.
     """
-    checkpoint = stream_checkpoint(spark, "archive_runs", fresh=True)
+    checkpoint = checkpoint or stream_checkpoint(spark, "archive_runs", fresh=True)
     sink = sink or f"{warehouse_root(spark)}/{table}/{checkpoint.rsplit('/', 1)[-1]}"
     archive_stream(read_stream(spark, table_path(data_dir, "artifact_files")),
                    read_table(spark, data_dir, "run_targets"),

@@ -36,12 +36,14 @@ def audit_stream(messages: DataFrame, sink: str, checkpoint: str,
 
 def stream_message_latency_audit(spark: SparkSession, data_dir: str, *,
                                  time_limit: float | None = None, sink: str | None = None,
-                                 table: str = "message_latency_violations") -> DataFrame:
+                                 table: str = "message_latency_violations",
+                                 checkpoint: str | None = None) -> DataFrame:
     """Flag arriving messages with latency outside [0, 1000) ms.
 
     Violations are appended to catalog table ``table``; returns its rows.
+    Passing the ``checkpoint`` of an earlier run resumes it (same sink).
     """
-    checkpoint = stream_checkpoint(spark, "latency_audit", fresh=True)
+    checkpoint = checkpoint or stream_checkpoint(spark, "latency_audit", fresh=True)
     sink = sink or f"{warehouse_root(spark)}/{table}/{checkpoint.rsplit('/', 1)[-1]}"
     audit_stream(read_stream(spark, table_path(data_dir, "messages")), sink, checkpoint, time_limit)
     return register_sink(spark, sink, table)

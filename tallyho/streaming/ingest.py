@@ -76,15 +76,19 @@ def prepare_table(spark: SparkSession, wh: Warehouse, current: DataFrame, table:
 
 def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
                               time_limit: float | None = None,
-                              table: str = "messages_ingest") -> DataFrame:
+                              table: str = "messages_ingest",
+                              checkpoint: str | None = None) -> DataFrame:
     """Stream the change feed into the keyed messages table, checkpointed.
 
-    Starts from the messages snapshot in ``data_dir`` with a new checkpoint;
-    returns the table's six columns after the feed (or the time limit).
+    By default starts from the messages snapshot in ``data_dir`` with a new
+    checkpoint. Passing the ``checkpoint`` of an earlier run resumes it on the
+    table as that run left it. Returns the table's six columns after the feed
+    (or the time limit).
     """
     wh = Warehouse(spark)
-    prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
-    checkpoint = stream_checkpoint(spark, "message_ingest", fresh=True)
+    if checkpoint is None or not wh.exists(table):
+        prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
+    checkpoint = checkpoint or stream_checkpoint(spark, "message_ingest", fresh=True)
     changes = read_stream(spark, table_path(data_dir, "message_changes"))
     result = ingest_changes(spark, changes, wh, table, checkpoint=checkpoint,
                             rejects_dir=f"{checkpoint}/rejects", time_limit=time_limit)

@@ -158,3 +158,11 @@ def test_archive_job_registers_its_table(spark, data_dir):
                 .agg(F.countDistinct("file_name").alias("n")).where("n = 3").collect()}
     assert sorted(r.run_dir for r in sarc.rejected(table).collect()) == sorted(
         d for d in rejected if d in complete)
+
+
+def test_ingest_job_resumes_a_named_checkpoint(spark, data_dir, scratch_dir):
+    ckpt = f"{scratch_dir}/ingest"
+    first = ingest.message_stream_ingest_job(spark, data_dir, table="resume_case", checkpoint=ckpt)
+    snapshot = spark_rows(first)
+    again = ingest.message_stream_ingest_job(spark, data_dir, table="resume_case", checkpoint=ckpt)
+    assert spark_rows(again) == snapshot
