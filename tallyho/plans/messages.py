@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import latency as lat
 from tallyho.operators.audits import (
-    THRESHOLD_AUDIT_TEMPLATE, DataTest, run_data_tests, sql_audit,
+    THRESHOLD_AUDIT_TEMPLATE, DataTest, null_rows, run_data_tests, sql_audit,
 )
+from tallyho.plans.audited import publish_audited
 from tallyho.plans.trips import build_hour_totals
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import read_table
 from tallyho.sources.jdbc import read_jdbc
 
-log = logging.getLogger(__name__)
 
 MESSAGES = "messages"
 
@@ -90,35 +88,22 @@ def publish_latency_model(spark: SparkSession, source: DataFrame, *, model: str
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Build, audit and conditionally publish the latency model (write-audit-publish).
 
-    The model is written once to a fresh, unpublished version folder. Two audits
-    then run: ``origin_id`` not NULL on the source (one pruned column scan) and
-    latency within [0, threshold) on the staged model. Only when both find no
-    rows is the published table repointed; otherwise it keeps its previous
-    version. Each audit's failing-row count is stored in
-    ``<model>_audit_results`` and failures are logged. Returns the model rows.
+    Two audits gate the publish: ``origin_id`` not NULL on the source (a pruned
+    one-column scan) and the user-written threshold audit template bound to the
+    staged model (latency outside [0, threshold)). Only when both find no rows
+    is the published table repointed; otherwise it keeps its previous version.
+    Each audit's count is stored in ``<model>_audit_results``. Returns the
+    model rows, published or not.
     """
     wh = warehouse or Warehouse(spark)
-    model_df = lat.message_latency(source)
-    location = wh.stage(model_df, model)
-    staged = spark.read.parquet(location)
-    null_origin = source.where(F.col("origin_id").isNull()).agg(F.count(F.lit(1)).alias("n"))
-    out_of_range = staged.where(lat.violation("latency", threshold)).agg(F.count(F.lit(1)).alias("n"))
-    report = (null_origin.select(F.lit("not_null_origin_id").alias("audit"), F.lit(MESSAGES).alias("relation"), "n")
-              .unionByName(out_of_range.select(F.lit("latency_threshold").alias("audit"),
-                                               F.lit(model).alias("relation"), "n"))
-              .withColumnRenamed("n", "violations"))
-    results = report.collect()
-    failed = [r for r in results if r.violations]
-    wh.replace_table(spark.createDataFrame(
-        [(r.audit, r.relation, r.violations, "fail" if r.violations else "pass") for r in results],
-        "audit string, relation string, violations bigint, status string"), f"{model}_audit_results")
-    if failed:
-        for r in failed:
-            log.warning("audit %s on %s failed for %d rows; %s not published",
-                        r.audit, r.relation, r.violations, model)
-    else:
-        wh.publish(model, location, staged.schema, comment="Message ingestion latency in ms")
-    return staged
+    audits = {
+        "not_null_origin_id": lambda _staged: null_rows(source, ["origin_id"]),
+        "latency_threshold": lambda staged: sql_audit(staged, THRESHOLD_AUDIT_TEMPLATE,
+                                                      column="latency", threshold=threshold),
+    }
+    outcome = publish_audited(wh, lat.message_latency(source), model, audits,
+                              comment="Message ingestion latency in ms")
+    return outcome.staged
 
 
 def parameterized_threshold_audit(spark: SparkSession, data_dir: str, *,

@@ -100,3 +100,20 @@ def test_broadcast_only_after_size_check(spark):
         assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big, 10), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_publish_audited_gates_on_every_audit(spark):
+    from tallyho.plans.audited import publish_audited
+    from tallyho.plans.warehouse import Warehouse
+    wh = Warehouse(spark)
+    good = spark.createDataFrame([(1,), (2,)], "v int")
+    audits = {"negative": lambda df: df.where("v < 0"), "too_big": lambda df: df.where("v > 10")}
+    first = publish_audited(wh, good, "gate_case", audits)
+    assert first.published and first.violations == {"negative": 0, "too_big": 0}
+    bad = spark.createDataFrame([(-1,), (20,), (30,)], "v int")
+    second = publish_audited(wh, bad, "gate_case", audits)
+    assert not second.published and second.violations == {"negative": 1, "too_big": 2}
+    assert second.staged.count() == 3
+    assert sorted(r.v for r in wh.table("gate_case").collect()) == [1, 2]
+    assert {r.audit: r.status for r in wh.table("gate_case_audit_results").collect()} == {
+        "negative": "fail", "too_big": "fail"}
