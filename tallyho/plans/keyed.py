@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -15,7 +14,6 @@ from tallyho.operators import upsert as up
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import MESSAGE_COLUMNS, read_table
 
-log = logging.getLogger(__name__)
 
 TABLE = "messages"
 KEYS = ("event_id",)
