@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyho.operators import upsert as up
 from tallyho.plans import keyed
 from tallyho.plans.warehouse import Warehouse
+from tallyho.session import warehouse_root
 from tallyho.sources.declared import MESSAGE_COLUMNS, table_path
 from tallyho.streaming.common import read_stream, run, stream_checkpoint
 
@@ -82,14 +83,16 @@ def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
 
     By default starts from the messages snapshot in ``data_dir`` with a new
     checkpoint. Passing the ``checkpoint`` of an earlier run resumes it on the
-    table as that run left it. Returns the table's six columns after the feed
-    (or the time limit).
+    table as that run left it. Rejected changes are kept under
+    ``<warehouse>/<table>_rejects/<checkpoint name>``. Returns the table's six
+    columns after the feed (or the time limit).
     """
     wh = Warehouse(spark)
     if checkpoint is None or not wh.exists(table):
         prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
     checkpoint = checkpoint or stream_checkpoint(spark, "message_ingest", fresh=True)
+    rejects_dir = f"{warehouse_root(spark)}/{table}_rejects/{checkpoint.rstrip('/').rsplit('/', 1)[-1]}"
     changes = read_stream(spark, table_path(data_dir, "message_changes"))
     result = ingest_changes(spark, changes, wh, table, checkpoint=checkpoint,
-                            rejects_dir=f"{checkpoint}/rejects", time_limit=time_limit)
+                            rejects_dir=rejects_dir, time_limit=time_limit)
     return result.select(*[c for c, _ in MESSAGE_COLUMNS])
