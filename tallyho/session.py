@@ -50,19 +50,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for lineage checkpoints and stream checkpoints.
+    """Shared folder for intermediate results and stream checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``; where it is unset (local runs),
-    a ``_checkpoints`` folder inside the warehouse is registered instead.
+    The cluster's ``spark.checkpoint.dir``; where it is unset (local runs), a
+    ``_checkpoints`` folder inside the warehouse. The session is not changed.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    folder = f"{warehouse_root(spark)}/_checkpoints"
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return f"{warehouse_root(spark)}/_checkpoints"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
