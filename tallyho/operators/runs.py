@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
+from tallyho.operators.joins import broadcast_if_small
 
 # Newest first: generated_at compared as text (NULL lowest), then invocation_id,
 # then the three document texts.
@@ -125,11 +126,13 @@ def node_changes(new_nodes: DataFrame, prod_nodes: DataFrame) -> DataFrame:
 
     ``new`` when production lacks the key, ``modified`` when the checksums
     differ (NULL against a value differs too); unchanged nodes are dropped.
-    The production side is one manifest; adaptive execution broadcasts it when
-    its measured size is small and shuffles otherwise.
+    Every run repeats the same node ids, so a shuffle join on ``unique_id``
+    would be skewed; the production side is one manifest and is broadcast
+    after a bounded size check (otherwise adaptive execution splits the hot
+    keys of a shuffle join).
     """
-    prod = prod_nodes.select("unique_id", F.col("checksum").alias("_prod_checksum"),
-                             F.lit(True).alias("_in_prod"))
+    prod = broadcast_if_small(prod_nodes.select(
+        "unique_id", F.col("checksum").alias("_prod_checksum"), F.lit(True).alias("_in_prod")))
     joined = new_nodes.join(prod, "unique_id", "left")
     state = (F.when(F.col("_in_prod").isNull(), F.lit("new"))
              .when(~F.col("checksum").eqNullSafe(F.col("_prod_checksum")), F.lit("modified")))

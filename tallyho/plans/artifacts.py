@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
 from tallyho.operators import archive as arc
+from tallyho.operators.joins import broadcast_if_small
 from tallyho.operators import lineage, runs
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import materialize, warehouse_root
@@ -214,7 +215,8 @@ def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD), "prod_run")
     changed = runs.node_changes(nodes, runs.manifest_nodes(prod, [])).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
-    failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()
+    # One run's failed nodes: broadcast after a size check, as node ids repeat in every run.
+    failed_ids = broadcast_if_small(runs.failed_nodes(prod).select("unique_id").distinct())
     failed = nodes.join(failed_ids, "unique_id").select("run_dir", "unique_id", F.lit("failed").alias("reason"))
     seeds = lineage.strongest_reason(changed.unionByName(failed), ["run_dir"])
     edges = lineage.dependency_edges(nodes, ["run_dir"])
