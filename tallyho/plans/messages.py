@@ -9,7 +9,7 @@ from tallyho.operators.audits import (
     THRESHOLD_AUDIT_TEMPLATE, DataTest, null_rows, run_data_tests, sql_audit,
 )
 from tallyho.plans.audited import publish_audited
-from tallyho.plans.trips import build_hour_totals
+from tallyho.plans.trips import build_pickup_and_dropoff_totals
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import read_table
 from tallyho.sources.jdbc import read_jdbc
@@ -137,16 +137,14 @@ def approx_distinct_origins_per_hour(spark: SparkSession, data_dir: str) -> Data
 def model_build_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three table models, then run their seven data tests.
 
-    Builds ``pickup_passengers_count``, ``dropoff_passengers_count`` and the
-    latency model (without its audit gate), then reports one row per test:
+    Builds ``pickup_passengers_count`` and ``dropoff_passengers_count`` (from one
+    scan of the trips) and the latency model (without its audit gate), then
+    reports one row per test:
     not_null/unique on hour and not_null on total_passengers for both rollups,
     and not_null on the source's ``origin_id``. Failing tests undo nothing.
     """
     wh = Warehouse(spark)
-    build_hour_totals(spark, data_dir, "tpep_pickup_datetime", "pickup_passengers_count", wh,
-                      run_tests=False)
-    build_hour_totals(spark, data_dir, "tpep_dropoff_datetime", "dropoff_passengers_count", wh,
-                      run_tests=False)
+    build_pickup_and_dropoff_totals(spark, data_dir, wh)
     source = read_messages(spark, data_dir)
     wh.replace_table(lat.message_latency(source), "messages_latency",
                      comment="Message ingestion latency in ms")

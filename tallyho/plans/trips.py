@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import rollups
 from tallyho.operators.audits import DataTest, negative_values, run_data_tests, trip_quality_issues
 from tallyho.plans.warehouse import Warehouse
+from tallyho.session import materialize
 from tallyho.sources.declared import TRIP_COLUMNS, conform, read_table, schema_differences, table_path
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,25 @@ def build_hour_totals(spark: SparkSession, data_dir: str, time_col: str, model:
     return rollups.sorted_by_hour(stored)
 
 
+def build_pickup_and_dropoff_totals(spark: SparkSession, data_dir: str,
+                                    warehouse: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
+    """Refresh ``pickup_passengers_count`` and ``dropoff_passengers_count`` from one scan.
+
+    Both rollups come from a single pass over the trips (one row per hour and
+    side, written once), so the trips are read once instead of twice.
+    Returns the two stored tables; tests are left to the caller.
+    """
+    wh = warehouse or Warehouse(spark)
+    both = materialize(rollups.pickup_dropoff_totals(read_trips(spark, data_dir)), "hour_totals")
+    stored = []
+    for side, model in (("pickup", "pickup_passengers_count"), ("dropoff", "dropoff_passengers_count")):
+        totals = both.where(F.col(f"{side}_trips") > 0).select(
+            "hour", F.col(f"{side}_passengers").alias("total_passengers"))
+        stored.append(wh.replace_table(rollups.sorted_by_hour(totals), model,
+                                       comment="Hourly aggregation of passenger counts from taxi trips"))
+    return stored[0], stored[1]
+
+
 def pickup_hour_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total passengers per pickup hour, stored as ``pickup_passengers_count``."""
     return build_hour_totals(spark, data_dir, "tpep_pickup_datetime", "pickup_passengers_count")

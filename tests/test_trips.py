@@ -106,3 +106,9 @@ def test_failed_refresh_keeps_previous_table(spark, data_dir, scratch_dir):
 def test_conform_casts_strictly(spark):
     df = spark.createDataFrame([("1",), ("2",)], "VendorID string")
     assert [r.VendorID for r in conform(df, [("VendorID", "bigint")]).collect()] == [1, 2]
+
+
+def test_one_scan_pair_equals_separate_jobs(spark, data_dir):
+    pickup, dropoff = trips.build_pickup_and_dropoff_totals(spark, data_dir)
+    assert spark_rows(pickup) == oracle_rows(data_dir, trips.PICKUP_HOUR_TOTALS_SQL)
+    assert spark_rows(dropoff) == oracle_rows(data_dir, trips.DROPOFF_HOUR_TOTALS_SQL)
