@@ -18,7 +18,7 @@ def build_session(master: str | None = None, app_name: str = "tallyho",
 
     Instants are interpreted in UTC, adaptive execution is on (runtime
     coalescing, skew-join splitting, broadcast conversion from measured sizes),
-    and the web UI is off for batch use.
+    stream state is kept in RocksDB, and the web UI is off for batch use.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "tallyho",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Stream state (per-run documents of the archiver, per-hour and per-writer
+        # aggregates) lives in RocksDB on local disk instead of the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
