@@ -117,3 +117,22 @@ def test_publish_audited_gates_on_every_audit(spark):
     assert sorted(r.v for r in wh.table("gate_case").collect()) == [1, 2]
     assert {r.audit: r.status for r in wh.table("gate_case_audit_results").collect()} == {
         "negative": "fail", "too_big": "fail"}
+
+
+def test_named_file_paths_and_overwrite(spark, scratch_dir):
+    from tallyho.sinks import _arrow_uri, write_named_files
+    assert _arrow_uri("file:/data/state") == "file:///data/state"
+    assert _arrow_uri("/data/state") == "file:///data/state"
+    assert _arrow_uri("s3a://bucket/state") == "s3://bucket/state"
+    assert _arrow_uri("hdfs://nn/state") == "hdfs://nn/state"
+    # Made-up documents, including one with a newline, quotes and non-ASCII text.
+    docs = spark.createDataFrame([("a.json", '{"x": "line\\nbreak, \\"q\\" é"}\n'), ("b.json", "")],
+                                 "file_name string, content string")
+    written = {r.file_name: r.bytes for r in write_named_files(docs, f"file:{scratch_dir}/s").collect()}
+    assert written == {"a.json": len('{"x": "line\\nbreak, \\"q\\" é"}\n'.encode()), "b.json": 0}
+    spark.createDataFrame([("a.json", "{}")], "file_name string, content string").transform(
+        lambda d: write_named_files(d, f"{scratch_dir}/s")).collect()
+    with open(f"{scratch_dir}/s/a.json", encoding="utf-8", newline="") as f:
+        assert f.read() == "{}"
+    with open(f"{scratch_dir}/s/b.json", encoding="utf-8") as f:
+        assert f.read() == ""
