@@ -21,6 +21,37 @@ KEYS = ("event_id",)
 MAPPING: tuple[tuple[str, str], ...] = MESSAGE_COLUMNS[:4]
 REJECTS = "message_change_rejects"
 
+# Per delivery batch: keys first seen there and absent from the table, keys seen
+# again, rejected (NULL-key) distinct rows, and the table's size afterwards.
+BATCH_UPSERT_HISTORY_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM message_changes),
+pairs AS (SELECT DISTINCT batch_id, event_id FROM ch WHERE event_id IS NOT NULL),
+firsts AS (SELECT event_id, min(batch_id) AS batch_id FROM pairs GROUP BY event_id),
+inserted AS (
+  SELECT f.batch_id, count(*) AS n FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.event_id = f.event_id)
+  GROUP BY f.batch_id),
+seen AS (SELECT batch_id, count(*) AS n FROM pairs GROUP BY batch_id),
+rejected AS (SELECT batch_id, count(*) AS n FROM ch WHERE event_id IS NULL GROUP BY batch_id),
+batches AS (SELECT DISTINCT batch_id FROM ch)
+SELECT b.batch_id,
+       coalesce(i.n, 0)::BIGINT AS keys_inserted,
+       (coalesce(s.n, 0) - coalesce(i.n, 0))::BIGINT AS keys_updated,
+       coalesce(r.n, 0)::BIGINT AS rejected,
+       ((SELECT count(*) FROM messages)
+        + sum(coalesce(i.n, 0)) OVER (ORDER BY b.batch_id))::BIGINT AS rows_after
+FROM batches b
+LEFT JOIN inserted i USING (batch_id)
+LEFT JOIN seen s USING (batch_id)
+LEFT JOIN rejected r USING (batch_id)
+"""
+
+# Creating the existing keyed table without recreate leaves every row as it is.
+CREATE_KEYED_TABLE_SQL = "SELECT * FROM messages"
+
+# Clearing keeps the table and its columns but no rows.
+CLEAR_KEYED_TABLE_SQL = "SELECT * FROM messages WHERE FALSE"
+
 
 def load_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse, table: str = TABLE) -> DataFrame:
     """(Re)create the keyed table and load the messages snapshot in ``data_dir`` into it."""

@@ -73,6 +73,29 @@ SELECT * FROM (
 """
 
 
+def _declared_values() -> str:
+    return ", ".join(f"('{name}', '{dtype}', {i})" for i, (name, dtype) in enumerate(TRIP_COLUMNS))
+
+
+# Declared trip columns against the source's actual ones (names ignoring case).
+TRIP_SCHEMA_CONFORMANCE_SQL = f"""
+WITH declared(column_name, declared_type, pos) AS (VALUES {_declared_values()}),
+actual AS (
+  SELECT column_name AS actual_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                        ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns WHERE table_name = 'taxi_trips')
+SELECT coalesce(d.column_name, a.actual_name) AS column_name, d.declared_type, a.actual_type,
+       CASE WHEN a.actual_name IS NULL THEN 'missing'
+            WHEN d.column_name IS NULL THEN 'extra'
+            WHEN d.declared_type = a.actual_type THEN 'ok'
+            ELSE 'type_mismatch' END AS status
+FROM declared d FULL JOIN actual a ON lower(d.column_name) = lower(a.actual_name)
+"""
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with the 19 declared columns and types (fails on a missing column)."""
     return conform(read_table(spark, data_dir, TRIPS), TRIP_COLUMNS)

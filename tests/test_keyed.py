@@ -14,7 +14,7 @@ from tallyho.plans import keyed
 from tallyho.plans.warehouse import KEY_PROPERTY, Warehouse
 
 from tests import brute_force as ref
-from tests.helpers import norm_rows, spark_rows
+from tests.helpers import norm_rows, oracle_rows, spark_rows
 
 LOAD = dt.datetime(2030, 1, 1, 12, 0, 0)
 MSG_SCHEMA = ("origin_id string, event_id string, message string, created_at timestamp, "
@@ -205,3 +205,12 @@ def test_keyed_table_defaults_load_time(spark):
     assert r.inserted_at >= before and r.updated_at >= before
     assert abs((r.updated_at - r.inserted_at).total_seconds()) < 5
     assert wh.bucket_count("defaults_case") == 2
+
+
+@pytest.mark.parametrize("job,sql", [
+    (keyed.batch_upsert_history, keyed.BATCH_UPSERT_HISTORY_SQL),
+    (keyed.create_keyed_table, keyed.CREATE_KEYED_TABLE_SQL),
+    (keyed.clear_keyed_table, keyed.CLEAR_KEYED_TABLE_SQL),
+], ids=["batch_upsert_history", "create_keyed_table", "clear_keyed_table"])
+def test_keyed_jobs_match_sql(spark, data_dir, job, sql):
+    assert spark_rows(job(spark, data_dir)) == oracle_rows(data_dir, sql)

@@ -112,3 +112,8 @@ def test_one_scan_pair_equals_separate_jobs(spark, data_dir):
     pickup, dropoff = trips.build_pickup_and_dropoff_totals(spark, data_dir)
     assert spark_rows(pickup) == oracle_rows(data_dir, trips.PICKUP_HOUR_TOTALS_SQL)
     assert spark_rows(dropoff) == oracle_rows(data_dir, trips.DROPOFF_HOUR_TOTALS_SQL)
+
+
+def test_conformance_matches_sql(spark, data_dir):
+    assert spark_rows(trips.trip_schema_conformance_check(spark, data_dir)) == oracle_rows(
+        data_dir, trips.TRIP_SCHEMA_CONFORMANCE_SQL)
