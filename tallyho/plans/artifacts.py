@@ -35,17 +35,6 @@ FROM (
 WHERE rn = 1
 """
 
-ARCHIVE_JSON_VALIDITY_SQL = """
-SELECT invocation_id, generated_at, target_name, document
-FROM (
-  SELECT invocation_id, generated_at, target_name, 'manifest' AS document, manifest AS doc FROM run_artifacts
-  UNION ALL
-  SELECT invocation_id, generated_at, target_name, 'run_results', run_results FROM run_artifacts
-  UNION ALL
-  SELECT invocation_id, generated_at, target_name, 'semantic_manifest', semantic_manifest FROM run_artifacts)
-WHERE doc IS NOT NULL AND NOT coalesce(json_valid(doc), FALSE)
-"""
-
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARCHIVE).select(*ARCHIVE_COLUMNS)
