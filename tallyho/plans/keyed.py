@@ -89,7 +89,8 @@ def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: s
     written in full to a new folder and the table is repointed in one step.
     """
     keys = wh.keys(table)
-    load_time = load_time if load_time is not None else F.current_timestamp()
+    # One clock reading for the whole job, so rejects and inserted rows share it.
+    load_time = load_time if load_time is not None else F.lit(datetime.now(timezone.utc))
     current = wh.table(table)
     rejects = up.rejected_changes(changes, keys).withColumn("rejected_at", load_time.cast("timestamp"))
     wh.replace_table(rejects, rejects_table)
