@@ -214,3 +214,20 @@ def test_keyed_table_defaults_load_time(spark):
 ], ids=["batch_upsert_history", "create_keyed_table", "clear_keyed_table"])
 def test_keyed_jobs_match_sql(spark, data_dir, job, sql):
     assert spark_rows(job(spark, data_dir)) == oracle_rows(data_dir, sql)
+
+
+def test_upsert_does_not_shuffle_the_keyed_table(spark, data_dir):
+    import contextlib
+    import io
+    wh = Warehouse(spark)
+    keyed.load_snapshot(spark, data_dir, wh)
+    changes = spark.read.parquet(f"{data_dir}/message_changes.parquet")
+    plan_df = up.upsert(wh.table("messages"), changes, ["event_id"], "change_seq", F.lit(LOAD))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        plan_df.explain()
+    plan = buf.getvalue()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    table_scan = [line for line in scans if "messages[" in line]
+    assert table_scan and "Bucketed: true" in table_scan[0]
+    assert plan.count("Exchange hashpartitioning") == 1
