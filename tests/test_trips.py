@@ -117,3 +117,21 @@ def test_one_scan_pair_equals_separate_jobs(spark, data_dir):
 def test_conformance_matches_sql(spark, data_dir):
     assert spark_rows(trips.trip_schema_conformance_check(spark, data_dir)) == oracle_rows(
         data_dir, trips.TRIP_SCHEMA_CONFORMANCE_SQL)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_scans_prune_columns_and_push_filters(spark, data_dir):
+    rollup = _plan(trips.pickup_dropoff_hour_totals(spark, data_dir))
+    assert ("ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,tpep_dropoff_datetime:timestamp_ntz,"
+            "passenger_count:double>") in rollup
+    assert rollup.count("Exchange") == 1
+    audit = _plan(trips.negative_amount_audit(spark, data_dir))
+    assert "LessThan(total_amount,0.0)" in audit and "Exchange" not in audit
