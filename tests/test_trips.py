@@ -124,7 +124,7 @@ def _plan(df) -> str:
     import io
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        df.explain("formatted")
     return buf.getvalue()
 
 
@@ -132,6 +132,6 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     rollup = _plan(trips.pickup_dropoff_hour_totals(spark, data_dir))
     assert ("ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,tpep_dropoff_datetime:timestamp_ntz,"
             "passenger_count:double>") in rollup
-    assert rollup.count("Exchange") == 1
+    assert rollup.count("Exchange (") == 1
     audit = _plan(trips.negative_amount_audit(spark, data_dir))
     assert "LessThan(total_amount,0.0)" in audit and "Exchange" not in audit
