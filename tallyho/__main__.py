@@ -26,7 +26,8 @@ JOBS = {
         trips.trip_schema_conformance_check, trips.zone_hour_totals, trips.trip_quality_audit,
         messages.message_latency_job, messages.parameterized_threshold_audit, messages.latency_by_origin,
         messages.hourly_latency_profile, messages.approx_latency_quantiles_by_origin,
-        messages.approx_distinct_origins_per_hour, messages.model_build_test_report,
+        messages.approx_distinct_origins_per_hour, messages.writer_latency_trend,
+        messages.model_build_test_report,
         artifacts.latest_run_per_target, artifacts.run_node_results, artifacts.latest_prod_failed_nodes,
         artifacts.archive_json_validity_audit, artifacts.archive_metadata_consistency_audit,
         artifacts.archive_run_documents_job, artifacts.restore_latest_prod_state_job,

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +35,13 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def millis_crossed(start: Column | str, end: Column | str) -> Column:
     """Signed number of millisecond boundaries crossed from ``start`` to ``end``.
 

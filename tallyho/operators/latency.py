@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions.time import millis_crossed, utc_hour
+from tallyho.functions.time import millis_crossed, utc_day, utc_hour
 
 LATENCY_LIMIT_MS = 1000
 
@@ -86,3 +86,19 @@ def distinct_writers_per_hour(messages: DataFrame, rsd: float = 0.01) -> DataFra
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct("origin_id", rsd).alias("writers")))
+
+
+def writer_latency_trend(messages: DataFrame) -> DataFrame:
+    """Per writer and UTC day of creation: messages, audit violations and their share.
+
+    Shows writers drifting out of the accepted latency range day by day. The
+    share is violations over messages with a latency (NULL when there are none).
+    """
+    lat = millis_crossed("created_at", "inserted_at")
+    return (messages.select("origin_id", utc_day("created_at").alias("day"), lat.alias("latency"))
+            .groupBy("origin_id", "day")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count("latency").alias("measured"),
+                 F.count(F.when(violation("latency"), 1)).alias("violations"))
+            .withColumn("violation_share",
+                        F.when(F.col("measured") > 0, F.col("violations") / F.col("measured"))))

@@ -48,6 +48,19 @@ SELECT hour,
 FROM m GROUP BY hour
 """
 
+WRITER_LATENCY_TREND_SQL = """
+WITH m AS (SELECT origin_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  date_diff('ms', created_at, inserted_at) AS latency FROM messages)
+SELECT origin_id, day,
+       count(*)::BIGINT AS messages,
+       count(latency)::BIGINT AS measured,
+       count(*) FILTER (WHERE latency < 0 OR latency >= 1000)::BIGINT AS violations,
+       CASE WHEN count(latency) > 0
+            THEN (count(*) FILTER (WHERE latency < 0 OR latency >= 1000))::DOUBLE / count(latency) END
+         AS violation_share
+FROM m GROUP BY origin_id, day
+"""
+
 THRESHOLD_AUDIT_SQL = """
 SELECT * FROM (
   SELECT event_id, message, created_at, inserted_at,
@@ -134,6 +147,11 @@ def approx_distinct_origins_per_hour(spark: SparkSession, data_dir: str) -> Data
     return lat.distinct_writers_per_hour(read_messages(spark, data_dir))
 
 
+def writer_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writer and UTC day: messages, latency audit violations and their share."""
+    return lat.writer_latency_trend(read_messages(spark, data_dir))
+
+
 def model_build_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the three table models, then run their seven data tests.
 

@@ -190,7 +190,7 @@ def test_command_line_lists_jobs(capsys):
     from tallyho.__main__ import main
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "pickup_hour_totals_job" in listed and len(listed) == 37
+    assert "pickup_hour_totals_job" in listed and len(listed) == 38
 
 
 def test_keyed_table_defaults_load_time(spark):

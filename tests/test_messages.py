@@ -22,6 +22,7 @@ CASES = [
     (messages.parameterized_threshold_audit, messages.THRESHOLD_AUDIT_SQL),
     (messages.latency_by_origin, messages.LATENCY_BY_ORIGIN_SQL),
     (messages.hourly_latency_profile, messages.HOURLY_LATENCY_PROFILE_SQL),
+    (messages.writer_latency_trend, messages.WRITER_LATENCY_TREND_SQL),
 ]
 
 
