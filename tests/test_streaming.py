@@ -32,10 +32,13 @@ def _land(df, folder, parts, first, last):
 def _two_phase(spark, src, folder, start_stream):
     """Land half the files, run, land the rest, restart from the same checkpoint."""
     src = src.cache()
-    _land(src, folder, PARTS, 0, PARTS // 2)
-    start_stream()
-    _land(src, folder, PARTS, PARTS // 2, PARTS)
-    start_stream()
+    try:
+        _land(src, folder, PARTS, 0, PARTS // 2)
+        start_stream()
+        _land(src, folder, PARTS, PARTS // 2, PARTS)
+        start_stream()
+    finally:
+        src.unpersist()
 
 
 def test_pickup_totals_survive_restart(spark, data_dir, scratch_dir):
@@ -95,7 +98,7 @@ def test_ingest_survives_restart_and_redelivery(spark, data_dir, scratch_dir):
 
     _two_phase(spark, src, folder, start)
     # A redelivered batch: an exact copy of the first slice lands again later.
-    _land(src.cache(), folder, PARTS, 0, 1)
+    _land(src, folder, PARTS, 0, 1)
     start()
     got = {r.event_id: r for r in wh.table("ingest_case").collect()}
     original = {r["event_id"] for r in spark.read.parquet(f"{data_dir}/messages.parquet").collect()}

@@ -129,6 +129,7 @@ def _plan(df) -> str:
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_dir):
+    spark.catalog.clearCache()
     rollup = _plan(trips.pickup_dropoff_hour_totals(spark, data_dir))
     assert ("ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,tpep_dropoff_datetime:timestamp_ntz,"
             "passenger_count:double>") in rollup
