@@ -86,12 +86,23 @@ def schema_differences(df: DataFrame, declared: Sequence[tuple[str, str]]) -> li
     return rows
 
 
-def _strict_cast(c: Column, dtype: str, name: str) -> Column:
-    """Cast that fails the query instead of turning a bad value into NULL."""
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def _strict_cast(c: Column, dtype: str, name: str, source_type: str) -> Column:
+    """Cast that fails the query instead of changing a value.
+
+    A value that does not convert fails, and so does a number that would not
+    survive the conversion unchanged (2.7 read as bigint, a long too large
+    for a double's precision).
+    """
     cast = c.try_cast(dtype)
-    return F.when(c.isNotNull() & cast.isNull(),
-                  F.raise_error(F.concat(F.lit(f"value of {name} cannot be read as {dtype}: "),
-                                         c.cast("string")))).otherwise(cast)
+    bad = c.isNotNull() & cast.isNull()
+    if source_type in NUMERIC_TYPES or source_type.startswith("decimal"):
+        if dtype in NUMERIC_TYPES or dtype.startswith("decimal"):
+            bad = bad | (c.isNotNull() & ~cast.try_cast(source_type).eqNullSafe(c))
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"value of {name} cannot be read as {dtype}: "),
+                                              c.cast("string")))).otherwise(cast)
 
 
 def conform(df: DataFrame, declared: Sequence[tuple[str, str]]) -> DataFrame:
@@ -99,8 +110,8 @@ def conform(df: DataFrame, declared: Sequence[tuple[str, str]]) -> DataFrame:
 
     A missing declared column raises ``ValueError`` before any job runs.
     Columns that already have their type pass through untouched; others are
-    cast, and a value that cannot take its type fails the query rather than
-    becoming NULL. Undeclared columns are dropped.
+    cast, and a value that cannot take its type unchanged fails the query
+    rather than becoming NULL or being rounded. Undeclared columns are dropped.
     """
     problems = [r for r in schema_differences(df, declared) if r[3] == "missing"]
     if problems:
@@ -111,7 +122,7 @@ def conform(df: DataFrame, declared: Sequence[tuple[str, str]]) -> DataFrame:
         field = by_lower[name.lower()]
         c = F.col(f"`{field.name}`")
         if field.dataType.simpleString() != dtype:
-            c = _strict_cast(c, dtype, name)
+            c = _strict_cast(c, dtype, name, field.dataType.simpleString())
         cols.append(c.alias(name))
     return df.select(*cols)
 

@@ -106,6 +106,13 @@ def test_failed_refresh_keeps_previous_table(spark, data_dir, scratch_dir):
 def test_conform_casts_strictly(spark):
     df = spark.createDataFrame([("1",), ("2",)], "VendorID string")
     assert [r.VendorID for r in conform(df, [("VendorID", "bigint")]).collect()] == [1, 2]
+    whole = spark.createDataFrame([(2.0,), (None,)], "VendorID double")
+    assert [r.VendorID for r in conform(whole, [("VendorID", "bigint")]).collect()] == [2, None]
+    fractional = spark.createDataFrame([(2.7,)], "VendorID double")
+    with pytest.raises(Exception, match="cannot be read as bigint"):
+        conform(fractional, [("VendorID", "bigint")]).collect()
+    widened = spark.createDataFrame([(3,)], "fare_amount int")
+    assert [r.fare_amount for r in conform(widened, [("fare_amount", "double")]).collect()] == [3.0]
 
 
 def test_one_scan_pair_equals_separate_jobs(spark, data_dir):
