@@ -50,10 +50,11 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
     Each round writes its newly reached nodes once to the shared checkpoint
     folder; the selection so far is the union of those small tables, so no
     round recomputes an earlier one. Two jobs per round: the write and an
-    emptiness check.
+    emptiness check. ``edges`` should be cheap to recompute (for example
+    derived from already written rows), as every round reads it.
     """
     keys = [*group, "unique_id"]
-    edges = materialize(edges.select(*group, "parent", "child"), "edges")
+    edges = edges.select(*group, "parent", "child")
     rounds_written = [materialize(seeds.select(*keys, "reason"), "selected")]
     frontier = rounds_written[0].select(*keys)
     rounds = 0
