@@ -187,7 +187,8 @@ def _new_manifest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modified_nodes_vs_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per new run folder, the manifest nodes that are new or changed against production."""
-    prod_nodes = runs.manifest_nodes(runs.latest_run(read_archive(spark, data_dir), PROD), [])
+    prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD), "prod_run")
+    prod_nodes = runs.manifest_nodes(prod, [])
     changes = runs.node_changes(_new_manifest_nodes(spark, data_dir), prod_nodes)
     return changes.select("run_dir", "unique_id", "state")
 
