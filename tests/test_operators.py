@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import valid_json_or_fail
@@ -136,3 +138,34 @@ def test_named_file_paths_and_overwrite(spark, scratch_dir):
         assert f.read() == "{}"
     with open(f"{scratch_dir}/s/b.json", encoding="utf-8") as f:
         assert f.read() == ""
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.dictionaries(st.integers(-50_000, 50_000), st.integers(0, 9), min_size=1, max_size=60),
+       block=st.sampled_from([1, 3, 16, 4096]))
+def test_running_total_matches_python(spark, values, block):
+    from tallyho.operators.upsert import running_total
+    df = spark.createDataFrame(sorted(values.items()), "b bigint, v bigint")
+    got = {r.b: r.t for r in running_total(df, "b", "v", "t", block=block).collect()}
+    total, expected = 0, {}
+    for b in sorted(values):
+        total += values[b]
+        expected[b] = total
+    assert got == expected
+
+
+texts = st.one_of(st.none(), st.sampled_from(["", "a", "b", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["prod", "dev", None]), texts, texts, texts), min_size=1, max_size=25))
+def test_latest_per_group_matches_python(spark, rows):
+    df = spark.createDataFrame(rows, "g string, k1 string, k2 string, payload string")
+    got = {r.g: (r.k1, r.k2, r.payload, r.n)
+           for r in runs.latest_per_group(df, ["g"], ["k1", "k2", "payload"], count_as="n").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = [r for r in rows if r[0] == g]
+        best = max(members, key=lambda r: tuple((x is not None, x or "") for x in r[1:]))
+        expected[g] = (best[1], best[2], best[3], len(members))
+    assert got == expected
