@@ -165,3 +165,27 @@ def test_stamp_run_context(spark):
     assert [(r.invocation_id, r.generated_at, r.user_id, r.project_name, r.db_name, r.target_name)
             for r in rows] == [("i1", "g", None, None, "warehouse", "prod")]
     assert stamp_run_context(docs, "local", "main", "local").count() == 0
+
+
+def test_archive_then_restore_keeps_append_when_restore_fails(spark, scratch_dir):
+    import os
+    # Made-up run folders and archive rows for the test; the new prod run has broken run results.
+    folder = f"{scratch_dir}/t"
+    manifest = json.dumps({"metadata": {"invocation_id": "new", "generated_at": "2030-01-01T00:00:00Z",
+                                        "user_id": "u", "project_name": "p"}, "nodes": {}})
+    spark.createDataFrame([("runs/new", "manifest.json", manifest), ("runs/new", "run_results.json", '{"results": [,]}'),
+                           ("runs/new", "semantic_manifest.json", "{}")],
+                          "run_dir string, file_name string, content string").write.parquet(f"{folder}/artifact_files.parquet")
+    spark.createDataFrame([("runs/new", "prod")], "run_dir string, target_name string").write.parquet(
+        f"{folder}/run_targets.parquet")
+    spark.createDataFrame([("prod", "warehouse", "analytics", "duckdb", 3)],
+                          "target_name string, db_name string, schema_name string, adapter string, threads bigint"
+                          ).write.parquet(f"{folder}/profile_targets.parquet")
+    spark.createDataFrame([("old", "2024-01-01T00:00:00Z", "{}", "{}", "{}", "u", "p", "warehouse", "analytics", "prod")],
+                          ", ".join(f"{c} string" for c in ref.ARCHIVE)).write.parquet(f"{folder}/run_artifacts.parquet")
+    state = f"{scratch_dir}/state"
+    with pytest.raises(ValueError, match="run_results"):
+        artifacts.archive_then_restore_state(spark, folder, state)
+    archive = Warehouse(spark).table("run_artifacts")
+    assert sorted(r.invocation_id for r in archive.collect()) == ["new", "old"]
+    assert not os.path.exists(state) or not os.listdir(state)
