@@ -231,3 +231,12 @@ def test_upsert_does_not_shuffle_the_keyed_table(spark, data_dir):
     table_scan = [line for line in scans if "messages[" in line]
     assert table_scan and "Bucketed: true" in table_scan[0]
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rerunning_changes_leaves_table_unchanged(spark, data_dir):
+    wh = Warehouse(spark)
+    keyed.load_snapshot(spark, data_dir, wh, "rerun_case")
+    changes = spark.read.parquet(f"{data_dir}/message_changes.parquet")
+    first = spark_rows(keyed.apply_changes(wh, "rerun_case", changes, load_time=F.lit(LOAD)))
+    later = F.lit(LOAD + dt.timedelta(days=1))
+    assert spark_rows(keyed.apply_changes(wh, "rerun_case", changes, load_time=later)) == first
