@@ -169,3 +169,15 @@ def test_ingest_job_resumes_a_named_checkpoint(spark, data_dir, scratch_dir):
     snapshot = spark_rows(first)
     again = ingest.message_stream_ingest_job(spark, data_dir, table="resume_case", checkpoint=ckpt)
     assert spark_rows(again) == snapshot
+
+
+def test_stream_jobs_equal_their_batch_jobs(spark, data_dir):
+    assert spark_rows(sroll.stream_pickup_hour_totals(spark, data_dir)) == spark_rows(
+        trips.pickup_hour_totals_job(spark, data_dir))
+    assert spark_rows(sroll.stream_latency_by_origin(spark, data_dir)) == spark_rows(
+        messages.latency_by_origin(spark, data_dir))
+    violations = saudit.stream_message_latency_audit(spark, data_dir)
+    model = messages.parameterized_threshold_audit(spark, data_dir)
+    assert sorted(r.event_id for r in violations.collect()) == sorted(r.event_id for r in model.collect())
+    assert spark_rows(sarc.stream_archive_runs(spark, data_dir)) == spark_rows(
+        artifacts.archive_run_documents_job(spark, data_dir))
