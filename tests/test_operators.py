@@ -169,3 +169,11 @@ def test_latest_per_group_matches_python(spark, rows):
         best = max(members, key=lambda r: tuple((x is not None, x or "") for x in r[1:]))
         expected[g] = (best[1], best[2], best[3], len(members))
     assert got == expected
+
+
+def test_materialize_round_trips_including_empty(spark):
+    from tallyho.session import materialize
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    assert sorted(materialize(df, "case").collect()) == sorted(df.collect())
+    empty = materialize(df.where("k > 5"), "case_empty")
+    assert empty.isEmpty() and empty.schema.simpleString() == "struct<k:int,v:string>"
