@@ -67,3 +67,19 @@ def stream_groups(df: DataFrame, keys: list[str], order: list[str], outputs: str
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, type=f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
+
+
+class Remembered(dict):
+    """Values of `make` by key. Keys of over 64 characters are not kept; a full memory starts anew."""
+
+    def __init__(self, make: Callable[[str], Any], size: int):
+        super().__init__()
+        self.make, self.size = make, size
+
+    def __missing__(self, key: str) -> Any:
+        made = self.make(key)
+        if len(key) <= 64:
+            if len(self) >= self.size:
+                self.clear()
+            self[key] = made
+        return made

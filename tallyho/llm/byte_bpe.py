@@ -12,6 +12,7 @@ import os
 import re
 from collections import defaultdict
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import regex
@@ -19,13 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm.batches import compute
+from tallyho.llm.batches import Remembered, compute
 
 #: Split pattern published with the rank files. `\s` stands for Unicode white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Entries that a task remembers before it starts its memory anew; no effect on results.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 class PerfectHash:
@@ -103,9 +104,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = regex.compile(vocabulary.pattern).findall
-        self.pairs: dict[tuple[int, int], int | None] = {}
-        self.first = _Remembered(self._unit)
-        self.spaced = _Remembered(lambda word: self._unit(" " + word))
+        self.pairs = _PairRanks(vocabulary)
+        self.pieces = Remembered(self._piece, REMEMBERED // 3)
+        self.first = Remembered(self._unit, REMEMBERED)
+        self.spaced = Remembered(lambda word: self._unit(" " + word), REMEMBERED)
 
     def encode(self, text: str) -> bytes:
         if _INNER_SPACE(text):  # a run of white space must stay together
@@ -114,57 +116,53 @@ class Encoder:
         return self.first[head] + b"".join(map(self.spaced.__getitem__, words))
 
     def _unit(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(text):
-            data = piece.encode()
-            known = self.vocabulary.hash.get(data)
-            ids.extend(self._merge(data) if known is None else (known,))
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def _rank(self, left: int, right: int) -> int | None:
-        pair = (left, right)
-        if pair not in self.pairs:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            tokens = self.vocabulary.tokens
-            self.pairs[pair] = self.vocabulary.hash.get(tokens[left] + tokens[right])
-        return self.pairs[pair]
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def _piece(self, text: str) -> bytes:
+        data = text.encode()
+        known = self.vocabulary.hash.get(data)
+        ids = self._merge(data) if known is None else (known,)
+        return pack("<%dI" % len(ids), *ids)
 
     def _merge(self, data: bytes) -> list[int]:
-        ids: list[int | None] = [self.vocabulary.bytes[b] for b in data]
-        end = len(ids)
+        """Merge bytes by rank. The heap holds rank and position; an entry whose pair has changed is passed over."""
+        ids, end, pairs = list(map(self.vocabulary.bytes.__getitem__, data)), len(data), self.pairs
         after, before = list(range(1, end + 1)), list(range(-1, end))
-        heap = [(rank, i, ids[i], ids[i + 1]) for i in range(end - 1)
-                if (rank := self._rank(ids[i], ids[i + 1])) is not None]
+        heap = [rank << 32 | i for i in range(end - 1) if (rank := pairs[ids[i] << 32 | ids[i + 1]]) >= 0]
         heapify(heap)
         while heap:
-            rank, at, left, right = heappop(heap)
+            rank, at = divmod(heappop(heap), 1 << 32)
             gone = after[at]
-            if ids[at] != left or gone == end or ids[gone] != right:
-                continue  # one of the two has been merged since
-            ids[at], ids[gone], after[at] = rank, None, after[gone]
-            before[after[gone]] = at
-            for i, j in ((before[at], at), (at, after[at])):
-                if i >= 0 and j < end and (found := self._rank(ids[i], ids[j])) is not None:
-                    heappush(heap, (found, i, ids[i], ids[j]))
-        return [i for i in ids if i is not None]
+            if gone == end or ids[at] < 0 or pairs[ids[at] << 32 | ids[gone]] != rank:
+                continue
+            ids[at], ids[gone] = rank, -1
+            after[at] = right = after[gone]
+            before[right] = at
+            if right < end and (found := pairs[rank << 32 | ids[right]]) >= 0:
+                heappush(heap, found << 32 | at)
+            left = before[at]
+            if left >= 0 and (found := pairs[ids[left] << 32 | rank]) >= 0:
+                heappush(heap, found << 32 | left)
+        return [i for i in ids if i >= 0]
+
+
+class _PairRanks(dict):
+    """Rank of two neighbouring tokens' joined bytes, -1 if they are no token; keyed by left << 32 | right."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
 
-_INNER_SPACE = re.compile(r"\s ").search
+    def __missing__(self, pair: int) -> int:
+        tokens = self.vocabulary.tokens
+        rank = self.vocabulary.hash.get(tokens[pair >> 32] + tokens[pair & 0xFFFFFFFF])
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = -1 if rank is None else rank
+        return self[pair]
 
 
-class _Remembered(dict):
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key: str) -> bytes:
-        made = self.make(key)
-        if len(key) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = made
-        return made
+_INNER_SPACE = re.compile(r"\s ").search
 
 
 def encode(df: DataFrame, text: str, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyho.llm.batches import Remembered
 from tallyho.llm.token_counts import TOKENIZER_FILE, groups
 from tallyho.session import materialize
 
 CAPACITY = 4096
 END_ID = 1
 #: Runs of text whose ids a worker remembers before it starts anew; no effect on results.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
+MARKS = ".,;:!?#$%&*|"
 #: Pieces that get their rank in one task's group, about.
 RANKED_TOGETHER = 5_000
 
@@ -33,20 +36,21 @@ class RunTokenizer:
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        self.runs: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Every text's ids as little-endian unsigned 32-bit integers, without special tokens added."""
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.runs) > REMEMBERED:
-            self.runs.clear()
-        new = list({run for runs in cut for run in runs if run not in self.runs})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for run, coded in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                self.runs[run] = np.array(coded.ids, "<u4").tobytes()
-        for runs in cut:
-            yield b"".join(map(self.runs.__getitem__, runs))
+        self.runs = Remembered(self._run, REMEMBERED)
+        self.words = Remembered(self._ids, REMEMBERED)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers, without special tokens added."""
+        return b"".join(map(self.runs.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _run(self, run: str) -> bytes:
+        word = run.rstrip(MARKS)
+        if word.isalpha():  # letters and the marks after them are never in one token
+            return self.words[word.lower() if word.isascii() else word] + self.words[run[len(word):]]
+        return self._ids(run)
+
+    def _ids(self, text: str) -> bytes:
+        return pack_ids("<%dI" % len(ids := self.library.encode(text, add_special_tokens=False).ids), *ids)
 
 
 @lru_cache(maxsize=1)
@@ -72,8 +76,8 @@ def cut_documents(df: DataFrame, text: str, definition: str, capacity: int = CAP
             at = 0
             for texts in groups(batch.column(1).to_pylist()):
                 rows, source = [], []
-                for i, ids in enumerate(encode(texts), at):
-                    ids += end
+                for i, text in enumerate(texts, at):
+                    ids = encode(text) + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start:start + 4 * capacity]
                         rows.append((piece, start // 4, len(part) // 4, part))

@@ -19,6 +19,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import regex
@@ -197,6 +198,7 @@ class Counter:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.transducer = Transducer(merges, byte_symbols(), model["end_of_word_suffix"])
         self.runs: dict[str, int] = {"": 0}
+        self.counts: dict[bytes, int] = {}  # by word
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of every text."""
@@ -206,7 +208,7 @@ class Counter:
         """For every text, the tokens up to the end of each of its chunks of `size` characters."""
         # Only a space or a line feed is a break: no token reaches across one.
         cut = [[text[i:i + size].replace("\n", " ").split(" ") for i in range(0, len(text), size)] or [[""]] for text in texts]
-        self.learn({run for chunks in cut for runs in chunks for run in runs})
+        self.learn(set(chain.from_iterable(chain.from_iterable(cut))))
         maps = [self.scan([Chunk(runs[0]) if len(runs) == 1 else
                            Chunk(runs[0], sum(map(self.runs.__getitem__, runs[1:-1])), runs[-1]) for runs in chunks])
                 for chunks in cut]
@@ -237,13 +239,13 @@ class Counter:
     def learn(self, runs: set[str], forget: bool = True) -> None:
         """Count the tokens of all runs that are not known yet."""
         if forget and len(self.runs) > 4 * REMEMBERED:
-            self.runs = {"": 0}
-        new = [run for run in runs if run not in self.runs]
-        words: dict[bytes, int] = {}
-        parts = [[words.setdefault(word, len(words)) for word in self.words(run)] for run in new]
-        counts = self.transducer.count(list(words)).tolist()
-        for run, numbers in zip(new, parts):
-            self.runs[run] = sum(map(counts.__getitem__, numbers))
+            self.runs, self.counts = {"": 0}, {}
+        new = list(runs - self.runs.keys())
+        parts = list(map(self.words, new))
+        words = list(set(chain.from_iterable(parts)) - self.counts.keys())
+        self.counts.update(zip(words, self.transducer.count(words).tolist()))
+        for run, part in zip(new, parts):
+            self.runs[run] = sum(map(self.counts.__getitem__, part))
         for run in new:
             if not run.isascii() and self._too_new(run):
                 self.runs[run] = len(self.library.encode(run, add_special_tokens=False))
