@@ -1,9 +1,10 @@
 """N-gram Jaccard join: groups of documents whose sets of word shingles nearly agree.
 
 Documents with equal sets form a class, and one of each class goes on. Its shingles are hashed into a
-bit sketch by exclusive or, so two sketches differ in no more bits than the sets in shingles. Sets of
-a given size and similarity differ in at most D shingles; a sketch of D + 1 blocks therefore agrees
-with its partner's in one block at least. Sharing a block makes a candidate, which the sets verify.
+wide bit sketch by exclusive or, one bit each, so two sketches differ in no more bits than the sets in
+shingles. Sets of a given size and similarity differ in at most D shingles; of D + 1 + s blocks of the
+sketch, 1 + s agree therefore. Sharing a block makes a candidate, which the sets verify. Blocks with
+hardly any bits are shared by chance, so a document with at most s of those goes without them.
 
 First every document is compared with the smallest one that shares a block; documents that this
 leaves in different groups are then compared with each other. No link between groups is lost, and a
@@ -12,6 +13,7 @@ large group of near copies needs no comparison of all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,8 @@ from tallyho.llm.batches import compute
 from tallyho.llm.components import components
 from tallyho.session import materialize
 
-BITS = 64
+#: Share of a sketch's blocks that may count as light.
+LIGHT_SHARE = 0.05
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -49,12 +52,23 @@ class Bands:
         self.percent = percent
         self.starts = [1, 1 + 100 // percent]
 
-    def blocks(self, band: int) -> int:
-        """Blocks that sketches need to compare sets of this band with each other and with the next one's."""
+    def blocks(self, band: int) -> tuple[int, int, int]:
+        """Blocks of the sketches that compare sets of this band with each other and with the next one's.
+
+        Then how many shingles a block may hold to count as light, and how many light ones may be left out.
+        """
         while len(self.starts) < band + 3:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
         largest = self.starts[band + 1] - 1 + self.starts[band + 2] - 1
-        return (100 - self.percent) * largest // (100 + self.percent) + 1
+        differing = (100 - self.percent) * largest // (100 + self.percent)
+        if not differing:
+            return 1, 0, 0
+        held = self.starts[band] / (differing + 1)
+        light, share = 0, math.exp(-held)
+        while (more := share + math.exp(-held) * held ** (light + 1) / math.factorial(light + 1)) < LIGHT_SHARE:
+            light, share = light + 1, more
+        spare = 2 + int(2 * share * (differing + 1))
+        return differing + 1 + spare, light, spare
 
     def of(self, size: int) -> int:
         while self.starts[-1] <= size:
@@ -62,17 +76,22 @@ class Bands:
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
-        """Hashes of the sketch blocks, for the set's own band and for the one before it."""
+        """Hashes of the sketch blocks, for the set's own band and for the one before it.
+
+        A block's bits are kept as the exclusive or of the codes that stand for them.
+        """
         own, out = self.of(len(codes)), []
+        folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(codes)])
         for band in range(max(0, own - 1), own + 1):
-            blocks = self.blocks(band)
-            if blocks > 1:  # sets with one block must be equal, and equal sets are one class already
-                bit = (codes >> np.uint64(6)) % np.uint64(blocks) * np.uint64(BITS) + codes % np.uint64(BITS)
-                sketch = np.packbits(np.bincount(bit.astype(np.int64), minlength=blocks * BITS) & 1).view(np.uint64)
-                place = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)
-                mixed = (sketch ^ sketch >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + place
-                mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-                out.append(mixed ^ mixed >> np.uint64(27))
+            blocks, light, spare = self.blocks(band)
+            if blocks == 1:
+                continue  # such sets must be equal to be similar, and equal sets are one class already
+            ends = np.searchsorted((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
+            place = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)
+            mixed = (folded[ends[1:]] ^ folded[ends[:-1]]) * np.uint64(0x94D049BB133111EB) + place
+            mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+            full = np.diff(ends) > light
+            out.append(mixed[full] if blocks - full.sum() <= spare else mixed)
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
