@@ -51,4 +51,4 @@ def sentence(seed: Column, mean_words: int = 15) -> Column:
                            16, 10).cast("long"), F.lit(len(WORDS))) + 1).cast("int")),
     )
     body = F.array_join(words, " ")
-    return F.concat(F.upper(F.substring(body, 1, 1)), F.substring(body, 2, 1 << 20), F.lit("."))
+    return F.concat(F.upper(F.substring(body, 1, 1)), F.substr(body, F.lit(2)), F.lit("."))

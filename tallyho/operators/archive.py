@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.sources.declared import ARCHIVE_COLUMNS
 
 # File name in a run folder -> archive column holding its text.
@@ -58,11 +57,11 @@ def classify_runs(runs: DataFrame, profiles: DataFrame) -> DataFrame:
     ``runs``: ``run_dir, target_name, manifest, run_results, semantic_manifest``
     (batch or streaming). Returns ``run_dir``, ``status`` (archived, skipped or
     rejected), ``reason`` (for rejects) and the ten archive columns.
-    ``profiles`` is the list of deployment targets, a handful of rows; it is
-    broadcast after a bounded size check, and joined normally if it is large.
+    ``profiles`` is the list of deployment targets, a handful of rows; its join is
+    left to the optimizer, which broadcasts it by its size.
     """
-    profile = broadcast_if_small(profiles.select(
-        "target_name", "db_name", "schema_name", F.lit(True).alias("_known")))
+    profile = profiles.select(
+        "target_name", "db_name", "schema_name", F.lit(True).alias("_known"))
     runs = runs.join(profile, "target_name", "left")
     docs = [F.col(c) for c in DOCUMENT_FILES.values()]
     missing = F.lit(False)

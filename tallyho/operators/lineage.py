@@ -24,9 +24,7 @@ REASONS: tuple[str, ...] = ("new", "modified", "failed", "downstream")
 
 def dependency_edges(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
     """``(group..., parent, child)`` for each ``depends_on`` entry of each node."""
-    return (nodes.select(*group, F.col("unique_id").alias("child"),
-                         F.explode("parents").alias("parent"))
-            .dropDuplicates([*group, "parent", "child"]))
+    return nodes.select(*group, F.col("unique_id").alias("child"), F.explode("parents").alias("parent"))
 
 
 def strongest_reason(seeds: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -39,8 +37,7 @@ def strongest_reason(seeds: DataFrame, group: Sequence[str]) -> DataFrame:
                     .alias("reason")))
 
 
-def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
-                       max_rounds: int | None = None) -> DataFrame:
+def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Seeds plus every node reachable from them along parent->child edges.
 
     ``seeds``: ``(group..., unique_id, reason)``; ``edges``: ``(group...,
@@ -50,16 +47,14 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
     Each round writes its newly reached nodes once to the shared checkpoint
     folder; the selection so far is the union of those small tables, so no
     round recomputes an earlier one. Two jobs per round: the write and an
-    emptiness check. ``edges`` should be cheap to recompute (for example
-    derived from already written rows), as every round reads it.
+    emptiness check. ``edges`` are written once as well; repeated ones do no
+    harm, because every round drops repeated nodes.
     """
     keys = [*group, "unique_id"]
-    edges = edges.select(*group, "parent", "child")
+    edges = materialize(edges.select(*group, "parent", "child"), "edges")
     rounds_written = [materialize(seeds.select(*keys, "reason"), "selected")]
     frontier = rounds_written[0].select(*keys)
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         selected = reduce(DataFrame.unionByName, rounds_written)
         reached = (frontier.withColumnRenamed("unique_id", "parent")
                    .join(edges, [*group, "parent"])

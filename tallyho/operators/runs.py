@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
-from tallyho.operators.joins import broadcast_if_small
 
 # Newest first: generated_at compared as text (NULL lowest), then invocation_id,
 # then the three document texts.
@@ -28,8 +27,7 @@ RUN_ORDER: tuple[str, ...] = ("generated_at", "invocation_id", "manifest", "run_
 
 DOCUMENTS: tuple[str, ...] = ("manifest", "run_results", "semantic_manifest")
 
-RESULTS_SCHEMA = ("struct<results: array<struct<unique_id: string, status: string, "
-                  "execution_time: string>>>")
+RESULTS_SCHEMA = "struct<results: array<string>>"
 NODES_SCHEMA = "struct<nodes: map<string, string>>"
 
 
@@ -52,15 +50,24 @@ def latest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def latest_run_per_target(archive: DataFrame) -> DataFrame:
-    """Newest archived run of every non-NULL target, with the target's run count."""
-    chosen = latest_per_group(archive.where(F.col("target_name").isNotNull()),
-                              ["target_name"], RUN_ORDER, count_as="runs")
+    """Newest archived run of every non-NULL target, with the target's run count.
+
+    The time and id of each target's newest run come from the small columns
+    alone; documents are read only for the rows that bear them, to break ties.
+    """
+    archive = archive.where(F.col("target_name").isNotNull())
+    newest = latest_per_group(archive, ["target_name"], RUN_ORDER[:2], count_as="runs").select(
+        F.col("target_name").alias("_target"), *(F.col(c).alias(f"_{c}") for c in RUN_ORDER[:2]), "runs")
+    # One row per target with a few short values: the optimizer broadcasts it by its size.
+    same = [F.col("target_name") == F.col("_target")] + [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RUN_ORDER[:2]]
+    rows = archive.join(newest, same)
+    chosen = latest_per_group(rows, ["target_name", "runs"], RUN_ORDER)
     return chosen.select("target_name", "invocation_id", "generated_at", *DOCUMENTS, "runs")
 
 
 def latest_run(archive: DataFrame, target: str = "prod") -> DataFrame:
     """The newest archive row of one target (matched exactly); empty when there is none."""
-    return latest_per_group(archive.where(F.col("target_name") == F.lit(target)), [], RUN_ORDER)
+    return latest_run_per_target(archive.where(F.col("target_name") == F.lit(target))).select(*RUN_ORDER)
 
 
 def row_digest(cols: Sequence[str]) -> F.Column:
@@ -72,16 +79,17 @@ def result_entries(runs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per element of each run's ``run_results`` results array.
 
     Runs whose run_results is NULL, invalid or has no results array give no
-    rows. Element fields are read as text; ``execution_time`` as a double.
+    rows. Element fields are read as text; ``execution_time`` as a double. An
+    element that is no object keeps its row, with NULL fields.
     Adds ``_pos``, the element's position.
     """
     parsed = (runs.where(F.coalesce(is_json("run_results"), F.lit(False)))
               .select(*keep, F.from_json("run_results", RESULTS_SCHEMA).alias("_rr")))
     return parsed.select(*keep, F.posexplode("_rr.results").alias("_pos", "_e")).select(
         *keep, "_pos",
-        F.col("_e.unique_id").alias("unique_id"),
-        F.col("_e.status").alias("status"),
-        F.col("_e.execution_time").try_cast("double").alias("execution_time"),
+        json_text("_e", "$.unique_id").alias("unique_id"),
+        json_text("_e", "$.status").alias("status"),
+        json_text("_e", "$.execution_time").try_cast("double").alias("execution_time"),
     )
 
 
@@ -110,10 +118,16 @@ def manifest_nodes(df: DataFrame, keep: Sequence[str], manifest_col: str = "mani
 
     ``unique_id`` is the entry's key; ``checksum`` its ``checksum.checksum``
     text; ``parents`` its ``depends_on.nodes`` list. Invalid manifests give no rows.
+    Of a key that a manifest repeats, the last entry counts, as in JSON parsers.
     """
     parsed = (df.where(F.coalesce(is_json(manifest_col), F.lit(False)))
               .select(*keep, F.from_json(manifest_col, NODES_SCHEMA).alias("_m")))
-    nodes = parsed.select(*keep, F.explode("_m.nodes").alias("unique_id", "_node"))
+    entries = F.map_entries("_m.nodes")
+    last = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    repeated = F.size(F.array_distinct(F.map_keys("_m.nodes"))) < F.size("_m.nodes")
+    nodes = (parsed.select(*keep, F.explode(F.when(repeated, last).otherwise(entries)).alias("_entry"))
+             .select(*keep, F.col("_entry.key").alias("unique_id"), F.col("_entry.value").alias("_node")))
     return nodes.select(
         *keep, "unique_id",
         json_text("_node", "$.checksum.checksum").alias("checksum"),
@@ -126,13 +140,12 @@ def node_changes(new_nodes: DataFrame, prod_nodes: DataFrame) -> DataFrame:
 
     ``new`` when production lacks the key, ``modified`` when the checksums
     differ (NULL against a value differs too); unchanged nodes are dropped.
-    Every run repeats the same node ids, so a shuffle join on ``unique_id``
-    would be skewed; the production side is one manifest and is broadcast
-    after a bounded size check (otherwise adaptive execution splits the hot
-    keys of a shuffle join).
+    The production side is one manifest, which the optimizer broadcasts by its
+    measured size; otherwise adaptive execution splits the node ids that
+    every run repeats.
     """
-    prod = broadcast_if_small(prod_nodes.select(
-        "unique_id", F.col("checksum").alias("_prod_checksum"), F.lit(True).alias("_in_prod")))
+    prod = prod_nodes.select(
+        "unique_id", F.col("checksum").alias("_prod_checksum"), F.lit(True).alias("_in_prod"))
     joined = new_nodes.join(prod, "unique_id", "left")
     state = (F.when(F.col("_in_prod").isNull(), F.lit("new"))
              .when(~F.col("checksum").eqNullSafe(F.col("_prod_checksum")), F.lit("modified")))

@@ -86,15 +86,15 @@ def upsert(current: DataFrame, changes: DataFrame, keys: Sequence[str], order_co
 
 
 def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                  block: int = 4096) -> DataFrame:
+                  blocks: int | None = None) -> DataFrame:
     """Add the running sum of ``value_col`` in ``order_col`` order (distinct values).
 
-    A two-level prefix sum: totals per block of ``block`` consecutive order
-    values are prefix-summed (``block`` times fewer rows than the input), and
-    each block adds its own running sum in its own task. No step puts all rows
-    in one partition.
+    A two-level prefix sum over ``blocks`` ranges of about equally many rows
+    (default: the shuffle partitions): the blocks' totals are prefix-summed,
+    one row per block, and each block adds its own running sum in its own task.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    ranges = df.repartitionByRange(*([blocks] if blocks else []), order_col)
+    blocked = materialize(ranges.withColumn("_blk", F.spark_partition_id()), "running_total")
     totals = blocked.groupBy("_blk").agg(F.sum(value_col).alias("_bt"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_blk", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
 from tallyho.operators import archive as arc
-from tallyho.operators.joins import broadcast_if_small
 from tallyho.operators import lineage, runs
 from tallyho.plans.warehouse import Warehouse
-from tallyho.session import materialize, warehouse_root
+from tallyho.session import materialize, run_token, warehouse_root
 from tallyho.sinks import write_named_files
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table
 from tallyho.sources.documents import read_documents
@@ -95,8 +94,8 @@ def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
     qualified = materialize(arc.qualify_runs(arc.assemble_runs(files), run_targets, profiles), "qualified_runs")
     new_rows = arc.archived_rows(qualified)
     rejects = arc.rejected_runs(qualified).withColumn("rejected_at", F.current_timestamp())
-    wh.replace_table(rejects, rejects_table)
-    wh.append(new_rows, archive_table)
+    wh.append_or_create(rejects, rejects_table)
+    wh.append_or_create(new_rows, archive_table)
     for r in arc.rejected_runs(qualified).groupBy("reason").count().collect():
         log.warning("%d runs rejected: %s", r["count"], r.reason)
     return new_rows
@@ -112,19 +111,28 @@ def archive_run_folders(spark: SparkSession, root: str, run_targets: DataFrame,
     return archive_runs(spark, read_documents(spark, root), run_targets, profiles, warehouse=warehouse)
 
 
-def _archive_from_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
-    """Start the warehouse archive table from the archive snapshot in ``data_dir``."""
-    wh.replace_table(read_archive(spark, data_dir), ARCHIVE,
-                     comment="One row per exported run with its three JSON documents")
+def _archive_table(spark: SparkSession, data_dir: str, wh: Warehouse, table: str | None) -> str:
+    """The archive table to append to; one that is absent starts from the snapshot in ``data_dir``.
+
+    Without a name the snapshot gets a new table of its own, so no earlier work is touched.
+    """
+    table = table or f"{ARCHIVE}_{run_token().replace('-', '_').lower()}"
+    if not wh.exists(table):
+        wh.replace_table(read_archive(spark, data_dir), table,
+                         comment="One row per exported run with its three JSON documents")
+    return table
 
 
-def archive_run_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive each run folder's documents; returns the appended rows."""
+def archive_run_documents_job(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """Archive each run folder's documents; returns the appended rows.
+
+    They are appended to the archive ``table``, whose rows stay as they are.
+    """
     wh = Warehouse(spark)
-    _archive_from_snapshot(spark, data_dir, wh)
     return archive_runs(spark, read_table(spark, data_dir, "artifact_files"),
                         read_table(spark, data_dir, "run_targets"),
-                        read_table(spark, data_dir, "profile_targets"), warehouse=wh)
+                        read_table(spark, data_dir, "profile_targets"), warehouse=wh,
+                        archive_table=_archive_table(spark, data_dir, wh, table))
 
 
 def restore_state(spark: SparkSession, archive: DataFrame, state_dir: str,
@@ -163,18 +171,18 @@ def restore_latest_prod_state_job(spark: SparkSession, data_dir: str,
 
 
 def archive_then_restore_state(spark: SparkSession, data_dir: str,
-                               state_dir: str | None = None) -> DataFrame:
+                               state_dir: str | None = None, *, table: str | None = None) -> DataFrame:
     """Export-then-import: archive new run folders, then restore production state.
 
     The restore reads the archive table after the append, so a run archived
     in this call can be the one restored. A failed restore keeps the append.
     """
     wh = Warehouse(spark)
-    _archive_from_snapshot(spark, data_dir, wh)
+    table = _archive_table(spark, data_dir, wh, table)
     archive_runs(spark, read_table(spark, data_dir, "artifact_files"),
                  read_table(spark, data_dir, "run_targets"),
-                 read_table(spark, data_dir, "profile_targets"), warehouse=wh)
-    return restore_state(spark, wh.table(ARCHIVE), state_dir or _state_dir(spark))
+                 read_table(spark, data_dir, "profile_targets"), warehouse=wh, archive_table=table)
+    return restore_state(spark, wh.table(table), state_dir or _state_dir(spark))
 
 
 # -- state comparison ------------------------------------------------------
@@ -205,8 +213,7 @@ def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD), "prod_run")
     changed = runs.node_changes(nodes, runs.manifest_nodes(prod, [])).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
-    # One run's failed nodes: broadcast after a size check, as node ids repeat in every run.
-    failed_ids = broadcast_if_small(runs.failed_nodes(prod).select("unique_id").distinct())
+    failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()
     failed = nodes.join(failed_ids, "unique_id").select("run_dir", "unique_id", F.lit("failed").alias("reason"))
     seeds = lineage.strongest_reason(changed.unionByName(failed), ["run_dir"])
     edges = lineage.dependency_edges(nodes, ["run_dir"])

@@ -12,6 +12,7 @@ from tallyho.functions.text import hex_id, sentence
 from tallyho.operators import latency as lat
 from tallyho.operators import upsert as up
 from tallyho.plans.warehouse import Warehouse
+from tallyho.session import run_token
 from tallyho.sources.declared import MESSAGE_COLUMNS, read_table
 
 
@@ -53,31 +54,38 @@ CREATE_KEYED_TABLE_SQL = "SELECT * FROM messages"
 CLEAR_KEYED_TABLE_SQL = "SELECT * FROM messages WHERE FALSE"
 
 
-def load_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse, table: str = TABLE) -> DataFrame:
-    """(Re)create the keyed table and load the messages snapshot in ``data_dir`` into it."""
-    source = read_table(spark, data_dir, "messages").select(*[c for c, _ in MESSAGE_COLUMNS])
-    wh.create_keyed_table(table, MAPPING, KEYS, recreate=True)
-    return wh.replace_table(source, table)
+def snapshot_table(spark: SparkSession, data_dir: str, wh: Warehouse, table: str | None) -> str:
+    """The keyed table to work on; one that is absent starts from the snapshot in ``data_dir``.
+
+    Without a name the snapshot gets a new table of its own, so no earlier work is touched. It is
+    loaded with one file per bucket.
+    """
+    table = table or f"{TABLE}_{run_token().replace('-', '_').lower()}"
+    if not wh.exists(table):
+        wh.create_keyed_table(table, MAPPING, KEYS)
+        source = read_table(spark, data_dir, "messages").select(*[c for c, _ in MESSAGE_COLUMNS])
+        wh.replace_table(source.repartition(wh.bucket_count(table), *KEYS), table)
+    return table
 
 
-def create_keyed_table(spark: SparkSession, data_dir: str, *, name: str = TABLE,
+def create_keyed_table(spark: SparkSession, data_dir: str, *, name: str | None = None,
                        mapping: Sequence[tuple[str, str]] = MAPPING, keys: Sequence[str] = KEYS,
                        recreate: bool = False) -> DataFrame:
     """Create the keyed table if absent (or recreate it empty); returns its rows.
 
-    Here the table already holds the messages snapshot, so without
-    ``recreate`` every row stays unchanged.
+    Without a ``name`` it works on a new table that holds the messages
+    snapshot. A table that exists keeps every row unless ``recreate`` is set.
     """
     wh = Warehouse(spark)
-    load_snapshot(spark, data_dir, wh, name)
-    return wh.create_keyed_table(name, mapping, keys, recreate=recreate)
+    if not mapping:
+        raise ValueError("a keyed table needs at least one column")
+    return wh.create_keyed_table(name or snapshot_table(spark, data_dir, wh, None), mapping, keys, recreate=recreate)
 
 
-def clear_keyed_table(spark: SparkSession, data_dir: str, *, name: str = TABLE) -> DataFrame:
+def clear_keyed_table(spark: SparkSession, data_dir: str, *, name: str | None = None) -> DataFrame:
     """Remove every row of the keyed table, keeping its columns and key."""
     wh = Warehouse(spark)
-    load_snapshot(spark, data_dir, wh, name)
-    return wh.clear_table(name)
+    return wh.clear_table(snapshot_table(spark, data_dir, wh, name))
 
 
 def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: str = "change_seq",
@@ -85,7 +93,7 @@ def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: s
                   seq_col: str | None = None) -> DataFrame:
     """Upsert a batch of changes into a keyed table and publish the new version.
 
-    Rows with a NULL key are written to ``rejects_table``. The new version is
+    Rows with a NULL key are appended to ``rejects_table``. The new version is
     written in full to a new folder and the table is repointed in one step.
     """
     keys = wh.keys(table)
@@ -93,18 +101,21 @@ def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: s
     load_time = load_time if load_time is not None else F.lit(datetime.now(timezone.utc))
     current = wh.table(table)
     rejects = up.rejected_changes(changes, keys).withColumn("rejected_at", load_time.cast("timestamp"))
-    wh.replace_table(rejects, rejects_table)
+    wh.append_or_create(rejects, rejects_table)
     result = up.upsert(current, changes, keys, order_col, load_time, seq_col=seq_col)
     return wh.replace_table(result, table)
 
 
-def message_change_upsert_job(spark: SparkSession, data_dir: str, *,
-                              load_time: datetime | None = None) -> DataFrame:
-    """Apply the change feed to the messages table: latest change per key wins."""
+def message_change_upsert_job(spark: SparkSession, data_dir: str, *, load_time: datetime | None = None,
+                              table: str | None = None) -> DataFrame:
+    """Apply the change feed to the messages table: latest change per key wins.
+
+    Applying the same feed to the same ``table`` again changes nothing.
+    """
     wh = Warehouse(spark)
-    load_snapshot(spark, data_dir, wh)
+    table = snapshot_table(spark, data_dir, wh, table)
     t = F.lit(load_time) if load_time else None
-    return apply_changes(wh, TABLE, read_table(spark, data_dir, "message_changes"), load_time=t)
+    return apply_changes(wh, table, read_table(spark, data_dir, "message_changes"), load_time=t)
 
 
 def post_upsert_latency_audit(spark: SparkSession, data_dir: str, *,
@@ -167,14 +178,14 @@ def seed_messages(spark: SparkSession, wh: Warehouse, *, n: int, writers: int, s
 
 def seed_message_table_job(spark: SparkSession, data_dir: str, *, n: int = 1000, writers: int = 5,
                            seed: int = 42, start: datetime | None = None,
-                           load_time: datetime | None = None) -> DataFrame:
+                           load_time: datetime | None = None, table: str | None = None) -> DataFrame:
     """Seed the messages table with ``n`` generated messages from ``writers`` writers.
 
-    The existing rows (the snapshot in ``data_dir``) are kept; the table grows
+    The existing rows are kept (a new table starts from the snapshot); it grows
     by exactly ``n`` rows, each with inserted_at = updated_at = the load time.
     """
     load_time = load_time or datetime.now(timezone.utc).replace(microsecond=0)
     start = start or (load_time - timedelta(hours=1))
     wh = Warehouse(spark)
-    load_snapshot(spark, data_dir, wh)
-    return seed_messages(spark, wh, n=n, writers=writers, seed=seed, start=start, load_time=load_time)
+    return seed_messages(spark, wh, n=n, writers=writers, seed=seed, start=start, load_time=load_time,
+                         table=snapshot_table(spark, data_dir, wh, table))

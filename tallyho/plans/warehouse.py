@@ -97,6 +97,32 @@ class Warehouse:
                 f"'{k}' = '{v}'" for k, v in props.items()) + ")"
         self.spark.sql(ddl)
 
+    def complete_versions(self, name: str) -> list[str]:
+        """Folders of ``name`` under ``root`` whose write has committed, oldest first."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name.split('.')[-1]}")
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not files.exists(folder):
+            return []
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(folder, "v-*/_SUCCESS")
+        return sorted(f.getPath().getParent().toString() for f in files.globStatus(done))
+
+    def resume_table(self, name: str) -> bool:
+        """Point ``name`` at its newest complete version; false if there is none.
+
+        The catalog entry may be missing (a session catalog ends with its process) or
+        may show a version of another run.
+        """
+        versions = self.complete_versions(name)
+        if not versions:
+            return False
+        if self.exists(name):
+            q = _quote(self.qualified(name))
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{versions[-1]}'")
+            self.spark.sql(f"REFRESH TABLE {q}")
+        else:
+            self._point(name, versions[-1], self.spark.read.parquet(versions[-1]).schema, None, None)
+        return True
+
     def stage(self, df: DataFrame, name: str) -> str:
         """Write ``df`` to a fresh version folder of ``name`` without publishing it."""
         location = self.new_location(name)
@@ -150,6 +176,13 @@ class Warehouse:
         target = self.table(name)
         df.select(*target.columns).write.insertInto(self.qualified(name))
 
+    def append_or_create(self, df: DataFrame, name: str) -> None:
+        """Append rows to a table, which the first append creates."""
+        if self.exists(name):
+            self.append(df, name)
+        else:
+            self.replace_table(df, name)
+
     def publish_view(self, name: str, query: str, comment: str | None = None) -> DataFrame:
         """Create or replace a view: no rows are stored, each read re-runs ``query``."""
         q = _quote(self.qualified(name))

@@ -127,6 +127,6 @@ def conform(df: DataFrame, declared: Sequence[tuple[str, str]]) -> DataFrame:
     return df.select(*cols)
 
 
-def read_declared(spark: SparkSession, path: str, declared: Sequence[tuple[str, str]]) -> DataFrame:
-    """Read any Spark-readable Parquet location and conform it to a declaration."""
-    return conform(spark.read.parquet(path), declared)
+def read_declared(spark: SparkSession, source: str, declared: Sequence[tuple[str, str]]) -> DataFrame:
+    """Read a catalog table by name, or a Parquet location (it has a slash), as a declaration describes it."""
+    return conform(spark.read.parquet(source) if "/" in source else spark.table(source), declared)

@@ -25,7 +25,8 @@ def read_documents(spark: SparkSession, root: str, pattern: str = "*/*") -> Data
     empty file, so such documents count as missing.
     """
     df = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
-    path = F.col("_metadata.file_path")
+    # File paths are URL-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.regexp_extract(path, r"\Q" + _path_only(root) + r"\E/(.*)/[^/]+$", 1)
     return df.select(
         relative.alias("run_dir"),

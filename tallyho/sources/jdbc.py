@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 def read_jdbc(spark: SparkSession, url: str, table: str, *,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None,
+              predicates: list[str] | None = None, fetch_size: int = 10_000,
               properties: dict[str, str] | None = None) -> DataFrame:
     """Read a table from a JDBC store.
 
     With a numeric ``partition_column`` and bounds the read is split into
     ``num_partitions`` range queries that run on the executors in parallel;
-    without them the whole table comes through one connection. Filters and
+    with ``predicates`` there is one query per condition (ranges of a text key,
+    for example), which together must cover every row once; without either the
+    whole table comes through one connection. ``fetch_size`` rows are held at a
+    time. Filters and
     column selections on the result are pushed into the SQL sent to the store.
     Nothing is written back.
     """
+    properties = {"fetchsize": str(fetch_size), **(properties or {})}
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
+    for key, value in properties.items():
         reader = reader.option(key, value)
     if partition_column is not None:
         if None in (lower_bound, upper_bound, num_partitions):

@@ -13,7 +13,8 @@ from tallyho.plans import keyed
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import warehouse_root
 from tallyho.sources.declared import MESSAGE_COLUMNS, table_path
-from tallyho.streaming.common import read_stream, run, stream_checkpoint
+from tallyho.streaming.common import (has_progress, read_stream, resume_table, run, stream_checkpoint,
+                                      stream_warehouse)
 
 log = logging.getLogger(__name__)
 
@@ -78,21 +79,29 @@ def prepare_table(spark: SparkSession, wh: Warehouse, current: DataFrame, table:
 def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
                               time_limit: float | None = None,
                               table: str = "messages_ingest",
-                              checkpoint: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the change feed into the keyed messages table, checkpointed.
 
     By default starts from the messages snapshot in ``data_dir`` with a new
     checkpoint. Passing the ``checkpoint`` of an earlier run resumes it on the
-    table as that run left it. Rejected changes are kept under
+    table as that run left it, also in a new process. With a time limit each
+    micro-batch reads one file unless ``max_files_per_trigger`` says otherwise,
+    so that short runs make progress. Rejected changes are kept under
     ``<warehouse>/<table>_rejects/<checkpoint name>``. Returns the table's six
     columns after the feed (or the time limit).
     """
-    wh = Warehouse(spark)
-    if checkpoint is None or not wh.exists(table):
-        prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
     checkpoint = checkpoint or stream_checkpoint(spark, "message_ingest", fresh=True)
+    wh = stream_warehouse(spark, checkpoint)
+    if has_progress(spark, checkpoint):
+        # A new process may have no catalog entry: it needs the key and the buckets as well as the rows.
+        wh.create_keyed_table(table, keyed.MAPPING, keyed.KEYS, extra_columns=[(SEQ_COLUMN, "bigint")])
+        resume_table(spark, wh, table, checkpoint)
+    else:
+        prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
     rejects_dir = f"{warehouse_root(spark)}/{table}_rejects/{checkpoint.rstrip('/').rsplit('/', 1)[-1]}"
-    changes = read_stream(spark, table_path(data_dir, "message_changes"))
+    changes = read_stream(spark, table_path(data_dir, "message_changes"),
+                          max_files_per_trigger=max_files_per_trigger or (1 if time_limit else None))
     result = ingest_changes(spark, changes, wh, table, checkpoint=checkpoint,
                             rejects_dir=rejects_dir, time_limit=time_limit)
     return result.select(*[c for c, _ in MESSAGE_COLUMNS])

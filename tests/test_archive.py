@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import glob
 import json
+import os
 
 import pytest
 
+from tallyho.operators import lineage, runs
 from tallyho.plans import artifacts
 from tallyho.plans.warehouse import Warehouse
+from tallyho.sources.documents import read_documents
 
 from tests import brute_force as ref
 from tests.helpers import norm_rows, oracle_rows, spark_rows
@@ -54,10 +57,13 @@ def test_archive_job(spark, data_dir):
     expected, rejected = ref.archive_runs(files, _rows(spark, data_dir, "run_targets"),
                                           _rows(spark, data_dir, "profile_targets"))
     before = spark.read.parquet(f"{data_dir}/run_artifacts.parquet").count()
-    assert spark_rows(artifacts.archive_run_documents_job(spark, data_dir)) == norm_rows(expected)
+    name = f"archive_job_{len(data_dir)}"
+    assert spark_rows(artifacts.archive_run_documents_job(spark, data_dir, table=name)) == norm_rows(expected)
     wh = Warehouse(spark)
-    assert wh.table("run_artifacts").count() == before + len(expected)
-    got_rejects = sorted(r.run_dir for r in wh.table("run_archive_rejects").collect())
+    assert wh.table(name).count() == before + len(expected)
+    rejects = wh.table("run_archive_rejects").collect()
+    latest = max(r.rejected_at for r in rejects)
+    got_rejects = sorted(r.run_dir for r in rejects if r.rejected_at == latest)
     assert got_rejects == sorted(rejected)
 
 
@@ -185,7 +191,45 @@ def test_archive_then_restore_keeps_append_when_restore_fails(spark, scratch_dir
                           ", ".join(f"{c} string" for c in ref.ARCHIVE)).write.parquet(f"{folder}/run_artifacts.parquet")
     state = f"{scratch_dir}/state"
     with pytest.raises(ValueError, match="run_results"):
-        artifacts.archive_then_restore_state(spark, folder, state)
-    archive = Warehouse(spark).table("run_artifacts")
+        artifacts.archive_then_restore_state(spark, folder, state, table="restore_fails_case")
+    archive = Warehouse(spark).table("restore_fails_case")
     assert sorted(r.invocation_id for r in archive.collect()) == ["new", "old"]
     assert not os.path.exists(state) or not os.listdir(state)
+
+
+def test_archive_rows_add_up(spark, data_dir):
+    wh, name = Warehouse(spark), f"archive_twice_{len(data_dir)}"
+    before = spark.read.parquet(f"{data_dir}/run_artifacts.parquet").count()
+    added = [artifacts.archive_run_documents_job(spark, data_dir, table=name).count() for _ in range(2)]
+    assert wh.table(name).count() == before + sum(added)
+
+
+def test_odd_result_elements_and_repeated_node_keys(spark):
+    run = spark.createDataFrame([("i", '{"results": [1, null, {"unique_id": "a", "status": "fail", "execution_time": 1.5}]}',
+                                  '{"nodes": {"a": {"checksum": {"checksum": "1"}}, "a": {"checksum": {"checksum": "2"}}}}')],
+                                "invocation_id string, run_results string, manifest string")
+    entries = runs.result_entries(run, ["invocation_id"]).orderBy("_pos").collect()
+    assert [(r.unique_id, r.status, r.execution_time) for r in entries] == [(None,) * 3, (None,) * 3, ("a", "fail", 1.5)]
+    assert [(r.unique_id, r.checksum) for r in runs.manifest_nodes(run, []).collect()] == [("a", "2")]
+
+
+def test_folder_names_are_decoded(spark, scratch_dir):
+    names = ["run 1", "50%", "a+b", "é"]
+    for name in names:
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/manifest.json", "w") as file:
+            file.write("{}")
+    assert {r.run_dir for r in read_documents(spark, scratch_dir).collect()} == set(names)
+
+
+def test_a_cycle_is_walked_once(spark):
+    seeds = spark.createDataFrame([("r", "a", "new")], "run_dir string, unique_id string, reason string")
+    edges = spark.createDataFrame([("r", *e) for e in ("ab", "bc", "cb", "ca", "xy")], "run_dir string, parent string, child string")
+    out = lineage.downstream_closure(seeds, edges, ["run_dir"]).collect()
+    assert sorted((r.unique_id, r.reason) for r in out) == [("a", "new"), ("b", "downstream"), ("c", "downstream")]
+
+
+def test_latest_run_chooses_before_reading_documents(spark, data_dir):
+    plan = artifacts.latest_run_per_target(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert any("manifest" not in schema for schema in schemas)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -62,7 +63,7 @@ def test_batch_history(spark, data_dir):
 
 def test_running_total_spans_blocks(spark):
     df = spark.createDataFrame([(b, b % 3) for b in range(-5, 40)], "b bigint, v bigint")
-    got = {r.b: r.t for r in up.running_total(df, "b", "v", "t", block=4).collect()}
+    got = {r.b: r.t for r in up.running_total(df, "b", "v", "t", blocks=4).collect()}
     total = 0
     for b in range(-5, 40):
         total += b % 3
@@ -146,20 +147,25 @@ def test_create_and_clear_keyed_table(spark, data_dir):
     wh = Warehouse(spark)
     n = spark.read.parquet(f"{data_dir}/messages.parquet").count()
     assert keyed.create_keyed_table(spark, data_dir).count() == n
-    assert wh.create_keyed_table("messages", keyed.MAPPING, keyed.KEYS).count() == n
+    name = keyed.snapshot_table(spark, data_dir, wh, f"created_{len(data_dir)}")
+    keyed.apply_changes(wh, name, _changes(spark, [(1, 0, "added", "o", "m", T0)]), load_time=F.lit(LOAD))
+    assert keyed.create_keyed_table(spark, data_dir, name=name).count() == n + 1
     with pytest.raises(ValueError):
-        wh.create_keyed_table("messages", [], keyed.KEYS)
-    assert wh.table("messages").count() == n
-    recreated = keyed.create_keyed_table(spark, data_dir, recreate=True)
+        keyed.create_keyed_table(spark, data_dir, name=name, mapping=[])
+    assert wh.table(name).count() == n + 1
+    recreated = keyed.create_keyed_table(spark, data_dir, name=name, recreate=True)
     assert recreated.count() == 0
     assert recreated.columns == [c for c, _ in keyed.MAPPING] + ["inserted_at", "updated_at"]
-    assert wh.keys("messages") == ["event_id"]
+    assert wh.keys(name) == ["event_id"]
+    other = keyed.create_keyed_table(spark, data_dir, name=f"other_{len(data_dir)}", mapping=[("k", "string"), ("v", "int")],
+                                     keys=["k"])
+    assert other.columns == ["k", "v", "inserted_at", "updated_at"] and other.count() == 0
 
-    cleared = keyed.clear_keyed_table(spark, data_dir)
+    cleared = keyed.clear_keyed_table(spark, data_dir, name=name)
     assert cleared.count() == 0 and len(cleared.columns) == 6
-    assert wh.properties("messages")[KEY_PROPERTY] == "event_id"
-    assert wh.clear_table("messages").count() == 0
-    after = keyed.apply_changes(wh, "messages", _changes(spark, [(1, 0, "k", "o", "m", T0)]),
+    assert wh.properties(name)[KEY_PROPERTY] == "event_id"
+    assert wh.clear_table(name).count() == 0
+    after = keyed.apply_changes(wh, name, _changes(spark, [(1, 0, "k", "o", "m", T0)]),
                                 load_time=F.lit(LOAD))
     assert [(r.event_id, r.inserted_at) for r in after.collect()] == [("k", LOAD)]
 
@@ -220,23 +226,24 @@ def test_upsert_does_not_shuffle_the_keyed_table(spark, data_dir):
     import contextlib
     import io
     wh = Warehouse(spark)
-    keyed.load_snapshot(spark, data_dir, wh)
+    name = keyed.snapshot_table(spark, data_dir, wh, None)
     changes = spark.read.parquet(f"{data_dir}/message_changes.parquet")
-    plan_df = up.upsert(wh.table("messages"), changes, ["event_id"], "change_seq", F.lit(LOAD))
+    plan_df = up.upsert(wh.table(name), changes, ["event_id"], "change_seq", F.lit(LOAD))
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         plan_df.explain()
     plan = buf.getvalue()
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    table_scan = [line for line in scans if "messages[" in line]
+    table_scan = [line for line in scans if f"{name}[" in line]
     assert table_scan and "Bucketed: true" in table_scan[0]
     assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_rerunning_changes_leaves_table_unchanged(spark, data_dir):
     wh = Warehouse(spark)
-    keyed.load_snapshot(spark, data_dir, wh, "rerun_case")
-    changes = spark.read.parquet(f"{data_dir}/message_changes.parquet")
-    first = spark_rows(keyed.apply_changes(wh, "rerun_case", changes, load_time=F.lit(LOAD)))
-    later = F.lit(LOAD + dt.timedelta(days=1))
-    assert spark_rows(keyed.apply_changes(wh, "rerun_case", changes, load_time=later)) == first
+    name = keyed.snapshot_table(spark, data_dir, wh, None)
+    files = [f for f in os.listdir(wh.location(name).removeprefix("file:")) if f.startswith("part-")]
+    assert len(files) <= wh.bucket_count(name)
+    first = spark_rows(keyed.message_change_upsert_job(spark, data_dir, load_time=LOAD, table=name))
+    later = LOAD + dt.timedelta(days=1)
+    assert spark_rows(keyed.message_change_upsert_job(spark, data_dir, load_time=later, table=name)) == first

@@ -83,27 +83,6 @@ def test_valid_json_or_fail(spark):
         missing.select(valid_json_or_fail(F.col("t"), "doc")).collect()
 
 
-def test_broadcast_only_after_size_check(spark):
-    import contextlib
-    import io
-    from tallyho.operators.joins import broadcast_if_small
-    big = spark.range(50).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 10), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(big, 10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_publish_audited_gates_on_every_audit(spark):
     from tallyho.plans.audited import publish_audited
     from tallyho.plans.warehouse import Warehouse
@@ -142,11 +121,11 @@ def test_named_file_paths_and_overwrite(spark, scratch_dir):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(values=st.dictionaries(st.integers(-50_000, 50_000), st.integers(0, 9), min_size=1, max_size=60),
-       block=st.sampled_from([1, 3, 16, 4096]))
-def test_running_total_matches_python(spark, values, block):
+       blocks=st.sampled_from([1, 3, 16, 4096]))
+def test_running_total_matches_python(spark, values, blocks):
     from tallyho.operators.upsert import running_total
     df = spark.createDataFrame(sorted(values.items()), "b bigint, v bigint")
-    got = {r.b: r.t for r in running_total(df, "b", "v", "t", block=block).collect()}
+    got = {r.b: r.t for r in running_total(df, "b", "v", "t", blocks=blocks).collect()}
     total, expected = 0, {}
     for b in sorted(values):
         total += values[b]

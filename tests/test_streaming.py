@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import subprocess
+import sys
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -118,7 +123,7 @@ def test_ingest_survives_restart_and_redelivery(spark, data_dir, scratch_dir):
     assert rejects.distinct().count() == rejects.count()
 
 
-def test_ingest_job_with_time_limit_applies_a_prefix(spark, data_dir):
+def test_ingest_job_with_time_limit_finishes_a_short_feed(spark, data_dir):
     out = ingest.message_stream_ingest_job(spark, data_dir, time_limit=20)
     assert out.columns == [c for c, _ in MESSAGE_COLUMNS]
     assert out.count() == keyed.message_change_upsert_job(spark, data_dir).count()
@@ -171,6 +176,33 @@ def test_ingest_job_resumes_a_named_checkpoint(spark, data_dir, scratch_dir):
     assert spark_rows(again) == snapshot
 
 
+RESTART = """
+import sys
+from tallyho.session import build_session
+from tallyho.streaming import ingest, rollups
+folder, scratch = sys.argv[1:]
+spark = build_session("local[2]", shuffle_partitions=2, extra={"spark.sql.warehouse.dir": scratch + "/warehouse"})
+for job, name in ((ingest.message_stream_ingest_job, "changes"), (rollups.stream_pickup_hour_totals, "hours")):
+    job(spark, folder, checkpoint=scratch + "/checkpoints/" + name).write.mode("overwrite").parquet(scratch + "/" + name)
+"""
+
+
+def test_streams_go_on_in_a_new_process(spark, data_root, scratch_dir):
+    folder, source = f"{scratch_dir}/tables", f"{data_root}/sf0.001"
+    os.makedirs(folder)
+    shutil.copy(f"{source}/messages.parquet", folder)
+    feeds = {t: spark.read.parquet(f"{source}/{t}.parquet").repartition(1) for t in ("message_changes", "taxi_trips")}
+    for parts in ((0, 1), (1, 2), None):  # the last start finds no new input
+        for table, rows in feeds.items():
+            if parts:
+                _land(rows, f"{folder}/{table}.parquet", 2, *parts)
+        subprocess.run([sys.executable, "-c", RESTART, folder, scratch_dir], check=True, capture_output=True)
+    keys = ["event_id", "origin_id", "message", "created_at"]
+    assert spark_rows(spark.read.parquet(f"{scratch_dir}/changes").select(keys)) == spark_rows(
+        keyed.message_change_upsert_job(spark, source).select(keys))
+    assert spark_rows(spark.read.parquet(f"{scratch_dir}/hours")) == spark_rows(trips.pickup_hour_totals_job(spark, source))
+
+
 def test_stream_jobs_equal_their_batch_jobs(spark, data_dir):
     assert spark_rows(sroll.stream_pickup_hour_totals(spark, data_dir)) == spark_rows(
         trips.pickup_hour_totals_job(spark, data_dir))
