@@ -4,11 +4,12 @@ Documents with equal sets form a class, and one of each class goes on. Its shing
 wide bit sketch by exclusive or, one bit each, so two sketches differ in no more bits than the sets in
 shingles. Sets of a given size and similarity differ in at most D shingles; of D + 1 + s blocks of the
 sketch, 1 + s agree therefore. Sharing a block makes a candidate, which the sets verify. Blocks with
-hardly any bits are shared by chance, so a document with at most s of those goes without them.
+hardly any bits, and those that many documents share, say little. A document with at most s of them
+goes without them: a partner that agrees with it in no other block would need 1 + s.
 
-First every document is compared with the smallest one that shares a block; documents that this
-leaves in different groups are then compared with each other. No link between groups is lost, and a
-large group of near copies needs no comparison of all its pairs.
+In a few rounds every document is compared with one document per block that it shares; documents that
+this leaves in different groups are then compared with each other. No link between groups is lost, and
+a large group of near copies needs no comparison of all its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ from tallyho.session import materialize
 
 #: Share of a sketch's blocks that may count as light.
 LIGHT_SHARE = 0.05
+#: Rounds of comparing with one document per block, before those still apart are compared with each other.
+ROUNDS = 2
+#: Documents that may share a block before it counts as common.
+COMMON = 12
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -75,12 +80,13 @@ class Bands:
             self.blocks(len(self.starts))
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """Hashes of the sketch blocks, for the set's own band and for the one before it.
+    def keys(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the sketch blocks, for the set's own band and for the one before it, with a tag each.
 
+        A tag is twice the number of common blocks that may still be left out, plus 1 for odd bands.
         A block's bits are kept as the exclusive or of the codes that stand for them.
         """
-        own, out = self.of(len(codes)), []
+        own, out, tags = self.of(len(codes)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
         folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(codes)])
         for band in range(max(0, own - 1), own + 1):
             blocks, light, spare = self.blocks(band)
@@ -91,16 +97,44 @@ class Bands:
             mixed = (folded[ends[1:]] ^ folded[ends[:-1]]) * np.uint64(0x94D049BB133111EB) + place
             mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
             full = np.diff(ends) > light
-            out.append(mixed[full] if blocks - full.sum() <= spare else mixed)
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            left = spare - int(blocks - full.sum())
+            out.append(mixed[full] if left >= 0 else mixed)
+            tags.append(np.full(len(out[-1]), 2 * max(0, left) + band % 2, np.int32))
+        return np.concatenate(out), np.concatenate(tags)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b"))
+def sketch(codes: np.ndarray) -> bytes:
+    """Bit sketch of a set, two to four bits wide per shingle; each shingle flips one bit."""
+    width = max(64, 1 << (2 * len(codes) - 1).bit_length())
+    flipped = np.bincount((codes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(flipped.astype(np.uint8), bitorder="little").tobytes()
+
+
+def distance(left: bytes, right: bytes) -> int:
+    """Bits in which two sketches differ, the wider one folded to the other's width: at most the shingles
+    that only one of the sets has."""
+    short, long = sorted((left, right), key=len)
+    folded, width = int.from_bytes(long, "little"), 8 * len(long)
+    while width > 8 * len(short):
+        width //= 2
+        folded = (folded >> width) ^ (folded & ((1 << width) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
 
-    def start():
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar; the sketches spare most others the comparison of sets."""
+    def both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs
+
+    def near():
+        def close(left, right, sizes_left, sizes_right):
+            for x, y, n, m in zip(left, right, sizes_left, sizes_right):
+                yield ((100 + percent) * distance(x, y) <= (100 - percent) * (n + m),)
+        return close
+
+    def equal():
         def similar(left, right):
             for x, y in zip(left, right):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -108,7 +142,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 yield (100 * shared >= percent * (len(x) + len(y) - shared),)
         return similar
 
-    return compute(both, ["codes_a", "codes_b"], "similar boolean", start).where("similar").select("a", "b")
+    close = compute(both(pairs, "sketch", "size"), ["sketch_a", "sketch_b", "size_a", "size_b"], "close boolean", near)
+    return compute(both(close.where("close").select("a", "b"), "codes"), ["codes_a", "codes_b"], "similar boolean",
+                   equal).where("similar").select("a", "b")
+
+
+def _linked(links: DataFrame | None, pairs: DataFrame, sets: DataFrame, percent: int,
+            group: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links so far with those that `pairs` add, and the blocks whose documents are still apart."""
+    found = _verified(pairs, sets, percent)
+    stars = components(found if links is None else links.unionByName(found))
+    named = group.select("key", "doc_id").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    apart = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return (stars.select(F.col("node").alias("a"), F.col("root").alias("b")),
+            materialize(named.join(apart.select("key"), "key"), "open-blocks"))
 
 
 def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -125,41 +173,51 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
         def signed(texts):
             for t in texts:
                 codes = shingles(t or "", words)
+                keys, tags = bands.keys(codes)
                 yield (len(codes), xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None,
-                       bands.keys(codes).tobytes())
+                       keys.tobytes(), tags.tobytes())
         return signed
 
-    signed = materialize(compute(rows, ["text"], "n_shingles long, class binary, keys binary", sign), "signatures")
+    signed = materialize(compute(rows, ["text"], "n_shingles long, class binary, keys binary, tags binary", sign), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
-        F.min(F.struct("doc_id", "keys")).alias("first"))
+        F.min(F.struct("doc_id", "keys", "tags")).alias("first"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
                 keys = part.column(1).to_pylist()
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(keys)), [len(k) // 8 for k in keys])))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.frombuffer(b"".join(keys), np.int64))], ["doc_id", "key"])
-
-    keys = classes.select("first.doc_id", "first.keys").mapInArrow(spread, "doc_id long, key long")
-    sharing = Window.partitionBy("key")
-    shared = materialize(keys.select("key", "doc_id", F.min("doc_id").over(sharing).alias("least"),
-                                     F.max("doc_id").over(sharing).alias("most")).where("least < most"), "shared-blocks")
+                tags = b"".join(part.column(2).to_pylist())
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.frombuffer(b"".join(keys), np.int64)),
+                                                  pa.array(np.frombuffer(tags, np.int32))], ["doc_id", "key", "tag"])
+
+    keys = classes.select("first.*").mapInArrow(spread, "doc_id long, key long, tag int")
+    shared = keys.withColumn("common", F.count("*").over(Window.partitionBy("key"))).where("common > 1").withColumn(
+        "common", F.col("common") > COMMON)
+    n_common = F.count_if("common").over(Window.partitionBy("doc_id", "tag"))
+    shared = materialize(shared.withColumn("n_common", n_common).where("not common or n_common > tag div 2")
+                         .select("key", "doc_id"), "shared-blocks")
     wanted = shared.select("doc_id").distinct()
-    sets = compute(rows.join(wanted, "doc_id"), ["text"], "codes binary",
-                   lambda: lambda texts: ((shingles(t or "", words).tobytes(),) for t in texts))
-    sets = materialize(sets, "shingle-sets")
-
-    near = _verified(shared.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(),
-                     sets, percent)
-    stars = components(near)
-    group = shared.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    mixed = group.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    open_keys = materialize(group.join(mixed, "key"), "open-blocks")
-    left, right = (open_keys.select("key", F.col("doc_id").alias(i), F.col("root").alias(f"root_{i}")) for i in "ab")
+
+    def describe():
+        def described(texts):
+            for t in texts:
+                codes = shingles(t or "", words)
+                yield codes.tobytes(), sketch(codes), len(codes)
+        return described
+
+    sets = materialize(compute(rows.join(wanted, "doc_id"), ["text"], "codes binary, sketch binary, size long", describe),
+                       "shingle-sets")
+
+    links, group = None, shared.select("key", "doc_id", F.col("doc_id").alias("root"))
+    for turn in range(ROUNDS):
+        first = Window.partitionBy("key").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+        star = (group.withColumn("centre", F.first(F.struct("doc_id", "root")).over(first)).where("root <> centre.root")
+                .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")))
+        links, group = _linked(links, star.distinct(), sets, percent, group)
+    left, right = (group.select("key", F.col("doc_id").alias(i), F.col("root").alias(f"root_{i}")) for i in "ab")
     across = left.join(right, "key").where("a > b and root_a <> root_b").select("a", "b").distinct()
-    links = stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_verified(across, sets, percent))
-    roots = components(links)
+    roots = components(links.unionByName(_verified(across, sets, percent)))
 
     named = (classes.select("class", F.col("first.doc_id").alias("node")).join(roots, "node", "left")
              .select("class", F.coalesce("root", "node").alias("component_id")))
