@@ -23,14 +23,14 @@ JOBS = {
     fn.__name__: fn for fn in (
         trips.pickup_hour_totals_job, trips.dropoff_hour_totals_job, trips.passengers_by_hour_view,
         trips.pickup_dropoff_hour_totals, trips.negative_amount_audit, trips.taxi_table_refresh_job,
-        trips.trip_schema_conformance_check, trips.zone_hour_totals, trips.trip_quality_audit,
+        trips.trip_schema_conformance_check, trips.zone_hour_totals, trips.trip_quality_audit, trips.trips_under_way_by_hour,
         messages.message_latency_job, messages.parameterized_threshold_audit, messages.latency_by_origin,
         messages.hourly_latency_profile, messages.approx_latency_quantiles_by_origin,
         messages.approx_distinct_origins_per_hour, messages.writer_latency_trend,
         messages.model_build_test_report,
         artifacts.latest_run_per_target, artifacts.run_node_results, artifacts.latest_prod_failed_nodes,
         artifacts.archive_json_validity_audit, artifacts.archive_metadata_consistency_audit,
-        artifacts.archive_run_documents_job, artifacts.restore_latest_prod_state_job,
+        artifacts.archive_retention, artifacts.archive_run_documents_job, artifacts.restore_latest_prod_state_job,
         artifacts.archive_then_restore_state, artifacts.modified_nodes_vs_prod, artifacts.rebuild_selection,
         keyed.create_keyed_table, keyed.clear_keyed_table, keyed.seed_message_table_job,
         keyed.message_change_upsert_job, keyed.post_upsert_latency_audit, keyed.batch_upsert_history,

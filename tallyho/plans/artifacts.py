@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
@@ -79,6 +79,31 @@ def archive_metadata_consistency_audit(spark: SparkSession, data_dir: str) -> Da
             .where(~F.col("stored").eqNullSafe(F.col("from_manifest"))))
 
 
+ARCHIVE_RETENTION_SQL = """
+SELECT * FROM (
+  SELECT target_name, generated_at, invocation_id,
+         row_number() OVER (PARTITION BY target_name ORDER BY generated_at DESC NULLS LAST,
+                                                              invocation_id DESC NULLS LAST) - 1 AS newer_runs,
+         count(*)::BIGINT AS archive_rows
+  FROM run_artifacts GROUP BY target_name, generated_at, invocation_id)
+WHERE newer_runs >= 5
+"""
+
+
+def archive_retention(spark: SparkSession, data_dir: str, *, keep: int = 5) -> DataFrame:
+    """Archived runs older than each target's newest ``keep``, with the archive rows they cover.
+
+    Reads only the small columns; the archive itself stays as it is.
+    """
+    if keep < 1:
+        raise ValueError("at least one run per target has to be kept")
+    run = ["target_name", "generated_at", "invocation_id"]
+    newest = Window.partitionBy("target_name").orderBy(F.desc_nulls_last("generated_at"), F.desc_nulls_last("invocation_id"))
+    return (read_archive(spark, data_dir).groupBy(*run).agg(F.count("*").alias("archive_rows"))
+            .withColumn("newer_runs", (F.row_number().over(newest) - 1).cast("bigint"))
+            .where(F.col("newer_runs") >= keep).select(*run, "newer_runs", "archive_rows"))
+
+
 # -- archive and restore ---------------------------------------------------
 
 def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.functions.time import wall_clock_hour
 from tallyho.operators import rollups
 from tallyho.operators.audits import DataTest, negative_values, run_data_tests, trip_quality_issues
 from tallyho.plans.warehouse import Warehouse
@@ -213,3 +214,34 @@ def zone_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with missing times, drop-off not after pickup, no distance or no passengers."""
     return trip_quality_issues(read_trips(spark, data_dir))
+
+
+TRIPS_UNDER_WAY_SQL = """
+SELECT hour, count(*)::BIGINT AS trips, sum(passenger_count) AS passengers
+FROM (SELECT passenger_count, unnest(generate_series(date_trunc('hour', tpep_pickup_datetime),
+                                                     date_trunc('hour', tpep_dropoff_datetime), INTERVAL 1 HOUR)) AS hour
+      FROM taxi_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime)
+GROUP BY hour
+"""
+
+
+def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and passengers on the road in each hour, from the pickup hour to the drop-off hour.
+
+    Each trip is one arrival and one departure, summed per hour inside the map tasks, so a trip of
+    many hours costs no more than a short one. Only the table of hours is put in order.
+    """
+    trips = read_table(spark, data_dir, "taxi_trips").where("tpep_dropoff_datetime > tpep_pickup_datetime")
+    counted = F.col("passenger_count").isNotNull().cast("long")
+    edges = trips.select(F.explode(F.array(*(
+        F.struct(hour.alias("hour"), F.lit(sign).alias("trips"), (sign * counted).alias("known"),
+                 (sign * F.coalesce("passenger_count", F.lit(0.0))).alias("passengers"))
+        for hour, sign in ((wall_clock_hour("tpep_pickup_datetime"), 1),
+                           (wall_clock_hour("tpep_dropoff_datetime") + F.expr("interval 1 hour"), -1))))).alias("edge"))
+    hours = edges.groupBy("edge.hour").agg(*(F.sum(f"edge.{c}").alias(c) for c in ("trips", "known", "passengers")))
+    order = Window.orderBy("hour")
+    running = hours.select("hour", F.lead("hour").over(order).alias("until"),
+                           *(F.sum(c).over(order).alias(c) for c in ("trips", "known", "passengers")))
+    every = F.explode(F.expr("sequence(hour, until - interval 1 hour, interval 1 hour)"))
+    return running.where("trips > 0").select(
+        every.alias("hour"), "trips", F.when(F.col("known") > 0, F.col("passengers")).alias("passengers"))

@@ -233,3 +233,7 @@ def test_latest_run_chooses_before_reading_documents(spark, data_dir):
     plan = artifacts.latest_run_per_target(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split(">")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert any("manifest" not in schema for schema in schemas)
+
+
+def test_archive_retention(spark, data_dir):
+    assert spark_rows(artifacts.archive_retention(spark, data_dir)) == oracle_rows(data_dir, artifacts.ARCHIVE_RETENTION_SQL)

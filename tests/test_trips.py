@@ -143,3 +143,7 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert rollup.count("Exchange (") == 1
     audit = _plan(trips.negative_amount_audit(spark, data_dir))
     assert "LessThan(total_amount,0.0)" in audit and "Exchange" not in audit
+
+
+def test_trips_under_way(spark, data_dir):
+    assert spark_rows(trips.trips_under_way_by_hour(spark, data_dir)) == oracle_rows(data_dir, trips.TRIPS_UNDER_WAY_SQL)
