@@ -2,19 +2,22 @@
 
 Documents with equal sets form a class, and one of each class goes on. Its shingles are hashed into a
 wide bit sketch by exclusive or, one bit each, so two sketches differ in no more bits than the sets in
-shingles. Sets of a given size and similarity differ in at most D shingles; of D + 1 + s blocks of the
-sketch, 1 + s agree therefore. Sharing a block makes a candidate, which the sets verify. Blocks with
-hardly any bits, and those that many documents share, say little. A document with at most s of them
-goes without them: a partner that agrees with it in no other block would need 1 + s.
-
-In a few rounds every document is compared with one document per block that it shares; documents that
-this leaves in different groups are then compared with each other. No link between groups is lost, and
-a large group of near copies needs no comparison of all its pairs.
+shingles. Sets of a given size and similarity differ in at most D shingles; of more than D blocks of the
+sketch, some agree therefore. Sharing a block makes a candidate, which the sets verify.
+
+A set whose partners must all agree with it in more than one block can do without that many less one. It
+leaves out those that most documents share. Where every document counts blocks alike, two similar ones
+still meet in a block that both keep. A second pass looks only at documents that met another. Shingles
+that no other of them has differ from every partner's: they use up part of D, so more blocks must agree,
+and more can be left out.
+
+Each document is then compared with one document per block that it shares, the one with the fewest
+shingles of its own; documents that this leaves in different groups are compared with each other. No link
+between groups is lost, and a large group of near copies needs no comparison of all its pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +30,6 @@ from tallyho.llm.batches import compute
 from tallyho.llm.components import components
 from tallyho.session import materialize
 
-#: Share of a sketch's blocks that may count as light.
-LIGHT_SHARE = 0.05
-#: Rounds of comparing with one document per block, before those still apart are compared with each other.
-ROUNDS = 2
-#: Documents that may share a block before it counts as common.
-COMMON = 12
-
-
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of `words` words, ASCII letters in lower case.
 
@@ -57,49 +52,43 @@ class Bands:
         self.percent = percent
         self.starts = [1, 1 + 100 // percent]
 
-    def blocks(self, band: int) -> tuple[int, int, int]:
-        """Blocks of the sketches that compare sets of this band with each other and with the next one's.
-
-        Then how many shingles a block may hold to count as light, and how many light ones may be left out.
-        """
-        while len(self.starts) < band + 3:
+    def largest(self, band: int) -> int:
+        """The size of the largest sets in the band."""
+        while len(self.starts) < band + 2:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        largest = self.starts[band + 1] - 1 + self.starts[band + 2] - 1
-        differing = (100 - self.percent) * largest // (100 + self.percent)
-        if not differing:
-            return 1, 0, 0
-        held = self.starts[band] / (differing + 1)
-        light, share = 0, math.exp(-held)
-        while (more := share + math.exp(-held) * held ** (light + 1) / math.factorial(light + 1)) < LIGHT_SHARE:
-            light, share = light + 1, more
-        spare = 2 + int(2 * share * (differing + 1))
-        return differing + 1 + spare, light, spare
+        return self.starts[band + 1] - 1
+
+    def differing(self, sizes: int) -> int:
+        """In how many shingles similar sets can differ that have so many together."""
+        return (100 - self.percent) * sizes // (100 + self.percent)
 
     def of(self, size: int) -> int:
         while self.starts[-1] <= size:
-            self.blocks(len(self.starts))
+            self.largest(len(self.starts) - 1)
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
-    def keys(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, codes: np.ndarray, lonely: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the sketch blocks, for the set's own band and for the one before it, with a tag each.
 
-        A tag is twice the number of common blocks that may still be left out, plus 1 for odd bands.
-        A block's bits are kept as the exclusive or of the codes that stand for them.
+        `lonely` is the number of shingles that no other set has; `codes` are without them. A tag is twice
+        the number of blocks that may be left out, plus 1 for odd bands. A block's bits are kept as the
+        exclusive or of the codes that stand for them.
         """
-        own, out, tags = self.of(len(codes)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        size = len(codes) + lonely
+        own, out, tags = self.of(size), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
         folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(codes)])
         for band in range(max(0, own - 1), own + 1):
-            blocks, light, spare = self.blocks(band)
-            if blocks == 1:
-                continue  # such sets must be equal to be similar, and equal sets are one class already
+            most = self.differing(self.largest(band) + self.largest(band + 1))
+            partner = min(self.largest(band + 1), size * 100 // self.percent)
+            apart = self.differing(size + partner) - lonely
+            if not most or apart < 0:
+                continue  # no other set can be similar; equal ones are one class already
+            blocks = most + 3 + most // 4
             ends = np.searchsorted((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
             place = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)
             mixed = (folded[ends[1:]] ^ folded[ends[:-1]]) * np.uint64(0x94D049BB133111EB) + place
-            mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-            full = np.diff(ends) > light
-            left = spare - int(blocks - full.sum())
-            out.append(mixed[full] if left >= 0 else mixed)
-            tags.append(np.full(len(out[-1]), 2 * max(0, left) + band % 2, np.int32))
+            out.append((mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9))
+            tags.append(np.full(blocks, 2 * (blocks - 1 - apart) + band % 2, np.int32))
         return np.concatenate(out), np.concatenate(tags)
 
 
@@ -121,6 +110,39 @@ def distance(left: bytes, right: bytes) -> int:
     return (folded ^ int.from_bytes(short, "little")).bit_count()
 
 
+def _unfold(df: DataFrame, columns: str) -> DataFrame:
+    """One row per number in the binary columns that follow `doc_id`, under the given names and types."""
+    names = [c.split()[0] for c in columns.split(", ")]
+    kinds = [{"long": np.int64, "int": np.int32}[c.split()[1]] for c in columns.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
+                held = [c.to_pylist() for c in part.columns[1:]]
+                lengths = [len(v) // np.dtype(kinds[0]).itemsize for v in held[0]]
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
+                values = [pa.array(np.frombuffer(b"".join(v), kind)) for v, kind in zip(held, kinds)]
+                yield pa.RecordBatch.from_arrays([ids, *values], ["doc_id", *names])
+
+    return df.mapInArrow(run, f"doc_id long, {columns}")
+
+
+def _shared_blocks(signed: DataFrame, label: str) -> DataFrame:
+    """key and doc_id of the blocks that at least two documents share and keep."""
+    keys = _unfold(signed.select("doc_id", "keys", "tags"), "key long, tag int")
+    shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
+    rank = F.row_number().over(Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "key"))
+    kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "doc_id"), label)
+    return kept.join(kept.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1").select("key"), "key")
+
+
+def _lonely(sets: DataFrame) -> DataFrame:
+    """doc_id and the codes that no other row of `sets` has."""
+    codes = _unfold(sets.select("doc_id", "codes"), "code long")
+    once = codes.groupBy("code").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+    return once.groupBy("doc_id").agg(F.collect_list("code").alias("lonely"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; the sketches spare most others the comparison of sets."""
     def both(pairs: DataFrame, *columns: str) -> DataFrame:
@@ -147,13 +169,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                    equal).where("similar").select("a", "b")
 
 
-def _linked(links: DataFrame | None, pairs: DataFrame, sets: DataFrame, percent: int,
-            group: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links so far with those that `pairs` add, and the blocks whose documents are still apart."""
-    found = _verified(pairs, sets, percent)
-    stars = components(found if links is None else links.unionByName(found))
-    named = group.select("key", "doc_id").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, group: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links that `pairs` hold, and the blocks whose documents they leave apart, with their roots."""
+    stars = components(_verified(pairs, sets, percent))
+    named = group.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
     apart = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return (stars.select(F.col("node").alias("a"), F.col("root").alias("b")),
             materialize(named.join(apart.select("key"), "key"), "open-blocks"))
@@ -181,23 +201,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
     signed = materialize(compute(rows, ["text"], "n_shingles long, class binary, keys binary, tags binary", sign), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min(F.struct("doc_id", "keys", "tags")).alias("first"))
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
-                keys = part.column(1).to_pylist()
-                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(keys)), [len(k) // 8 for k in keys])))
-                tags = b"".join(part.column(2).to_pylist())
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.frombuffer(b"".join(keys), np.int64)),
-                                                  pa.array(np.frombuffer(tags, np.int32))], ["doc_id", "key", "tag"])
-
-    keys = classes.select("first.*").mapInArrow(spread, "doc_id long, key long, tag int")
-    shared = keys.withColumn("common", F.count("*").over(Window.partitionBy("key"))).where("common > 1").withColumn(
-        "common", F.col("common") > COMMON)
-    n_common = F.count_if("common").over(Window.partitionBy("doc_id", "tag"))
-    shared = materialize(shared.withColumn("n_common", n_common).where("not common or n_common > tag div 2")
-                         .select("key", "doc_id"), "shared-blocks")
-    wanted = shared.select("doc_id").distinct()
+    met = _shared_blocks(classes.select("first.*"), "first-blocks").select("doc_id").distinct()
 
     def describe():
         def described(texts):
@@ -206,17 +210,34 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
                 yield codes.tobytes(), sketch(codes), len(codes)
         return described
 
-    sets = materialize(compute(rows.join(wanted, "doc_id"), ["text"], "codes binary, sketch binary, size long", describe),
+    sets = materialize(compute(rows.join(met, "doc_id"), ["text"], "codes binary, sketch binary, size long", describe),
                        "shingle-sets")
 
-    links, group = None, shared.select("key", "doc_id", F.col("doc_id").alias("root"))
-    for turn in range(ROUNDS):
-        first = Window.partitionBy("key").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
-        star = (group.withColumn("centre", F.first(F.struct("doc_id", "root")).over(first)).where("root <> centre.root")
-                .select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")))
-        links, group = _linked(links, star.distinct(), sets, percent, group)
-    left, right = (group.select("key", F.col("doc_id").alias(i), F.col("root").alias(f"root_{i}")) for i in "ab")
-    across = left.join(right, "key").where("a > b and root_a <> root_b").select("a", "b").distinct()
+    def sign_again():
+        def signed(codes, lonely):
+            for x, alone in zip(codes, lonely):
+                x = np.frombuffer(x, np.uint64)
+                rest = np.setdiff1d(x, np.array(alone or [], np.int64).view(np.uint64), assume_unique=True)
+                keys, tags = bands.keys(rest, len(x) - len(rest))
+                yield keys.tobytes(), tags.tobytes(), len(x) - len(rest)
+        return signed
+
+    again = materialize(compute(sets.select("doc_id", "size", "codes").join(_lonely(sets), "doc_id", "left"),
+                                ["codes", "lonely"], "keys binary, tags binary, lonely long", sign_again), "signatures")
+    group = materialize(_shared_blocks(again, "second-blocks").join(again.select("doc_id", "size", "lonely"), "doc_id"),
+                        "shared-blocks")
+
+    def possible(left: str, right: str) -> str:  # the sets share at most what neither has to itself
+        return (f"{100 + percent} * least({left}size - {left}lonely, {right}size - {right}lonely)"
+                f" >= {percent} * ({left}size + {right}size)")
+
+    centres = group.groupBy("key").agg(F.min(F.struct("lonely", "doc_id", "size")).alias("centre"))
+    star = group.join(centres, "key").where("doc_id <> centre.doc_id").where(possible("", "centre.")).select(
+        F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+    links, group = _linked(star.distinct(), sets, percent, group)
+    left, right = (group.select("key", *(F.col(c).alias(f"{i}_{c}") for c in ("doc_id", "root", "size", "lonely"))) for i in "ab")
+    across = left.join(right, "key").where("a_doc_id > b_doc_id and a_root <> b_root").where(possible("a_", "b_")).select(
+        F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
     roots = components(links.unionByName(_verified(across, sets, percent)))
 
     named = (classes.select("class", F.col("first.doc_id").alias("node")).join(roots, "node", "left")
