@@ -30,6 +30,7 @@ from tallyho.llm.batches import compute
 from tallyho.llm.components import components
 from tallyho.session import materialize
 
+
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of `words` words, ASCII letters in lower case.
 
@@ -99,6 +100,12 @@ def sketch(codes: np.ndarray) -> bytes:
     return np.packbits(flipped.astype(np.uint8), bitorder="little").tobytes()
 
 
+def narrow_sketch(codes: np.ndarray) -> list[int]:
+    """Bit sketch of a set in four whole numbers, which joins can compare as they look for pairs."""
+    flipped = np.bincount((codes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(flipped.astype(np.uint8)).view(np.int64).tolist()
+
+
 def distance(left: bytes, right: bytes) -> int:
     """Bits in which two sketches differ, the wider one folded to the other's width: at most the shingles
     that only one of the sets has."""
@@ -219,23 +226,26 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
                 x = np.frombuffer(x, np.uint64)
                 rest = np.setdiff1d(x, np.array(alone or [], np.int64).view(np.uint64), assume_unique=True)
                 keys, tags = bands.keys(rest, len(x) - len(rest))
-                yield keys.tobytes(), tags.tobytes(), len(x) - len(rest)
+                yield keys.tobytes(), tags.tobytes(), len(x) - len(rest), narrow_sketch(x)
         return signed
 
     again = materialize(compute(sets.select("doc_id", "size", "codes").join(_lonely(sets), "doc_id", "left"),
-                                ["codes", "lonely"], "keys binary, tags binary, lonely long", sign_again), "signatures")
-    group = materialize(_shared_blocks(again, "second-blocks").join(again.select("doc_id", "size", "lonely"), "doc_id"),
-                        "shared-blocks")
+                                ["codes", "lonely"], "keys binary, tags binary, lonely long, bits array<long>", sign_again),
+                        "signatures")
+    group = materialize(_shared_blocks(again, "second-blocks").join(again.drop("keys", "tags"), "doc_id"), "shared-blocks")
 
-    def possible(left: str, right: str) -> str:  # the sets share at most what neither has to itself
+    def possible(left: str, right: str) -> str:
+        """The sets share at most what neither has to itself, and differ in as much as their sketches at least."""
+        apart = " + ".join(f"bit_count({left}bits[{i}] ^ {right}bits[{i}])" for i in range(4))
         return (f"{100 + percent} * least({left}size - {left}lonely, {right}size - {right}lonely)"
-                f" >= {percent} * ({left}size + {right}size)")
+                f" >= {percent} * ({left}size + {right}size)"
+                f" and {100 + percent} * ({apart}) <= {100 - percent} * ({left}size + {right}size)")
 
-    centres = group.groupBy("key").agg(F.min(F.struct("lonely", "doc_id", "size")).alias("centre"))
+    centres = group.groupBy("key").agg(F.min(F.struct("lonely", "doc_id", "size", "bits")).alias("centre"))
     star = group.join(centres, "key").where("doc_id <> centre.doc_id").where(possible("", "centre.")).select(
         F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
     links, group = _linked(star.distinct(), sets, percent, group)
-    left, right = (group.select("key", *(F.col(c).alias(f"{i}_{c}") for c in ("doc_id", "root", "size", "lonely"))) for i in "ab")
+    left, right = (group.toDF(*(c if c == "key" else f"{i}_{c}" for c in group.columns)) for i in "ab")
     across = left.join(right, "key").where("a_doc_id > b_doc_id and a_root <> b_root").where(possible("a_", "b_")).select(
         F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
     roots = components(links.unionByName(_verified(across, sets, percent)))
