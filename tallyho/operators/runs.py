@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.jsondoc import is_json, json_text
@@ -107,6 +107,30 @@ def run_node_results(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
                     "execution_time"))
 
 
+def node_health(archive: DataFrame, columns: Sequence[str], statuses: Sequence[str] = ("error", "fail")) -> DataFrame:
+    """Per node: runs that executed it, failed ones, and the unbroken failures up to its newest run.
+
+    Identical archive rows count once, skipped elements not at all. Runs are ordered by ``RUN_ORDER``;
+    documents only break ties, so they become a number before results are unfolded.
+    """
+    tie = Window.partitionBy(*RUN_ORDER[:2]).orderBy(*DOCUMENTS, "_digest")
+    ordered = (archive.withColumn("_digest", row_digest(columns)).dropDuplicates(["_digest"])
+               .withColumn("_tie", F.row_number().over(tie)))
+    run = F.struct(*RUN_ORDER[:2], "_tie").alias("run")
+    entries = result_entries(ordered, [*RUN_ORDER[:2], "_tie"]).where(
+        "unique_id is not null and not status <=> 'skipped'")
+    nodes = entries.groupBy("unique_id", run).agg(
+        F.max(F.coalesce(F.col("status").isin(*statuses), F.lit(False))).alias("failed"))
+    totals = nodes.groupBy("unique_id").agg(
+        F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"),
+        F.max(F.when(~F.col("failed"), F.col("run"))).alias("passed"))
+    streaks = nodes.join(totals.select("unique_id", "passed"), "unique_id").where("passed is null or run > passed")
+    streaks = streaks.groupBy("unique_id").agg(F.count("*").alias("failing_runs"), F.min("run").alias("since"))
+    return totals.join(streaks, "unique_id", "left").select(
+        "unique_id", "runs", "failed_runs", F.coalesce("failing_runs", F.lit(0)).cast("bigint").alias("failing_runs"),
+        F.col("since.generated_at").alias("failing_since"))
+
+
 def failed_nodes(run: DataFrame, statuses: Sequence[str] = ("error", "fail")) -> DataFrame:
     """Result entries of ``run`` whose status is one of ``statuses`` (case matters)."""
     entries = result_entries(run, ["invocation_id"])

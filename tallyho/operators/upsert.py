@@ -146,3 +146,25 @@ def batch_history(current: DataFrame, changes: DataFrame, key: str = "event_id",
         F.col("keys_updated").cast("bigint").alias("keys_updated"),
         F.col("rejected").cast("bigint").alias("rejected"),
         (F.lit(base_rows) + F.col("_inserted_so_far")).cast("bigint").alias("rows_after"))
+
+
+def version_history(current: DataFrame, changes: DataFrame, key: str, order_col: str, columns: Sequence[str],
+                    block: int = 1 << 16) -> DataFrame:
+    """Every version of each key: its current row first, then one per change in the order of ``order_col``.
+
+    ``from_seq`` is the change that made a version (NULL for the current row), ``to_seq`` the one that
+    ended it. Repeated changes count once, those with a NULL key not at all. Versions are numbered
+    within blocks of ``order_col`` and then across them, so a key with very many changes is shared out.
+    """
+    made = changes.distinct().where(F.col(key).isNotNull()).select(key, *columns, F.col(order_col).alias("from_seq"))
+    first = current.select(key, *columns).distinct().withColumn("from_seq", F.lit(None).cast("bigint"))
+    rows = first.unionByName(made).withColumn(
+        "_block", F.coalesce(F.floor(F.col("from_seq") / block), F.lit(-(1 << 62))))
+    across = Window.partitionBy(key).orderBy("_block")
+    blocks = rows.groupBy(key, "_block").agg(F.count("*").alias("_n"), F.min("from_seq").alias("_first")).select(
+        key, "_block", (F.sum("_n").over(across) - F.col("_n")).alias("_before"), F.lead("_first").over(across).alias("_next"))
+    within = Window.partitionBy(key, "_block").orderBy("from_seq")
+    numbered = rows.withColumn("_at", F.row_number().over(within)).withColumn("_later", F.lead("from_seq").over(within))
+    return numbered.join(blocks, [key, "_block"]).select(
+        key, (F.col("_before") + F.col("_at")).alias("version"), *columns, "from_seq",
+        F.coalesce("_later", "_next").alias("to_seq"))

@@ -54,6 +54,12 @@ def latest_prod_failed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.failed_nodes(runs.latest_run(read_archive(spark, data_dir), PROD))
 
 
+def prod_node_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each production node ran and failed, and since when it has been failing."""
+    archive = read_archive(spark, data_dir).where(F.col("target_name") == PROD)
+    return runs.node_health(archive, ARCHIVE_COLUMNS)
+
+
 def archive_json_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored document (NULL passes) that is not a single valid JSON value."""
     archive = read_archive(spark, data_dir)
@@ -226,12 +232,8 @@ def modified_nodes_vs_prod(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("run_dir", "unique_id", "state")
 
 
-def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per new run folder, the nodes to rebuild and why.
-
-    Seeds are the new, modified and production-failed nodes of the run's
-    manifest; the selection adds everything downstream of a seed.
-    """
+def _rebuild(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The nodes to rebuild, all nodes of the new manifests, and the production run they are compared with."""
     # Each computed once: the seeds and the dependency edges both come from the
     # parsed nodes, the node states and the failed nodes both from the prod run.
     nodes = materialize(_new_manifest_nodes(spark, data_dir), "manifest_nodes")
@@ -243,4 +245,39 @@ def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = lineage.strongest_reason(changed.unionByName(failed), ["run_dir"])
     edges = lineage.dependency_edges(nodes, ["run_dir"])
     closure = lineage.downstream_closure(seeds, edges, ["run_dir"])
-    return closure.select("run_dir", "unique_id", "reason")
+    return closure.select("run_dir", "unique_id", "reason"), nodes, prod
+
+
+def rebuild_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per new run folder, the nodes to rebuild and why.
+
+    Seeds are the new, modified and production-failed nodes of the run's
+    manifest; the selection adds everything downstream of a seed.
+    """
+    return _rebuild(spark, data_dir)[0]
+
+
+def deferred_reference_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each node to rebuild reads its upstream nodes: rebuilt ones from the run's own target.
+
+    All others are read from production, from the place of the archived run that the
+    selection was compared with. Upstream entries that are no nodes of the manifest are left out.
+    """
+    selected, nodes, prod = _rebuild(spark, data_dir)
+    selected = materialize(selected.select("run_dir", "unique_id"), "rebuilt_nodes")
+    references = nodes.join(selected, ["run_dir", "unique_id"]).select(
+        "run_dir", "unique_id", F.explode(F.array_distinct("parents")).alias("depends_on"))
+    known = references.join(nodes.select("run_dir", F.col("unique_id").alias("depends_on")), ["run_dir", "depends_on"])
+    rebuilt = selected.select("run_dir", F.col("unique_id").alias("depends_on"), F.lit("run").alias("read_from"))
+    plan = known.join(rebuilt, ["run_dir", "depends_on"], "left").fillna("production", "read_from")
+
+    own = read_table(spark, data_dir, "run_targets").select("run_dir", "target_name").distinct().join(
+        read_table(spark, data_dir, "profile_targets").select("target_name", "db_name", "schema_name").distinct(),
+        "target_name").select("run_dir", F.lit("run").alias("read_from"), F.struct("db_name", "schema_name").alias("own"))
+    archive = read_archive(spark, data_dir).where(F.col("target_name") == PROD).alias("a")
+    chosen = archive.join(prod.alias("p"), [F.col(f"a.{c}").eqNullSafe(F.col(f"p.{c}")) for c in runs.RUN_ORDER]).agg(
+        F.max(F.struct("a.db_name", "a.schema_name")).alias("prod")).withColumn("read_from", F.lit("production"))
+    place = F.coalesce("own", "prod")
+    return plan.join(own, ["run_dir", "read_from"], "left").join(chosen, "read_from", "left").select(
+        "run_dir", "unique_id", "depends_on", "read_from", place["db_name"].alias("db_name"),
+        place["schema_name"].alias("schema_name"))

@@ -47,6 +47,17 @@ LEFT JOIN seen s USING (batch_id)
 LEFT JOIN rejected r USING (batch_id)
 """
 
+# Every version of each message: the stored row, then one per change.
+MESSAGE_VERSION_HISTORY_SQL = """
+SELECT event_id, row_number() OVER w AS version, origin_id, message, created_at, from_seq,
+       lead(from_seq) OVER w AS to_seq
+FROM (SELECT DISTINCT event_id, origin_id, message, created_at, NULL::BIGINT AS from_seq FROM messages
+      UNION ALL
+      SELECT event_id, origin_id, message, created_at, change_seq
+      FROM (SELECT DISTINCT * FROM message_changes) WHERE event_id IS NOT NULL)
+WINDOW w AS (PARTITION BY event_id ORDER BY from_seq NULLS FIRST)
+"""
+
 # Creating the existing keyed table without recreate leaves every row as it is.
 CREATE_KEYED_TABLE_SQL = "SELECT * FROM messages"
 
@@ -136,6 +147,21 @@ def batch_upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.batch_history(current, changes, "event_id", "batch_id")
 
 
+def message_version_history_job(spark: SparkSession, data_dir: str, *, table: str = "message_versions",
+                                rejects_table: str = REJECTS) -> DataFrame:
+    """Store every version of each message, so that any earlier state can be looked up.
+
+    The stored history is replaced in one step; changes without a key go to ``rejects_table``.
+    """
+    wh = Warehouse(spark)
+    changes = read_table(spark, data_dir, "message_changes")
+    rejects = up.rejected_changes(changes, KEYS).withColumn("rejected_at", F.current_timestamp())
+    wh.append_or_create(rejects, rejects_table)
+    history = up.version_history(read_table(spark, data_dir, "messages"), changes, "event_id", "change_seq",
+                                 ["origin_id", "message", "created_at"])
+    return wh.replace_table(history, table, comment="One row per message and version")
+
+
 def generate_messages(spark: SparkSession, n: int, writers: int, seed: int,
                       start: datetime, load_time: datetime,
                       payload: Callable[[Column], Column] = sentence) -> DataFrame:
