@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tallyho.plans import artifacts, keyed, messages, trips
+from tallyho.plans import artifacts, keyed, messages, sources, trips
 from tallyho.session import build_session
 from tallyho.streaming import archive as stream_archive
 from tallyho.streaming import audit as stream_audit
@@ -32,8 +32,10 @@ JOBS = {
         artifacts.archive_json_validity_audit, artifacts.archive_metadata_consistency_audit,
         artifacts.archive_retention, artifacts.archive_run_documents_job, artifacts.restore_latest_prod_state_job,
         artifacts.archive_then_restore_state, artifacts.modified_nodes_vs_prod, artifacts.rebuild_selection,
+        artifacts.deferred_reference_plan, artifacts.prod_node_health, sources.source_column_profile,
         keyed.create_keyed_table, keyed.clear_keyed_table, keyed.seed_message_table_job,
         keyed.message_change_upsert_job, keyed.post_upsert_latency_audit, keyed.batch_upsert_history,
+        keyed.message_version_history_job,
         ingest.message_stream_ingest_job, stream_rollups.stream_pickup_hour_totals,
         stream_rollups.stream_latency_by_origin, stream_audit.stream_message_latency_audit,
         stream_archive.stream_archive_runs,
