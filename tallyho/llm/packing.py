@@ -208,19 +208,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def with_checksum(pieces: DataFrame) -> DataFrame:
     """Replace `ids` by their CRC-32."""
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select(*(F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns))
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize, cut and pack all documents; one row per piece with its ids' checksum and its place.
+    """Tokenize, cut and pack all documents; one row per piece with its ids and its place.
 
     `tokenizer_file` defaults to `word_bpe_49k.json` in the folder TOKENIZER_DIR.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
-    return pack(with_checksum(cut_documents(documents, "text", definition)))
+    return pack(cut_documents(documents, "text", definition))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    return with_checksum(pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
