@@ -30,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are in one of the languages the corpus is labelled with."""
-    model = language.fit_language_model(docs)
+    model = language.fit_language_model(docs, calibrated=True)
     return _kept(docs, lambda df, text, keep: language.identify(df, text, model, keep),
                  f"lang_pred <> '{language.UNDETERMINED}'")
 

@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 #: Documents that the machines are fitted on at most, and the number of trigram classes.
 TRAINING_DOCUMENTS = 4000
 WIDTH = 2048
+#: Labelled documents of a text's length or longer that its score is held against, at least.
+COMPARED = 100
 #: Bytes whose trigrams are counted at once; long texts are counted in overlapping pieces.
 PIECE = 1 << 20
 
@@ -83,8 +85,16 @@ class Machines:
 
 @dataclass
 class LanguageModel:
+    """Machines for the families and for the languages of each, and the scores that known languages reach.
+
+    `lowest[i]` is the lowest score of labelled documents with `lengths[i]` characters or more, given
+    by machines that had not learnt from them. Short texts are less certain, so they may score less.
+    """
+
     families: Machines | None = None
     members: dict[str, Machines] = field(default_factory=dict)
+    lengths: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    lowest: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     @classmethod
     def fit(cls, x: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -94,24 +104,59 @@ class LanguageModel:
         rows = {g: [i for i, other in enumerate(groups) if other == g] for g in set(groups)}
         return cls(Machines.fit(x, groups), {g: Machines.fit(x[at], [languages[i] for i in at]) for g, at in rows.items()})
 
+    def calibrate(self, x: np.ndarray, languages: list[str], lengths: list[int]) -> None:
+        """Learn which scores are too low for a known language; each half is scored by the other's machines."""
+        held = []
+        for half in (0, 1) if len(languages) >= COMPARED else ():
+            other = LanguageModel.fit(x[half::2], languages[half::2])
+            for row, language, length in zip(x[1 - half::2], languages[1 - half::2], lengths[1 - half::2]):
+                found, score = other.nearest(row)
+                if found == language:
+                    held.append((length, score))
+        held.sort()
+        self.lengths = np.array([length for length, _ in held], np.int64)
+        self.lowest = np.minimum.accumulate(np.array([score for _, score in held])[::-1])[::-1]
+
+    def least(self, length: int) -> float:
+        """The score that a text of this length needs: twice the doubt of the least certain labelled one."""
+        if len(self.lengths) < COMPARED:
+            return 0.0
+        at = min(int(np.searchsorted(self.lengths, length)), len(self.lengths) - COMPARED)
+        return 1 - 2 * (1 - float(self.lowest[at]))
+
     def predict(self, text: str) -> tuple[str, float]:
-        """Language and score from 0 to 1; `und` with score 0 for a text without letters."""
+        """Language and score from 0 to 1; `und` with score 0 for a text without letters.
+
+        Once calibrated, also `und` for a text that scores less than known languages do.
+        """
         if self.families is None or not _letter(text):
             return UNDETERMINED, 0.0
-        x = trigrams(text)
+        language, score = self.nearest(trigrams(text))
+        return language if score >= self.least(len(text)) else UNDETERMINED, score
+
+    def nearest(self, x: np.ndarray) -> tuple[str, float]:
+        """The learnt language that is most like the trigrams `x`, however little, and its score."""
         group, sure = self.families.pick(x)
         language, within = self.members[group].pick(x)
         return language, sure * within
 
 
-def fit_language_model(documents: DataFrame, rows: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on at most `rows` documents whose `lang` is not null; with none, every text is undetermined."""
+def fit_language_model(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, calibrated: bool = False) -> LanguageModel:
+    """Fit on at most `rows` documents whose `lang` is not null; with none, every text is undetermined.
+
+    A `calibrated` model finds texts in other languages undetermined, too. That takes two languages or
+    more to learn from, as one alone has nothing that it could be told from.
+    """
     def start():
-        return lambda texts: ((trigrams(t or "").astype(np.float32).tobytes(),) for t in texts)
+        return lambda texts: ((trigrams(t or "").astype(np.float32).tobytes(), len(t or "")) for t in texts)
 
-    sample = compute(labelled_texts(documents, documents, "lang", rows), ["text"], "x binary", start).toArrow()
+    sample = compute(labelled_texts(documents, documents, "lang", rows), ["text"], "x binary, length long", start).toArrow()
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(-1, WIDTH)
-    return LanguageModel.fit(x, sample["label"].to_pylist())
+    languages = sample["label"].to_pylist()
+    model = LanguageModel.fit(x, languages)
+    if calibrated:
+        model.calibrate(x, languages, sample["length"].to_pylist())
+    return model
 
 
 def identify(df: DataFrame, text: str, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
