@@ -37,8 +37,7 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares most five-word shingles."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

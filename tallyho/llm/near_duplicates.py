@@ -118,7 +118,7 @@ def distance(left: bytes, right: bytes) -> int:
 
 
 def _unfold(df: DataFrame, columns: str) -> DataFrame:
-    """One row per number in the binary columns that follow `doc_id`, under the given names and types."""
+    """One row per number in the binary columns that follow `row`, under the given names and types."""
     names = [c.split()[0] for c in columns.split(", ")]
     kinds = [{"long": np.int64, "int": np.int32}[c.split()[1]] for c in columns.split(", ")]
 
@@ -129,32 +129,32 @@ def _unfold(df: DataFrame, columns: str) -> DataFrame:
                 lengths = [len(v) // np.dtype(kinds[0]).itemsize for v in held[0]]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
                 values = [pa.array(np.frombuffer(b"".join(v), kind)) for v, kind in zip(held, kinds)]
-                yield pa.RecordBatch.from_arrays([ids, *values], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([ids, *values], ["row", *names])
 
-    return df.mapInArrow(run, f"doc_id long, {columns}")
+    return df.mapInArrow(run, f"row long, {columns}")
 
 
 def _shared_blocks(signed: DataFrame, label: str) -> DataFrame:
-    """key and doc_id of the blocks that at least two documents share and keep."""
-    keys = _unfold(signed.select("doc_id", "keys", "tags"), "key long, tag int")
+    """key and row of the blocks that at least two documents share and keep."""
+    keys = _unfold(signed.select("row", "keys", "tags"), "key long, tag int")
     shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
-    rank = F.row_number().over(Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "key"))
-    kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "doc_id"), label)
+    rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("holders"), "key"))
+    kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "row"), label)
     return kept.join(kept.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1").select("key"), "key")
 
 
 def _lonely(sets: DataFrame) -> DataFrame:
-    """doc_id and the codes that no other row of `sets` has."""
-    codes = _unfold(sets.select("doc_id", "codes"), "code long")
-    once = codes.groupBy("code").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
-    return once.groupBy("doc_id").agg(F.collect_list("code").alias("lonely"))
+    """row and the codes that no other row of `sets` has."""
+    codes = _unfold(sets.select("row", "codes"), "code long")
+    once = codes.groupBy("code").agg(F.count("*").alias("holders"), F.min("row").alias("row")).where("holders = 1")
+    return once.groupBy("row").agg(F.collect_list("code").alias("lonely"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; the sketches spare most others the comparison of sets."""
     def both(pairs: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            pairs = pairs.join(sets.select(F.col("row").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs
 
     def near():
@@ -179,8 +179,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, group: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links that `pairs` hold, and the blocks whose documents they leave apart, with their roots."""
     stars = components(_verified(pairs, sets, percent))
-    named = group.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id"))
+    named = group.join(stars.withColumnRenamed("node", "row"), "row", "left").withColumn(
+        "root", F.coalesce("root", "row"))
     apart = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return (stars.select(F.col("node").alias("a"), F.col("root").alias("b")),
             materialize(named.join(apart.select("key"), "key"), "open-blocks"))
@@ -190,11 +190,32 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
     """doc_id, n_shingles and component_id, the smallest doc_id that similar pairs lead to.
 
     Two documents are similar if the Jaccard index of their shingle sets is `percent` / 100 or more.
-    A null text, or one without words, has no shingles and is similar to nothing. `doc_id` is a whole
-    number; rows that repeat one are linked as the texts they hold. Other columns are ignored.
+    A null text, or one without words, has no shingles and is similar to nothing. Every row is a document
+    of its own, also where `doc_id` is null or repeated; a group has a null component_id only if all its
+    doc_ids are null. Other columns are ignored.
     """
+    rows = _numbered(documents.select("doc_id", F.col(text).alias("text")))
+    return _grouped(rows, words, percent).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of similar documents, one with the smallest doc_id; null ones come last."""
+    names = [f"kept_{i}" for i in range(len(documents.columns))]  # other columns may bear any name
+    rows = _numbered(documents.toDF(*names))
+    doc_id, text = (F.col(names[documents.columns.index(c)]) for c in ("doc_id", text))
+    groups = _grouped(rows.select("row", doc_id.alias("doc_id"), text.alias("text")), words, percent)
+    copies = groups.where("row <> first.row").select("row")
+    return rows.join(copies, "row", "left_anti").select(*names).toDF(*documents.columns)
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a unique number `row`, written once so that every later read finds the same."""
+    return materialize(documents.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """row, doc_id, n_shingles and `first`, the group's row with the smallest doc_id, as a struct of both."""
     bands = Bands(percent)
-    rows = documents.select("doc_id", F.col(text).alias("text"))
 
     def sign():
         def signed(texts):
@@ -207,8 +228,8 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
 
     signed = materialize(compute(rows, ["text"], "n_shingles long, class binary, keys binary, tags binary", sign), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
-        F.min(F.struct("doc_id", "keys", "tags")).alias("first"))
-    met = _shared_blocks(classes.select("first.*"), "first-blocks").select("doc_id").distinct()
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "keys", "tags")).alias("first"))
+    met = _shared_blocks(classes.select("first.*"), "first-blocks").select("row").distinct()
 
     def describe():
         def described(texts):
@@ -217,7 +238,8 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
                 yield codes.tobytes(), sketch(codes), len(codes)
         return described
 
-    sets = materialize(compute(rows.join(met, "doc_id"), ["text"], "codes binary, sketch binary, size long", describe),
+    sets = materialize(compute(rows.select("row", "text").join(met, "row"), ["text"],
+                               "codes binary, sketch binary, size long", describe),
                        "shingle-sets")
 
     def sign_again():
@@ -229,10 +251,10 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
                 yield keys.tobytes(), tags.tobytes(), len(x) - len(rest), narrow_sketch(x)
         return signed
 
-    again = materialize(compute(sets.select("doc_id", "size", "codes").join(_lonely(sets), "doc_id", "left"),
+    again = materialize(compute(sets.select("row", "size", "codes").join(_lonely(sets), "row", "left"),
                                 ["codes", "lonely"], "keys binary, tags binary, lonely long, bits array<long>", sign_again),
                         "signatures")
-    group = materialize(_shared_blocks(again, "second-blocks").join(again.drop("keys", "tags"), "doc_id"), "shared-blocks")
+    group = materialize(_shared_blocks(again, "second-blocks").join(again.drop("keys", "tags"), "row"), "shared-blocks")
 
     def possible(left: str, right: str) -> str:
         """The sets share at most what neither has to itself, and differ in as much as their sketches at least."""
@@ -241,19 +263,21 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", words: int =
                 f" >= {percent} * ({left}size + {right}size)"
                 f" and {100 + percent} * ({apart}) <= {100 - percent} * ({left}size + {right}size)")
 
-    centres = group.groupBy("key").agg(F.min(F.struct("lonely", "doc_id", "size", "bits")).alias("centre"))
-    star = group.join(centres, "key").where("doc_id <> centre.doc_id").where(possible("", "centre.")).select(
-        F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+    centres = group.groupBy("key").agg(F.min(F.struct("lonely", "row", "size", "bits")).alias("centre"))
+    star = group.join(centres, "key").where("row <> centre.row").where(possible("", "centre.")).select(
+        F.col("row").alias("a"), F.col("centre.row").alias("b"))
     links, group = _linked(star.distinct(), sets, percent, group)
     left, right = (group.toDF(*(c if c == "key" else f"{i}_{c}" for c in group.columns)) for i in "ab")
-    across = left.join(right, "key").where("a_doc_id > b_doc_id and a_root <> b_root").where(possible("a_", "b_")).select(
-        F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+    across = left.join(right, "key").where("a_row > b_row and a_root <> b_root").where(possible("a_", "b_")).select(
+        F.col("a_row").alias("a"), F.col("b_row").alias("b")).distinct()
     roots = components(links.unionByName(_verified(across, sets, percent)))
 
-    named = (classes.select("class", F.col("first.doc_id").alias("node")).join(roots, "node", "left")
-             .select("class", F.coalesce("root", "node").alias("component_id")))
-    return signed.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.select("class", "first.unnamed", "first.doc_id", F.col("first.row").alias("node")).join(
+        roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = named.groupBy("root").agg(F.min(F.struct("unnamed", "doc_id", F.col("node").alias("row"))).alias("first"))
+    found = named.join(firsts, "root").select("class", F.struct("first.doc_id", "first.row").alias("first"))
+    return signed.join(found, "class", "left").select(
+        "row", "doc_id", "n_shingles", F.coalesce("first", F.struct("doc_id", "row")).alias("first"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
