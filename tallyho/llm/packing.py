@@ -164,6 +164,9 @@ class Plan:
                 if rest:
                     found = (n, *rest)
                     break
+                beside = total - 2 * n
+                if beside > 0 and self.left[beside] > (beside == n):
+                    del self.sums[total - n, 2]  # a pair with the piece set aside here still fills that gap
         self.sums[total, size] = found
         return found
 
