@@ -35,10 +35,10 @@ JOBS = {
         artifacts.deferred_reference_plan, artifacts.prod_node_health, sources.source_column_profile,
         keyed.create_keyed_table, keyed.clear_keyed_table, keyed.seed_message_table_job,
         keyed.message_change_upsert_job, keyed.post_upsert_latency_audit, keyed.batch_upsert_history,
-        keyed.message_version_history_job,
+        keyed.message_version_history_job, keyed.batch_rollback_job,
         ingest.message_stream_ingest_job, stream_rollups.stream_pickup_hour_totals,
         stream_rollups.stream_latency_by_origin, stream_audit.stream_message_latency_audit,
-        stream_archive.stream_archive_runs,
+        stream_archive.stream_archive_runs, stream_archive.streamed_state_restore_job,
     )
 }
 

@@ -65,9 +65,17 @@ def latest_run_per_target(archive: DataFrame) -> DataFrame:
     return chosen.select("target_name", "invocation_id", "generated_at", *DOCUMENTS, "runs")
 
 
-def latest_run(archive: DataFrame, target: str = "prod") -> DataFrame:
-    """The newest archive row of one target (matched exactly); empty when there is none."""
-    return latest_run_per_target(archive.where(F.col("target_name") == F.lit(target))).select(*RUN_ORDER)
+def latest_run(archive: DataFrame, target: str = "prod", payload: Sequence[str] = ()) -> DataFrame:
+    """The newest archive row of one target (matched exactly), with ``payload`` columns; empty when there is none.
+
+    The newest time and id are looked up first, from the small columns. As plain values they are pushed
+    into the scan for the documents, which then skips the row groups of all other runs.
+    """
+    archive = archive.where(F.col("target_name") == F.lit(target))
+    newest = archive.agg(F.max(F.struct(*RUN_ORDER[:2]))).head()[0]
+    for column, value in zip(RUN_ORDER, newest or ()):
+        archive = archive.where(F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+    return latest_per_group(archive, [], [*RUN_ORDER, *payload])
 
 
 def row_digest(cols: Sequence[str]) -> F.Column:
@@ -111,14 +119,16 @@ def node_health(archive: DataFrame, columns: Sequence[str], statuses: Sequence[s
     """Per node: runs that executed it, failed ones, and the unbroken failures up to its newest run.
 
     Identical archive rows count once, skipped elements not at all. Runs are ordered by ``RUN_ORDER``;
-    documents only break ties, so they become a number before results are unfolded.
+    documents only break ties, so they are compared for tied runs alone and all others go by their digest.
     """
-    tie = Window.partitionBy(*RUN_ORDER[:2]).orderBy(*DOCUMENTS, "_digest")
-    ordered = (archive.withColumn("_digest", row_digest(columns)).dropDuplicates(["_digest"])
-               .withColumn("_tie", F.row_number().over(tie)))
-    run = F.struct(*RUN_ORDER[:2], "_tie").alias("run")
-    entries = result_entries(ordered, [*RUN_ORDER[:2], "_tie"]).where(
-        "unique_id is not null and not status <=> 'skipped'")
+    archive = archive.withColumn("_digest", row_digest(columns))
+    shared = archive.groupBy(*RUN_ORDER[:2]).agg(F.collect_set("_digest").alias("_tied")).where(F.size("_tied") > 1)
+    tied = archive.join(shared.select(F.explode("_tied").alias("_digest")), "_digest").dropDuplicates(["_digest"])
+    place = Window.partitionBy(*RUN_ORDER[:2]).orderBy(*DOCUMENTS, "_digest")
+    ties = tied.select("_digest", F.row_number().over(place).alias("_tie"))
+    run = F.struct(*RUN_ORDER[:2], F.coalesce("_tie", F.lit(0)).alias("_tie")).alias("run")
+    entries = result_entries(archive, [*RUN_ORDER[:2], "_digest"]).where(
+        "unique_id is not null and not status <=> 'skipped'").join(ties, "_digest", "left")
     nodes = entries.groupBy("unique_id", run).agg(
         F.max(F.coalesce(F.col("status").isin(*statuses), F.lit(False))).alias("failed"))
     totals = nodes.groupBy("unique_id").agg(

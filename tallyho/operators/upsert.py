@@ -39,11 +39,15 @@ def rejected_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.where(_any_null(keys)).dropDuplicates()
 
 
+def without_null_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change rows that can be applied."""
+    return changes.where(~_any_null(keys))
+
+
 def winning_changes(changes: DataFrame, keys: Sequence[str], order_col: str,
                     value_cols: Sequence[str]) -> DataFrame:
     """The change with the greatest ``order_col`` per key (NULL keys dropped)."""
-    valid = changes.where(~_any_null(keys))
-    return (valid.groupBy(*keys)
+    return (without_null_keys(changes, keys).groupBy(*keys)
             .agg(F.max(F.struct(F.col(order_col), *[F.col(c) for c in value_cols])).alias("_w"))
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order_col, *value_cols]]))
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyho.functions.jsondoc import is_json, json_text
 from tallyho.operators import archive as arc
 from tallyho.operators import lineage, runs
+from tallyho.plans.loads import LOAD_COLUMN, LoadTable
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import materialize, run_token, warehouse_root
-from tallyho.sinks import write_named_files
+from tallyho.sinks import replace_files
 from tallyho.sources.declared import ARCHIVE_COLUMNS, read_table
 from tallyho.sources.documents import read_documents
 
@@ -112,6 +113,20 @@ def archive_retention(spark: SparkSession, data_dir: str, *, keep: int = 5) -> D
 
 # -- archive and restore ---------------------------------------------------
 
+def archive_loads(wh: Warehouse, table: str) -> LoadTable:
+    """The run archive as a table that grows by loads, created if it is absent."""
+    schema = wh.spark.createDataFrame([], ", ".join(f"{c} string" for c in ARCHIVE_COLUMNS)).schema
+    return LoadTable(wh, table, f"{wh.root}/{table}/loads").create(schema, "One row per exported run with its three JSON documents")
+
+
+def append_runs(wh: Warehouse, rows: DataFrame, table: str, load: str | None = None) -> None:
+    """Append rows to an archive table of either kind; a named load is added once, however often it comes."""
+    if wh.exists(table) and LOAD_COLUMN not in wh.table(table).columns:
+        wh.append(rows, table)
+    else:
+        archive_loads(wh, table).add(rows, load)
+
+
 def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
                  profiles: DataFrame, *, warehouse: Warehouse | None = None,
                  archive_table: str = ARCHIVE, rejects_table: str = REJECTS) -> DataFrame:
@@ -126,7 +141,7 @@ def archive_runs(spark: SparkSession, files: DataFrame, run_targets: DataFrame,
     new_rows = arc.archived_rows(qualified)
     rejects = arc.rejected_runs(qualified).withColumn("rejected_at", F.current_timestamp())
     wh.append_or_create(rejects, rejects_table)
-    wh.append_or_create(new_rows, archive_table)
+    append_runs(wh, new_rows, archive_table)
     for r in arc.rejected_runs(qualified).groupBy("reason").count().collect():
         log.warning("%d runs rejected: %s", r["count"], r.reason)
     return new_rows
@@ -142,15 +157,14 @@ def archive_run_folders(spark: SparkSession, root: str, run_targets: DataFrame,
     return archive_runs(spark, read_documents(spark, root), run_targets, profiles, warehouse=warehouse)
 
 
-def _archive_table(spark: SparkSession, data_dir: str, wh: Warehouse, table: str | None) -> str:
+def archive_from_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse, table: str | None) -> str:
     """The archive table to append to; one that is absent starts from the snapshot in ``data_dir``.
 
     Without a name the snapshot gets a new table of its own, so no earlier work is touched.
     """
     table = table or f"{ARCHIVE}_{run_token().replace('-', '_').lower()}"
     if not wh.exists(table):
-        wh.replace_table(read_archive(spark, data_dir), table,
-                         comment="One row per exported run with its three JSON documents")
+        append_runs(wh, read_archive(spark, data_dir), table, "snapshot")
     return table
 
 
@@ -163,16 +177,16 @@ def archive_run_documents_job(spark: SparkSession, data_dir: str, *, table: str
     return archive_runs(spark, read_table(spark, data_dir, "artifact_files"),
                         read_table(spark, data_dir, "run_targets"),
                         read_table(spark, data_dir, "profile_targets"), warehouse=wh,
-                        archive_table=_archive_table(spark, data_dir, wh, table))
+                        archive_table=archive_from_snapshot(spark, data_dir, wh, table))
 
 
 def restore_state(spark: SparkSession, archive: DataFrame, state_dir: str,
                   target: str = PROD) -> DataFrame:
     """Write the newest run's three documents of ``target`` into ``state_dir``.
 
-    All three come from one archive row. Each document is written to its own
-    file (``state_dir/manifest.json`` and so on), overwriting, with the
-    document text alone as its body. When any chosen document is NULL or
+    All three come from one archive row. Each document gets its own file
+    (``state_dir/manifest.json`` and so on) with the document text alone as its
+    body; the three replace the earlier ones together. When any chosen document is NULL or
     invalid JSON the job fails before writing; with no candidate nothing is
     written. Returns ``file_name, invocation_id, content``.
     """
@@ -186,19 +200,19 @@ def restore_state(spark: SparkSession, archive: DataFrame, state_dir: str,
         bad = [d for d in runs.DOCUMENTS if not checks[0][d]]
         if bad:
             raise ValueError(f"newest {target} run has NULL or invalid documents: {', '.join(bad)}")
-        written = write_named_files(state, state_dir).collect()
+        written = replace_files(state, state_dir)
         log.info("restored %s into %s", ", ".join(f"{r.file_name} ({r.bytes} bytes)" for r in written), state_dir)
     return state
 
 
-def _state_dir(spark: SparkSession) -> str:
+def default_state_dir(spark: SparkSession) -> str:
     return f"{warehouse_root(spark)}/state"
 
 
 def restore_latest_prod_state_job(spark: SparkSession, data_dir: str,
                                   state_dir: str | None = None) -> DataFrame:
     """Restore the newest production run's documents from the archive into state files."""
-    return restore_state(spark, read_archive(spark, data_dir), state_dir or _state_dir(spark))
+    return restore_state(spark, read_archive(spark, data_dir), state_dir or default_state_dir(spark))
 
 
 def archive_then_restore_state(spark: SparkSession, data_dir: str,
@@ -209,11 +223,11 @@ def archive_then_restore_state(spark: SparkSession, data_dir: str,
     in this call can be the one restored. A failed restore keeps the append.
     """
     wh = Warehouse(spark)
-    table = _archive_table(spark, data_dir, wh, table)
+    table = archive_from_snapshot(spark, data_dir, wh, table)
     archive_runs(spark, read_table(spark, data_dir, "artifact_files"),
                  read_table(spark, data_dir, "run_targets"),
                  read_table(spark, data_dir, "profile_targets"), warehouse=wh, archive_table=table)
-    return restore_state(spark, wh.table(table), state_dir or _state_dir(spark))
+    return restore_state(spark, wh.table(table), state_dir or default_state_dir(spark))
 
 
 # -- state comparison ------------------------------------------------------
@@ -237,7 +251,7 @@ def _rebuild(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     # Each computed once: the seeds and the dependency edges both come from the
     # parsed nodes, the node states and the failed nodes both from the prod run.
     nodes = materialize(_new_manifest_nodes(spark, data_dir), "manifest_nodes")
-    prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD), "prod_run")
+    prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD, ["db_name", "schema_name"]), "prod_run")
     changed = runs.node_changes(nodes, runs.manifest_nodes(prod, [])).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
     failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()
@@ -274,9 +288,7 @@ def deferred_reference_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     own = read_table(spark, data_dir, "run_targets").select("run_dir", "target_name").distinct().join(
         read_table(spark, data_dir, "profile_targets").select("target_name", "db_name", "schema_name").distinct(),
         "target_name").select("run_dir", F.lit("run").alias("read_from"), F.struct("db_name", "schema_name").alias("own"))
-    archive = read_archive(spark, data_dir).where(F.col("target_name") == PROD).alias("a")
-    chosen = archive.join(prod.alias("p"), [F.col(f"a.{c}").eqNullSafe(F.col(f"p.{c}")) for c in runs.RUN_ORDER]).agg(
-        F.max(F.struct("a.db_name", "a.schema_name")).alias("prod")).withColumn("read_from", F.lit("production"))
+    chosen = prod.select(F.struct("db_name", "schema_name").alias("prod"), F.lit("production").alias("read_from"))
     place = F.coalesce("own", "prod")
     return plan.join(own, ["run_dir", "read_from"], "left").join(chosen, "read_from", "left").select(
         "run_dir", "unique_id", "depends_on", "read_from", place["db_name"].alias("db_name"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.text import hex_id, sentence
 from tallyho.operators import latency as lat
 from tallyho.operators import upsert as up
+from tallyho.plans.layered import LayeredTable
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import run_token
 from tallyho.sources.declared import MESSAGE_COLUMNS, read_table
@@ -58,6 +59,22 @@ FROM (SELECT DISTINCT event_id, origin_id, message, created_at, NULL::BIGINT AS
 WINDOW w AS (PARTITION BY event_id ORDER BY from_seq NULLS FIRST)
 """
 
+# Each key that an even delivery batch changed, as the other batches alone would have left it.
+BATCH_ROLLBACK_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM message_changes WHERE event_id IS NOT NULL),
+touched AS (SELECT event_id, arg_max(batch_id, change_seq) % 2 <> 0 AS last_stays
+            FROM ch GROUP BY event_id HAVING bool_or(batch_id % 2 = 0)),
+others AS (SELECT event_id, arg_max({'origin_id': origin_id, 'message': message, 'created_at': created_at}, change_seq) AS v
+           FROM ch WHERE batch_id % 2 <> 0 GROUP BY event_id),
+stored AS (SELECT DISTINCT event_id, {'origin_id': origin_id, 'message': message, 'created_at': created_at} AS v FROM messages),
+after AS (SELECT t.event_id, t.last_stays, o.event_id IS NULL AND s.event_id IS NULL AS absent,
+                 CASE WHEN o.event_id IS NULL THEN s.v ELSE o.v END AS v
+          FROM touched t LEFT JOIN others o USING (event_id) LEFT JOIN stored s USING (event_id))
+SELECT event_id, CASE WHEN absent THEN 'removed' WHEN last_stays THEN 'kept' ELSE 'restored' END AS outcome,
+       v.origin_id AS origin_id, v.message AS message, v.created_at AS created_at
+FROM after
+"""
+
 # Creating the existing keyed table without recreate leaves every row as it is.
 CREATE_KEYED_TABLE_SQL = "SELECT * FROM messages"
 
@@ -79,6 +96,19 @@ def snapshot_table(spark: SparkSession, data_dir: str, wh: Warehouse, table: str
     return table
 
 
+def layered_table(wh: Warehouse, name: str) -> LayeredTable:
+    """The messages table in the form that takes small change batches cheaply."""
+    return LayeredTable(wh, name, KEYS, "change_seq", "batch_id")
+
+
+def layered_snapshot(spark: SparkSession, data_dir: str, wh: Warehouse, name: str | None) -> LayeredTable:
+    """A layered messages table; one that is absent starts from the snapshot in ``data_dir``."""
+    table = layered_table(wh, name or f"{TABLE}_{run_token().replace('-', '_').lower()}")
+    if not wh.exists(table.name):
+        table.create(read_table(spark, data_dir, "messages").select(*[c for c, _ in MESSAGE_COLUMNS]))
+    return table
+
+
 def create_keyed_table(spark: SparkSession, data_dir: str, *, name: str | None = None,
                        mapping: Sequence[tuple[str, str]] = MAPPING, keys: Sequence[str] = KEYS,
                        recreate: bool = False) -> DataFrame:
@@ -99,6 +129,13 @@ def clear_keyed_table(spark: SparkSession, data_dir: str, *, name: str | None =
     return wh.clear_table(snapshot_table(spark, data_dir, wh, name))
 
 
+def store_rejects(wh: Warehouse, changes: DataFrame, keys: Sequence[str], rejects_table: str, load_time: Column) -> None:
+    """Append the changes that have a NULL key to ``rejects_table``, each once, with the run that rejected them."""
+    rejects = up.rejected_changes(changes, keys).withColumns({
+        "rejected_at": load_time.cast("timestamp"), "run": F.lit(run_token())})
+    wh.append_or_create(rejects, rejects_table)
+
+
 def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: str = "change_seq",
                   load_time: Column | None = None, rejects_table: str = REJECTS,
                   seq_col: str | None = None) -> DataFrame:
@@ -111,8 +148,7 @@ def apply_changes(wh: Warehouse, table: str, changes: DataFrame, *, order_col: s
     # One clock reading for the whole job, so rejects and inserted rows share it.
     load_time = load_time if load_time is not None else F.lit(datetime.now(timezone.utc))
     current = wh.table(table)
-    rejects = up.rejected_changes(changes, keys).withColumn("rejected_at", load_time.cast("timestamp"))
-    wh.append_or_create(rejects, rejects_table)
+    store_rejects(wh, changes, keys, rejects_table, load_time)
     result = up.upsert(current, changes, keys, order_col, load_time, seq_col=seq_col)
     return wh.replace_table(result, table)
 
@@ -121,12 +157,41 @@ def message_change_upsert_job(spark: SparkSession, data_dir: str, *, load_time:
                               table: str | None = None) -> DataFrame:
     """Apply the change feed to the messages table: latest change per key wins.
 
-    Applying the same feed to the same ``table`` again changes nothing.
+    Only the changes are written; see :mod:`tallyho.plans.layered`. A ``table`` made by
+    :func:`create_keyed_table` is an ordinary one and is written anew. Applying the same feed to the
+    same table again changes nothing.
     """
     wh = Warehouse(spark)
-    table = snapshot_table(spark, data_dir, wh, table)
-    t = F.lit(load_time) if load_time else None
-    return apply_changes(wh, table, read_table(spark, data_dir, "message_changes"), load_time=t)
+    changes = read_table(spark, data_dir, "message_changes")
+    time = F.lit(load_time or datetime.now(timezone.utc))
+    if table and wh.exists(table) and not layered_table(wh, table).exists():
+        return apply_changes(wh, table, changes, load_time=time)
+    messages = layered_snapshot(spark, data_dir, wh, table)
+    store_rejects(wh, changes, KEYS, REJECTS, time)
+    return messages.upsert(changes, load_time=time).select(*[c for c, _ in MESSAGE_COLUMNS])
+
+
+def batch_rollback_job(spark: SparkSession, data_dir: str, *, batches: str = "batch_id % 2 = 0",
+                       table: str | None = None, load_time: datetime | None = None) -> DataFrame:
+    """Take bad delivery batches back out of the messages table, as if they had never been applied.
+
+    ``batches`` is a condition on ``batch_id``. A ``table`` that is absent first gets the snapshot and the
+    whole change feed. Returns each key that those batches changed: ``removed`` if it is gone, ``kept`` if
+    its newest change came with another batch, otherwise ``restored``; with its values now.
+    """
+    wh = Warehouse(spark)
+    if not table or not wh.exists(table):
+        table = layered_snapshot(spark, data_dir, wh, table).name
+        message_change_upsert_job(spark, data_dir, table=table, load_time=load_time)
+    after = layered_table(wh, table).take_back(F.expr(batches))
+    bad = F.coalesce(F.expr(batches), F.lit(False))
+    touched = (up.without_null_keys(read_table(spark, data_dir, "message_changes"), KEYS).groupBy(*KEYS)
+               .agg(F.max(F.struct("change_seq", (~bad).alias("stays"))).alias("last"), F.max(bad).alias("touched"))
+               .where("touched"))
+    values = ["origin_id", "message", "created_at"]
+    return touched.join(after.select(*KEYS, *values, F.lit(True).alias("present")), list(KEYS), "left").select(
+        *KEYS, F.when(F.col("present").isNull(), "removed").when(F.col("last.stays"), "kept").otherwise("restored").alias("outcome"),
+        *values)
 
 
 def post_upsert_latency_audit(spark: SparkSession, data_dir: str, *,
@@ -155,8 +220,7 @@ def message_version_history_job(spark: SparkSession, data_dir: str, *, table: st
     """
     wh = Warehouse(spark)
     changes = read_table(spark, data_dir, "message_changes")
-    rejects = up.rejected_changes(changes, KEYS).withColumn("rejected_at", F.current_timestamp())
-    wh.append_or_create(rejects, rejects_table)
+    store_rejects(wh, changes, KEYS, rejects_table, F.current_timestamp())
     history = up.version_history(read_table(spark, data_dir, "messages"), changes, "event_id", "change_seq",
                                  ["origin_id", "message", "created_at"])
     return wh.replace_table(history, table, comment="One row per message and version")

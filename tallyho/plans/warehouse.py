@@ -30,7 +30,7 @@ def _columns(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -55,7 +55,7 @@ class Warehouse:
         return f"{self.root}/{name.split('.')[-1]}/v-{run_token()}"
 
     def location(self, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self.qualified(name))}").collect()
         for r in rows:
             if r[0] == "Location":
                 return r[1]
@@ -66,20 +66,20 @@ class Warehouse:
 
     def bucket_count(self, name: str) -> int | None:
         """Number of buckets of a bucketed table, else None."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.qualified(name))}").collect()
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(self.qualified(name))}").collect()
         for r in rows:
             if r[0] == "Num Buckets":
                 return int(r[1])
         return None
 
     def properties(self, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {_quote(self.qualified(name))}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.qualified(name))}").collect()
         return {r[0]: r[1] for r in rows}
 
     # -- writes ------------------------------------------------------------
     def _point(self, name: str, location: str, schema: StructType,
                properties: dict[str, str] | None, comment: str | None) -> None:
-        q = _quote(self.qualified(name))
+        q = quoted(self.qualified(name))
         if self.exists(name) and _columns(self.table(name).schema) == _columns(schema):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {q}")
@@ -99,12 +99,19 @@ class Warehouse:
 
     def complete_versions(self, name: str) -> list[str]:
         """Folders of ``name`` under ``root`` whose write has committed, oldest first."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name.split('.')[-1]}")
-        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not files.exists(folder):
-            return []
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(folder, "v-*/_SUCCESS")
-        return sorted(f.getPath().getParent().toString() for f in files.globStatus(done))
+        return self.complete_folders(f"{self.root}/{name.split('.')[-1]}/v-*")
+
+    def complete_folders(self, pattern: str) -> list[str]:
+        """Folders matching a glob ``pattern`` whose write has committed, in the order of their names."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        files = done.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return sorted(f.getPath().getParent().toString() for f in files.globStatus(done) or ())
+
+    def size(self, folder: str) -> int:
+        """Bytes of all files under ``folder``; 0 if it is absent."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return files.getContentSummary(path).getLength() if files.exists(path) else 0
 
     def resume_table(self, name: str) -> bool:
         """Point ``name`` at its newest complete version; false if there is none.
@@ -116,7 +123,7 @@ class Warehouse:
         if not versions:
             return False
         if self.exists(name):
-            q = _quote(self.qualified(name))
+            q = quoted(self.qualified(name))
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{versions[-1]}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
@@ -153,17 +160,17 @@ class Warehouse:
         return self.publish(name, location, df.schema, comment=comment, properties=properties)
 
     def _replace_bucketed(self, df: DataFrame, name: str) -> DataFrame:
-        q = _quote(self.qualified(name))
+        q = quoted(self.qualified(name))
         location = self.new_location(name)
         staging = self.qualified(f"{name.split('.')[-1]}__staging_{run_token().replace('-', '_')}")
-        self.spark.sql(f"CREATE TABLE {_quote(staging)} LIKE {q} LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {quoted(staging)} LIKE {q} LOCATION '{location}'")
         try:
             df.select(*self.table(name).columns).write.insertInto(staging)
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         finally:
             # The staging entry is external: dropping it keeps the written files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {quoted(staging)}")
         log.info("published %s at %s", name, location)
         return self.table(name)
 
@@ -185,7 +192,7 @@ class Warehouse:
 
     def publish_view(self, name: str, query: str, comment: str | None = None) -> DataFrame:
         """Create or replace a view: no rows are stored, each read re-runs ``query``."""
-        q = _quote(self.qualified(name))
+        q = quoted(self.qualified(name))
         ddl = f"CREATE OR REPLACE VIEW {q}"
         if comment:
             ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
@@ -193,6 +200,9 @@ class Warehouse:
         return self.table(name)
 
     # -- keyed tables ------------------------------------------------------
+    def default_buckets(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_CONF, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def create_keyed_table(self, name: str, columns: Sequence[tuple[str, str]],
                            keys: Sequence[str], recreate: bool = False, *,
                            extra_columns: Sequence[tuple[str, str]] = (),
@@ -220,10 +230,9 @@ class Warehouse:
         if self.exists(name) and not recreate:
             return self.table(name)
         if self.exists(name):
-            self.spark.sql(f"DROP TABLE {_quote(self.qualified(name))}")
+            self.spark.sql(f"DROP TABLE {quoted(self.qualified(name))}")
         if buckets is None:
-            buckets = int(self.spark.conf.get(BUCKETS_CONF, None)
-                          or self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = self.default_buckets()
         location = self.new_location(name)
         ddl_cols = ", ".join(f"`{c}` {t}" for c, t in columns)
         ddl_cols += (", inserted_at timestamp DEFAULT current_timestamp()"
@@ -231,7 +240,7 @@ class Warehouse:
         ddl_cols += "".join(f", `{c}` {t}" for c, t in extra_columns)
         key_list = ", ".join(f"`{k}`" for k in keys)
         self.spark.sql(
-            f"CREATE TABLE {_quote(self.qualified(name))} ({ddl_cols}) USING parquet "
+            f"CREATE TABLE {quoted(self.qualified(name))} ({ddl_cols}) USING parquet "
             f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS "
             f"LOCATION '{location}' TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(keys)}')")
         return self.table(name)

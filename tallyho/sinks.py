@@ -10,7 +10,9 @@ same files, so the write is idempotent.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from tallyho.session import run_token
 
 
 def _arrow_uri(folder: str) -> str:
@@ -54,3 +56,27 @@ def write_named_files(docs: DataFrame, folder: str) -> DataFrame:
     """
     return docs.select("file_name", "content").mapInPandas(
         _named_file_writer(_arrow_uri(folder.rstrip("/"))), "file_name string, bytes bigint")
+
+
+def replace_files(docs: DataFrame, folder: str) -> list[Row]:
+    """Make the ``(file_name, content)`` rows the files of ``folder``, all together.
+
+    They are written to a new folder, which then takes the place of the old one by its name. So a
+    reader never finds files of two sets. The old folder is kept beside it as ``<folder>.before-<time>``;
+    a job that dies during the switch leaves both sets whole. Returns ``file_name, bytes`` per file.
+    """
+    spark = docs.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(folder)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    target, token = files.makeQualified(target), run_token()
+    fresh, before = (hadoop.Path(f"{target.toString()}.{kind}-{token}") for kind in ("new", "before"))
+    written = write_named_files(docs, fresh.toString()).collect()
+    replaced = files.exists(target)
+    if replaced and not files.rename(target, before):
+        raise OSError(f"cannot replace {folder}; the new files are in {fresh.toString()}")
+    if not files.rename(fresh, target):
+        if replaced:
+            files.rename(before, target)
+        raise OSError(f"cannot publish {folder}; the new files are in {fresh.toString()}")
+    return written

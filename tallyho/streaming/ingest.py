@@ -13,39 +13,32 @@ from tallyho.plans import keyed
 from tallyho.plans.warehouse import Warehouse
 from tallyho.session import warehouse_root
 from tallyho.sources.declared import MESSAGE_COLUMNS, table_path
-from tallyho.streaming.common import (has_progress, read_stream, resume_table, run, stream_checkpoint,
-                                      stream_warehouse)
+from tallyho.streaming.common import has_progress, read_stream, run, stream_checkpoint, stream_warehouse
 
 log = logging.getLogger(__name__)
 
-SEQ_COLUMN = "last_change_seq"
-
-
 def ingest_changes(spark: SparkSession, changes: DataFrame, wh: Warehouse, table: str, *,
-                   checkpoint: str, rejects_dir: str, order_col: str = "change_seq",
-                   time_limit: float | None = None) -> DataFrame:
+                   checkpoint: str, rejects_dir: str, time_limit: float | None = None) -> DataFrame:
     """Apply each arriving micro-batch of ``changes`` to ``table`` as one upsert.
 
-    The table carries ``last_change_seq``, the ordering value that last wrote
-    each key, so a change never overwrites one sent later, even when it
-    arrives later (redelivered batches). New keys get the micro-batch's time
-    as ``inserted_at``/``updated_at``; existing keys keep theirs. A batch
-    replayed after a failure is therefore a no-op. Rejected changes (NULL
+    A micro-batch is written as a load under its number, so it costs as much as its own rows,
+    and one replayed after a failure changes nothing. A change never overwrites one sent later, even
+    when it arrives later (redelivered batches). New keys get the micro-batch's time as
+    ``inserted_at``/``updated_at``; existing keys keep theirs. Rejected changes (NULL
     key) go to ``rejects_dir/epoch=<n>``, overwritten on replay, minus those
     an earlier micro-batch already rejected, so each is written once.
     Returns the table.
     """
-    keys = wh.keys(table)
+    messages = keyed.layered_table(wh, table)
+    stream = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        load_time = F.current_timestamp()
-        rejects = up.rejected_changes(batch, keys)
+        rejects = up.rejected_changes(batch, messages.keys)
         earlier = _earlier_rejects(spark, rejects_dir, epoch_id)
         if earlier is not None:
             rejects = rejects.subtract(earlier.select(*rejects.columns))
         rejects.write.mode("overwrite").parquet(f"{rejects_dir}/epoch={epoch_id}")
-        result = up.upsert(wh.table(table), batch, keys, order_col, load_time, seq_col=SEQ_COLUMN)
-        wh.replace_table(result, table)
+        messages.upsert(batch, f"{stream}-{epoch_id:09}")
         log.info("applied micro-batch %d to %s", epoch_id, table)
 
     writer = changes.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
@@ -67,13 +60,9 @@ def read_rejects(spark: SparkSession, rejects_dir: str) -> DataFrame:
     return spark.read.parquet(rejects_dir).drop("epoch")
 
 
-def prepare_table(spark: SparkSession, wh: Warehouse, current: DataFrame, table: str) -> DataFrame:
-    """(Re)create the keyed table, with ``last_change_seq``, holding the rows of ``current``."""
-    wh.create_keyed_table(table, keyed.MAPPING, keyed.KEYS, recreate=True,
-                          extra_columns=[(SEQ_COLUMN, "bigint")])
-    start = current.select(*[c for c, _ in MESSAGE_COLUMNS]).withColumn(
-        SEQ_COLUMN, F.lit(None).cast("bigint"))
-    return wh.replace_table(start, table)
+def prepare_table(wh: Warehouse, current: DataFrame, table: str) -> DataFrame:
+    """Start the messages table, or start it anew, with the rows of ``current``."""
+    return keyed.layered_table(wh, table).create(current.select(*[c for c, _ in MESSAGE_COLUMNS]))
 
 
 def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
@@ -94,11 +83,10 @@ def message_stream_ingest_job(spark: SparkSession, data_dir: str, *,
     checkpoint = checkpoint or stream_checkpoint(spark, "message_ingest", fresh=True)
     wh = stream_warehouse(spark, checkpoint)
     if has_progress(spark, checkpoint):
-        # A new process may have no catalog entry: it needs the key and the buckets as well as the rows.
-        wh.create_keyed_table(table, keyed.MAPPING, keyed.KEYS, extra_columns=[(SEQ_COLUMN, "bigint")])
-        resume_table(spark, wh, table, checkpoint)
+        if not keyed.layered_table(wh, table).resume():
+            raise ValueError(f"checkpoint {checkpoint} has progress, but {wh.root} does not hold {table}")
     else:
-        prepare_table(spark, wh, spark.read.parquet(table_path(data_dir, "messages")), table)
+        prepare_table(wh, spark.read.parquet(table_path(data_dir, "messages")), table)
     rejects_dir = f"{warehouse_root(spark)}/{table}_rejects/{checkpoint.rstrip('/').rsplit('/', 1)[-1]}"
     changes = read_stream(spark, table_path(data_dir, "message_changes"),
                           max_files_per_trigger=max_files_per_trigger or (1 if time_limit else None))

@@ -11,6 +11,7 @@ import pytest
 from tallyho.operators import lineage, runs
 from tallyho.plans import artifacts
 from tallyho.plans.warehouse import Warehouse
+from tallyho.sinks import replace_files
 from tallyho.sources.documents import read_documents
 
 from tests import brute_force as ref
@@ -235,5 +236,32 @@ def test_latest_run_chooses_before_reading_documents(spark, data_dir):
     assert any("manifest" not in schema for schema in schemas)
 
 
+def test_latest_run_pushes_its_choice_into_the_scan(spark, data_dir):
+    archive = artifacts.read_archive(spark, data_dir)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # so that the plan names all filters
+    try:
+        plan = runs.latest_run(archive)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: ")[1].split("]")[0]
+    newest = ref.latest(_rows(spark, data_dir, "run_artifacts"), "prod")
+    for column in ("generated_at", "invocation_id"):
+        assert (f"EqualTo({column},{newest[column]}" if newest[column] else f"IsNull({column})") in pushed
+
+
+def test_files_are_replaced_together(spark, scratch_dir):
+    def docs(**texts):
+        return spark.createDataFrame(list(texts.items()), "file_name string, content string")
+
+    folder = f"{scratch_dir}/state"
+    replace_files(docs(a="1", b="1"), folder)
+    with pytest.raises(Exception, match="mapInPandas|encode|NoneType"):
+        replace_files(docs(a="2", b=None), folder)  # fails halfway
+    assert {name: open(f"{folder}/{name}").read() for name in os.listdir(folder) if name[0] != "."} == {"a": "1", "b": "1"}
+    replace_files(docs(b="3"), folder)
+    assert [name for name in os.listdir(folder) if name[0] != "."] == ["b"]
+    assert [sorted(os.listdir(f)) for f in glob.glob(f"{folder}.before-*")] == [["a", "b"]]
+
+
 def test_archive_retention(spark, data_dir):
     assert spark_rows(artifacts.archive_retention(spark, data_dir)) == oracle_rows(data_dir, artifacts.ARCHIVE_RETENTION_SQL)

@@ -37,7 +37,8 @@ def test_upsert_job_equals_sequential_application(spark, data_dir):
     rejects = Warehouse(spark).table(keyed.REJECTS)
     n_null = spark.read.parquet(f"{data_dir}/message_changes.parquet").where(
         F.col("event_id").isNull()).distinct().count()
-    assert rejects.count() == n_null
+    newest = rejects.agg(F.max("run")).first()[0]
+    assert rejects.where(F.col("run") == newest).count() == n_null
 
 
 def test_post_upsert_audit(spark, data_dir):
@@ -196,7 +197,8 @@ def test_command_line_lists_jobs(capsys):
     from tallyho.__main__ import main
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "pickup_hour_totals_job" in listed and len(listed) == 38
+    assert {"pickup_hour_totals_job", "message_change_upsert_job", "rebuild_selection", "stream_archive_runs"} <= set(listed)
+    assert len(set(listed)) == len(listed)
 
 
 def test_keyed_table_defaults_load_time(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import subprocess
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyho.operators import latency as lat
 from tallyho.plans import artifacts, keyed, messages, trips
 from tallyho.plans.warehouse import Warehouse
-from tallyho.sources.declared import MESSAGE_COLUMNS, TRIP_COLUMNS, conform
+from tallyho.sources.declared import ARCHIVE_COLUMNS, MESSAGE_COLUMNS, TRIP_COLUMNS, conform
 from tallyho.streaming import archive as sarc
 from tallyho.streaming import audit as saudit
 from tallyho.streaming import ingest
@@ -94,7 +95,7 @@ def test_ingest_survives_restart_and_redelivery(spark, data_dir, scratch_dir):
     wh = Warehouse(spark)
     folder, ckpt = f"{scratch_dir}/changes", f"{scratch_dir}/ckpt"
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
-    ingest.prepare_table(spark, wh, spark.read.parquet(f"{data_dir}/messages.parquet"), "ingest_case")
+    ingest.prepare_table(wh, spark.read.parquet(f"{data_dir}/messages.parquet"), "ingest_case")
     src = spark.read.parquet(f"{data_dir}/message_changes.parquet")
 
     def start():
@@ -130,42 +131,48 @@ def test_ingest_job_with_time_limit_finishes_a_short_feed(spark, data_dir):
 
 
 def test_archive_stream_appends_each_run_once(spark, data_dir, scratch_dir):
-    folder, ckpt, sink = f"{scratch_dir}/files", f"{scratch_dir}/ckpt", f"{scratch_dir}/sink"
+    folder, ckpt, table = f"{scratch_dir}/files", f"{scratch_dir}/ckpt", f"stream_case_{len(data_dir)}"
+    wh = Warehouse(spark)
     src = spark.read.parquet(f"{data_dir}/artifact_files.parquet")
     targets = spark.read.parquet(f"{data_dir}/run_targets.parquet")
     profiles = spark.read.parquet(f"{data_dir}/profile_targets.parquet")
 
     def start():
-        sarc.archive_stream(read_stream(spark, folder, max_files_per_trigger=1), targets, profiles, sink, ckpt)
+        sarc.archive_stream(read_stream(spark, folder, max_files_per_trigger=1), targets, profiles, wh, table, ckpt)
 
     _two_phase(spark, src, folder, start)
     start()
-    decided = spark.read.parquet(sink)
+    # The last micro-batch comes again, as after a crash before its commit was recorded.
+    last = max(int(os.path.basename(f)) for f in glob.glob(f"{ckpt}/commits/[0-9]*"))
+    for file in (str(last), f".{last}.crc"):
+        os.remove(f"{ckpt}/commits/{file}")
+    start()
     files = [r.asDict() for r in src.collect()]
     complete = {r["run_dir"] for r in files if r["file_name"] in ref.FILES}
     complete = {d for d in complete
                 if {r["file_name"] for r in files if r["run_dir"] == d} >= set(ref.FILES)}
     run_targets = [r.asDict() for r in targets.collect() if r.run_dir in complete]
     expected, rejected = ref.archive_runs(files, run_targets, [r.asDict() for r in profiles.collect()])
-    assert spark_rows(sarc.archived(decided)) == norm_rows(expected)
-    assert sorted(r.run_dir for r in sarc.rejected(decided).collect()) == sorted(rejected)
-    batch = artifacts.archive_run_documents_job(spark, data_dir)
-    assert spark_rows(sarc.archived(decided)) == spark_rows(batch)
-
-
-def test_archive_job_registers_its_table(spark, data_dir):
-    out = sarc.stream_archive_runs(spark, data_dir)
-    table = Warehouse(spark).table("run_artifacts_stream")
-    assert spark_rows(sarc.archived(table)) == spark_rows(out)
-    _, rejected = ref.archive_runs(
-        [r.asDict() for r in spark.read.parquet(f"{data_dir}/artifact_files.parquet").collect()],
-        [r.asDict() for r in spark.read.parquet(f"{data_dir}/run_targets.parquet").collect()],
-        [r.asDict() for r in spark.read.parquet(f"{data_dir}/profile_targets.parquet").collect()])
-    files = spark.read.parquet(f"{data_dir}/artifact_files.parquet")
-    complete = {r.run_dir for r in files.where(F.col("file_name").isin(*ref.FILES)).groupBy("run_dir")
-                .agg(F.countDistinct("file_name").alias("n")).where("n = 3").collect()}
-    assert sorted(r.run_dir for r in sarc.rejected(table).collect()) == sorted(
-        d for d in rejected if d in complete)
+    archived = wh.table(table).select(*ARCHIVE_COLUMNS)
+    assert spark_rows(archived) == norm_rows(expected)
+    assert sorted(r.run_dir for r in wh.table(f"{table}_rejects").collect()) == sorted(rejected)
+    assert spark_rows(archived) == spark_rows(artifacts.archive_run_documents_job(spark, data_dir))
+
+
+def test_a_streamed_run_can_be_restored(spark, data_dir, scratch_dir):
+    def outcome(job, **options):
+        try:
+            return spark_rows(job(spark, data_dir, f"{scratch_dir}/{job.__name__}", **options))
+        except ValueError as refused:
+            return str(refused)
+
+    ckpt = f"{scratch_dir}/streamed-{len(data_dir)}"
+    got = outcome(sarc.streamed_state_restore_job, checkpoint=ckpt)
+    assert got == outcome(artifacts.archive_then_restore_state)
+    archive = Warehouse(spark).table(f"run_artifacts_streamed_{len(data_dir)}")
+    rows = archive.count()
+    assert rows > spark.read.parquet(f"{data_dir}/run_artifacts.parquet").count()
+    assert outcome(sarc.streamed_state_restore_job, checkpoint=ckpt) == got and archive.count() == rows
 
 
 def test_ingest_job_resumes_a_named_checkpoint(spark, data_dir, scratch_dir):
