@@ -2,9 +2,10 @@
 
 The model is written once to a fresh version folder that readers do not see.
 Each audit is a function from the staged rows to the offending rows (it may
-also look at other relations, such as the model's source). All audit counts
-are computed in one Spark job; only when every count is zero is the table
-repointed to the new folder. Otherwise the previous version stays published.
+also look at other relations). Checks of single source rows are counted while
+the version is written, so the source is read once and a live one cannot change
+in between. Only when every count is zero is the table repointed to the new
+folder. Otherwise the previous version stays published.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyho.plans.warehouse import Warehouse
@@ -33,10 +34,19 @@ class AuditOutcome:
     published: bool
 
 
+def count_failures(source: DataFrame, checks: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``source``, and the number of its rows that meet each failure condition once it has been read."""
+    seen = Observation()
+    return source.observe(seen, *[F.count_if(failed).alias(name) for name, failed in checks.items()]), seen
+
+
 def publish_audited(wh: Warehouse, df: DataFrame, name: str, audits: Mapping[str, Audit], *,
-                    comment: str | None = None, report_table: str | None = None) -> AuditOutcome:
+                    source_checks: Observation | None = None, comment: str | None = None,
+                    report_table: str | None = None) -> AuditOutcome:
     """Stage ``df`` as a new version of ``name``, run ``audits``, publish only if all pass.
 
+    ``source_checks``, from :func:`count_failures`, are audits of the source that ``df`` is made from.
+
     Audit counts are stored in ``report_table`` (default ``<name>_audit_results``)
     with ``audit, violations, status``; failures are logged.
     """
@@ -47,7 +57,7 @@ def publish_audited(wh: Warehouse, df: DataFrame, name: str, audits: Mapping[str
         audit(staged).agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(audit_name).alias("audit"), "violations")
         for audit_name, audit in audits.items()])
-    violations = {r.audit: r.violations for r in counts.collect()}
+    violations = {**(source_checks.get if source_checks else {}), **{r.audit: r.violations for r in counts.collect()}}
     report = spark.createDataFrame(
         [(a, v, "fail" if v else "pass") for a, v in violations.items()],
         "audit string, violations bigint, status string")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyho.operators import latency as lat
 from tallyho.operators.audits import (
-    THRESHOLD_AUDIT_TEMPLATE, DataTest, null_rows, run_data_tests, sql_audit,
+    THRESHOLD_AUDIT_TEMPLATE, DataTest, run_data_tests, sql_audit,
 )
-from tallyho.plans.audited import publish_audited
+from tallyho.plans.audited import count_failures, publish_audited
 from tallyho.plans.trips import build_pickup_and_dropoff_totals
 from tallyho.plans.warehouse import Warehouse
 from tallyho.sources.declared import read_table
@@ -100,20 +101,20 @@ def publish_latency_model(spark: SparkSession, source: DataFrame, *, model: str
                           warehouse: Warehouse | None = None) -> DataFrame:
     """Build, audit and conditionally publish the latency model (write-audit-publish).
 
-    Two audits gate the publish: ``origin_id`` not NULL on the source (a pruned
-    one-column scan) and the user-written threshold audit template bound to the
+    Two audits gate the publish: ``origin_id`` not NULL on the source (counted
+    while the model is written, so the source is read once) and the user-written threshold audit template bound to the
     staged model (latency outside [0, threshold)). Only when both find no rows
     is the published table repointed; otherwise it keeps its previous version.
     Each audit's count is stored in ``<model>_audit_results``. Returns the
     model rows, published or not.
     """
     wh = warehouse or Warehouse(spark)
+    source, checks = count_failures(source, {"not_null_origin_id": F.col("origin_id").isNull()})
     audits = {
-        "not_null_origin_id": lambda _staged: null_rows(source, ["origin_id"]),
         "latency_threshold": lambda staged: sql_audit(staged, THRESHOLD_AUDIT_TEMPLATE,
                                                       column="latency", threshold=threshold),
     }
-    outcome = publish_audited(wh, lat.message_latency(source), model, audits,
+    outcome = publish_audited(wh, lat.message_latency(source), model, audits, source_checks=checks,
                               comment="Message ingestion latency in ms")
     return outcome.staged
 

@@ -85,7 +85,15 @@ class Warehouse:
             self.spark.sql(f"REFRESH TABLE {q}")
             return
         if self.exists(name):
-            # The schema changed: the catalog entry has to be recreated.
+            known = _columns(self.table(name).schema)
+            if _columns(schema)[:len(known)] == known and not self.bucket_count(name):
+                # Readers meanwhile find the old rows, with NULL in the new columns.
+                added = ", ".join(f"`{c}` {t}" for c, t in _columns(schema)[len(known):])
+                self.spark.sql(f"ALTER TABLE {q} ADD COLUMNS ({added})")
+                self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
+                self.spark.sql(f"REFRESH TABLE {q}")
+                return
+            # Columns were dropped or changed: the catalog entry has to be recreated.
             self.spark.sql(f"DROP TABLE {q}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         props = dict(properties or {})

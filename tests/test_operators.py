@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyho.functions.jsondoc import valid_json_or_fail
 from tallyho.operators import runs
 from tallyho.operators.audits import duplicate_values, null_rows
+from tallyho.plans.warehouse import Warehouse
 
 ARCHIVE_SCHEMA = ", ".join(f"{c} string" for c in (
     "invocation_id", "generated_at", "manifest", "run_results", "semantic_manifest",
@@ -156,3 +159,45 @@ def test_materialize_round_trips_including_empty(spark):
     assert sorted(materialize(df, "case").collect()) == sorted(df.collect())
     empty = materialize(df.where("k > 5"), "case_empty")
     assert empty.isEmpty() and empty.schema.simpleString() == "struct<k:int,v:string>"
+
+
+def test_the_source_of_an_audited_model_is_read_once(spark):
+    from tallyho.plans.messages import publish_latency_model
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = dt.datetime(2024, 1, 1)
+    rows = [("o", "1", "m", at, at), (None, "2", "m", at, at), (None, "3", "m", at, at)]
+    source = spark.createDataFrame(rows, "origin_id string, event_id string, message string, created_at timestamp, inserted_at timestamp")
+    publish_latency_model(spark, source.mapInArrow(count, source.schema), model="read_once_case")
+    assert read.value == len(rows)
+    wh = Warehouse(spark)
+    audits = {r.audit: r.violations for r in wh.table("read_once_case_audit_results").collect()}
+    assert audits == {"not_null_origin_id": 2, "latency_threshold": 0} and not wh.exists("read_once_case")
+    publish_latency_model(spark, source.where("origin_id is not null"), model="read_once_case")
+    publish_latency_model(spark, source, model="read_once_case")
+    assert wh.table("read_once_case").count() == 1
+    publish_latency_model(spark, source.limit(0), model="read_once_case")
+    assert wh.table("read_once_case").count() == 0
+
+
+def test_readers_find_a_table_while_it_gets_a_column(spark):
+    from threading import Event, Thread
+    wh, done, seen = Warehouse(spark), Event(), []
+    wh.replace_table(spark.range(3), "wider_case")
+
+    def look():
+        while not done.is_set():
+            seen.append(wh.exists("wider_case"))
+
+    reader = Thread(target=look)
+    reader.start()
+    for width in range(1, 6):
+        wh.replace_table(spark.range(width).selectExpr("id", *[f"id as c{i}" for i in range(width)]), "wider_case")
+    done.set()
+    reader.join()
+    assert all(seen) and wh.table("wider_case").agg({"c4": "max"}).first()[0] == 4
