@@ -1,14 +1,14 @@
 """Language identification in two steps: the language family first, then the language within it.
 
-Both steps use linear support vector machines, each telling one class from the rest, on the
-frequencies of hashed byte trigrams of the whole text. Telling close relatives apart has machines of
-its own, which need not know about any other language.
+Both steps use linear support vector machines on the frequencies of hashed byte trigrams of the whole
+text. For the families, each machine tells one from the rest. Close relatives are told apart by one
+machine per pair of languages, which need not know about any other language; their votes decide.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,11 @@ UNDETERMINED = "und"
 #: Documents that the machines are fitted on at most, and the number of trigram classes.
 TRAINING_DOCUMENTS = 4000
 WIDTH = 2048
-#: Labelled documents of a text's length or longer that its score is held against, at least.
+#: Labelled documents of a text's length or longer that its score is held against, at least; all, if there are fewer.
 COMPARED = 100
 #: Bytes whose trigrams are counted at once; long texts are counted in overlapping pieces.
 PIECE = 1 << 20
 
-_letter = re.compile(r"[^\W\d_]").search
-
 
 def family(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
@@ -83,6 +81,32 @@ class Machines:
         return self.classes[first], float(1 / (1 + np.exp(-4 * lead)))
 
 
+@dataclass
+class Duels:
+    """One linear machine per pair of classes; `pick` gives the class with the most votes and a score."""
+
+    classes: list[str]
+    machines: list[Machines]
+
+    @classmethod
+    def fit(cls, x: np.ndarray, names: list[str]) -> Duels:
+        classes = sorted(set(names))
+        pairs = [[i for i, name in enumerate(names) if name in pair] for pair in combinations(classes, 2)]
+        return cls(classes, [Machines.fit(x[at], [names[i] for i in at]) for at in pairs])
+
+    def pick(self, x: np.ndarray) -> tuple[str, float]:
+        """The class that wins most duels, ties by the scores won, and its least certain duel's score for it."""
+        votes = {name: (0, 0.0) for name in self.classes}
+        least = dict.fromkeys(self.classes, 1.0)
+        for machine in self.machines:
+            won, score = machine.pick(x)
+            votes[won] = (votes[won][0] + 1, votes[won][1] + score)
+            for name in machine.classes:
+                least[name] = min(least[name], score if name == won else 1 - score)
+        best = max(self.classes, key=votes.__getitem__)
+        return best, least[best]
+
+
 @dataclass
 class LanguageModel:
     """Machines for the families and for the languages of each, and the scores that known languages reach.
@@ -92,7 +116,7 @@ class LanguageModel:
     """
 
     families: Machines | None = None
-    members: dict[str, Machines] = field(default_factory=dict)
+    members: dict[str, Duels] = field(default_factory=dict)
     lengths: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     lowest: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
@@ -102,12 +126,12 @@ class LanguageModel:
             return cls()
         groups = [family(name) for name in languages]
         rows = {g: [i for i, other in enumerate(groups) if other == g] for g in set(groups)}
-        return cls(Machines.fit(x, groups), {g: Machines.fit(x[at], [languages[i] for i in at]) for g, at in rows.items()})
+        return cls(Machines.fit(x, groups), {g: Duels.fit(x[at], [languages[i] for i in at]) for g, at in rows.items()})
 
     def calibrate(self, x: np.ndarray, languages: list[str], lengths: list[int]) -> None:
         """Learn which scores are too low for a known language; each half is scored by the other's machines."""
         held = []
-        for half in (0, 1) if len(languages) >= COMPARED else ():
+        for half in (0, 1) if len(languages) > 1 else ():
             other = LanguageModel.fit(x[half::2], languages[half::2])
             for row, language, length in zip(x[1 - half::2], languages[1 - half::2], lengths[1 - half::2]):
                 found, score = other.nearest(row)
@@ -119,9 +143,9 @@ class LanguageModel:
 
     def least(self, length: int) -> float:
         """The score that a text of this length needs: twice the doubt of the least certain labelled one."""
-        if len(self.lengths) < COMPARED:
+        if not len(self.lengths):
             return 0.0
-        at = min(int(np.searchsorted(self.lengths, length)), len(self.lengths) - COMPARED)
+        at = min(int(np.searchsorted(self.lengths, length)), max(0, len(self.lengths) - COMPARED))
         return 1 - 2 * (1 - float(self.lowest[at]))
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -129,7 +153,7 @@ class LanguageModel:
 
         Once calibrated, also `und` for a text that scores less than known languages do.
         """
-        if self.families is None or not _letter(text):
+        if self.families is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         language, score = self.nearest(trigrams(text))
         return language if score >= self.least(len(text)) else UNDETERMINED, score

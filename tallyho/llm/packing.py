@@ -45,7 +45,8 @@ class RunTokenizer:
 
     def _run(self, run: str) -> bytes:
         word = run.rstrip(MARKS)
-        if word.isalpha():  # letters and the marks after them are never in one token
+        # Letters and the marks after them are never in one token; a few letters end in an accent once in lower case.
+        if word.isalpha() and (word.isascii() or word.lower().isalpha()):
             return self.words[word.lower() if word.isascii() else word] + self.words[run[len(word):]]
         return self._ids(run)
 

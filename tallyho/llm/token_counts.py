@@ -7,7 +7,8 @@ it and the count there. States are made when first reached.
 
 Texts are cut into chunks. A chunk's state map is a constant with an open end on either side: the
 tokens between its first and last break, and the unfinished runs before and after them. Maps compose
-associatively, so a prefix scan by halves yields the count up to every chunk's end.
+associatively: folded by halves they yield a text's count, and a prefix scan by halves yields the
+count up to every chunk's end.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LIMIT = 2048
 CHUNK = 1 << 16
 #: States, and counts of runs, that a task holds before it starts anew; no effect on results.
 REMEMBERED = 200_000
+#: Words that are too long, or too few, to be read side by side; no effect on results.
+LONG, FEW = 256, 16
 NEVER = float("inf")
 
 
@@ -84,9 +87,13 @@ class Transducer:
         self.columns = np.full(512, -1)  # by byte, plus 256 for a word's last one
 
     def count(self, words: list[bytes]) -> np.ndarray:
-        """Tokens of every word; all words read their next symbol together."""
+        """Tokens of every word; all words of common length read their next symbol together."""
         if len(self.states) > REMEMBERED:
             self.reset()
+        if len(words) < FEW or max(map(len, words)) > LONG:
+            short = [w for w in words if len(w) <= LONG] if len(words) >= FEW else []
+            counts = dict(zip(short, self.count(short).tolist())) if len(short) >= FEW else {}
+            return np.array([counts[w] if w in counts else self._count_one(w) for w in words], np.int64)
         length = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(-length, kind="stable")
         at, length = (np.cumsum(length) - length)[order], length[order]
@@ -107,6 +114,18 @@ class Transducer:
         out[order] = total
         return out
 
+    def _count_one(self, word: bytes) -> int:
+        state = total = 0
+        for symbol in (*word[:-1], word[-1] + 256):
+            column = self.columns.item(symbol)
+            step = self.steps.item(state, column) if column >= 0 else -1
+            if step < 0:
+                self._compile(state, symbol)
+                step = self.steps.item(state, self.columns.item(symbol))
+            total += (step & 255) - 128
+            state = step >> 8
+        return total
+
     def _step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         column = self.columns[symbol]
         return np.where(column < 0, -1, self.steps[state, column])
@@ -201,18 +220,29 @@ class Counter:
         self.counts: dict[bytes, int] = {}  # by word
 
     def count(self, texts: list[str]) -> list[int]:
-        """Tokens of every text."""
-        return [ends[-1] for ends in self.offsets(texts)]
+        """Tokens of every text. Only whole texts are counted, so the open ends of chunks are read once."""
+        return [self._tokens(self.fold(maps)) for maps in self._maps(texts, CHUNK)]
 
     def offsets(self, texts: list[str], size: int = CHUNK) -> list[list[int]]:
         """For every text, the tokens up to the end of each of its chunks of `size` characters."""
+        return [list(map(self._tokens, self.scan(maps))) for maps in self._maps(texts, size)]
+
+    def _maps(self, texts: list[str], size: int) -> list[list[Chunk]]:
         # Only a space or a line feed is a break: no token reaches across one.
         cut = [[text[i:i + size].replace("\n", " ").split(" ") for i in range(0, len(text), size)] or [[""]] for text in texts]
-        self.learn(set(chain.from_iterable(chain.from_iterable(cut))))
-        maps = [self.scan([Chunk(runs[0]) if len(runs) == 1 else
-                           Chunk(runs[0], sum(map(self.runs.__getitem__, runs[1:-1])), runs[-1]) for runs in chunks])
-                for chunks in cut]
-        return [[self.run(m.head) + m.tokens + self.run(m.tail or "") for m in scanned] for scanned in maps]
+        self.learn({run for chunks in cut for runs in chunks for run in (runs if len(chunks) == 1 else runs[1:-1])})
+        return [[Chunk(runs[0]) if len(runs) == 1 else Chunk(runs[0], sum(map(self.runs.__getitem__, runs[1:-1])), runs[-1])
+                 for runs in chunks] for chunks in cut]
+
+    def _tokens(self, whole: Chunk) -> int:
+        """Tokens of a text from its start to the end of its last chunk."""
+        return self.run(whole.head) + whole.tokens + self.run(whole.tail or "")
+
+    def fold(self, maps: list[Chunk]) -> Chunk:
+        """The state map of all chunks together, joined by halves."""
+        while len(maps) > 1:
+            maps = [reduce(self.join, maps[i:i + 2]) for i in range(0, len(maps), 2)]
+        return maps[0]
 
     def join(self, left: Chunk, right: Chunk) -> Chunk:
         """Compose two neighbouring state maps; associative."""
@@ -240,9 +270,9 @@ class Counter:
         """Count the tokens of all runs that are not known yet."""
         if forget and len(self.runs) > 4 * REMEMBERED:
             self.runs, self.counts = {"": 0}, {}
-        new = list(runs - self.runs.keys())
+        new = [run for run in runs if run not in self.runs]  # a set difference would go through all known runs
         parts = list(map(self.words, new))
-        words = list(set(chain.from_iterable(parts)) - self.counts.keys())
+        words = [word for word in set(chain.from_iterable(parts)) if word not in self.counts]
         self.counts.update(zip(words, self.transducer.count(words).tolist()))
         for run, part in zip(new, parts):
             self.runs[run] = sum(map(self.counts.__getitem__, part))

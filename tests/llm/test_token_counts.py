@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,6 +51,14 @@ def test_offsets_of_chunks_that_end_at_breaks(counter, library):
     assert counter.offsets([text], size=8)[0][0] == library(ends)[0]
 
 
+def test_long_texts_without_a_break(counter, library):
+    draw = random.Random(8)
+    for text in ("ab" * 150_000, "".join(draw.choices("abcdefgh", k=300_000)), "x y" + "é1" * 100_000):
+        start = time.perf_counter()
+        assert counter.count([text]) == library([text])
+        assert time.perf_counter() - start < 20  # some seconds at most; a recount per chunk took minutes
+
+
 def test_forgetting_changes_nothing(definition, library, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED", 20)
     draw = random.Random(7)
