@@ -73,7 +73,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     result survives the loss of any executor.
     """
     folder = f"{checkpoint_root(df.sparkSession)}/materialized/{label}-{run_token()}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
