@@ -135,7 +135,10 @@ def _unfold(df: DataFrame, columns: str) -> DataFrame:
 
 
 def _shared_blocks(signed: DataFrame, label: str) -> DataFrame:
-    """key and row of the blocks that at least two documents share and keep."""
+    """key and row of the blocks that at least two documents share and keep.
+
+    `signed` is read twice, once to count the holders of each block.
+    """
     keys = _unfold(signed.select("row", "keys", "tags"), "key long, tag int")
     shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
     rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("holders"), "key"))
@@ -217,19 +220,24 @@ def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
     """row, doc_id, n_shingles and `first`, the group's row with the smallest doc_id, as a struct of both."""
     bands = Bands(percent)
 
-    def sign():
-        def signed(texts):
+    def classify():
+        def classified(texts):
             for t in texts:
                 codes = shingles(t or "", words)
-                keys, tags = bands.keys(codes)
-                yield (len(codes), xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None,
-                       keys.tobytes(), tags.tobytes())
-        return signed
+                yield len(codes), xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None
+        return classified
 
-    signed = materialize(compute(rows, ["text"], "n_shingles long, class binary, keys binary, tags binary", sign), "signatures")
+    signed = materialize(compute(rows, ["text"], "n_shingles long, class binary", classify), "signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
-        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", "keys", "tags")).alias("first"))
-    met = _shared_blocks(classes.select("first.*"), "first-blocks").select("row").distinct()
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    copies = materialize(signed.join(classes, "class").where("row <> first.row").select("row"), "copies")
+
+    def sign():
+        return lambda texts: (tuple(v.tobytes() for v in bands.keys(shingles(t or "", words))) for t in texts)
+
+    # Block keys take about as much room as the texts, so they are made again where they are needed, not written.
+    texts = rows.select("row", "text").join(copies, "row", "left_anti")
+    met = _shared_blocks(compute(texts, ["text"], "keys binary, tags binary", sign), "first-blocks").select("row").distinct()
 
     def describe():
         def described(texts):
