@@ -134,12 +134,24 @@ def _unfold(df: DataFrame, columns: str) -> DataFrame:
     return df.mapInArrow(run, f"row long, {columns}")
 
 
-def _shared_blocks(signed: DataFrame, label: str) -> DataFrame:
+def _text_blocks(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
+    """One row per sketch block of every text: row, key and tag. `texts` has row and text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 250) for at in range(0, batch.num_rows, 250)):
+                made = [bands.keys(shingles(t or "", words)) for t in part.column(1).to_pylist()]
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(made)), [len(keys) for keys, _ in made])))
+                keys, tags = (np.concatenate(v) for v in zip(*made))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(keys.view(np.int64)), pa.array(tags)], ["row", "key", "tag"])
+
+    return texts.select("row", "text").mapInArrow(run, "row long, key long, tag int")
+
+
+def _shared_blocks(keys: DataFrame, label: str) -> DataFrame:
     """key and row of the blocks that at least two documents share and keep.
 
-    `signed` is read twice, once to count the holders of each block.
+    `keys` has row, key and tag, and is read twice, once to count the holders of each block.
     """
-    keys = _unfold(signed.select("row", "keys", "tags"), "key long, tag int")
     shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
     rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("holders"), "key"))
     kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "row"), label)
@@ -232,12 +244,9 @@ def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
     copies = materialize(signed.join(classes, "class").where("row <> first.row").select("row"), "copies")
 
-    def sign():
-        return lambda texts: (tuple(v.tobytes() for v in bands.keys(shingles(t or "", words))) for t in texts)
-
     # Block keys take about as much room as the texts, so they are made again where they are needed, not written.
     texts = rows.select("row", "text").join(copies, "row", "left_anti")
-    met = _shared_blocks(compute(texts, ["text"], "keys binary, tags binary", sign), "first-blocks").select("row").distinct()
+    met = _shared_blocks(_text_blocks(texts, words, bands), "first-blocks").select("row").distinct()
 
     def describe():
         def described(texts):
@@ -262,7 +271,7 @@ def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
     again = materialize(compute(sets.select("row", "size", "codes").join(_lonely(sets), "row", "left"),
                                 ["codes", "lonely"], "keys binary, tags binary, lonely long, bits array<long>", sign_again),
                         "signatures")
-    group = materialize(_shared_blocks(again, "second-blocks").join(again.drop("keys", "tags"), "row"), "shared-blocks")
+    group = materialize(_shared_blocks(_unfold(again.select("row", "keys", "tags"), "key long, tag int"), "second-blocks").join(again.drop("keys", "tags"), "row"), "shared-blocks")
 
     def possible(left: str, right: str) -> str:
         """The sets share at most what neither has to itself, and differ in as much as their sketches at least."""
