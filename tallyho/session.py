@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +67,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse_root(spark)}/_checkpoints"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def materialize(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()`` but computes the input only once
     (an eager checkpoint runs it twice: once to count, once to save), and the
-    result survives the loss of any executor.
+    result survives the loss of any executor. Shuffle files are removed as soon
+    as the result is written. Python gets at most ``batch_rows`` rows at a time.
     """
     folder = f"{checkpoint_root(df.sparkSession)}/materialized/{label}-{run_token()}"
-    df.write.option("compression", "zstd").parquet(folder)
+    values = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    if batch_rows:
+        values["spark.sql.execution.arrow.maxRecordsPerBatch"] = str(batch_rows)
+    with settings(df.sparkSession, values):
+        df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
