@@ -1,9 +1,11 @@
 """Personal data: find e-mail and IP addresses, card and phone numbers in texts, and redact them.
 
-Fixed rules find well-formed cases. Besides, two generous patterns propose further spans, which may
-overlap, and boosted trees judge them by their format and by what stands before them. The trees learn
-from the spans that the rules confirm; their threshold is set so that nearly all they accept is
-confirmed. Everything runs in DataFrame functions. Positions count code points, ends are exclusive.
+Fixed rules find well-formed cases. Besides, generous patterns propose further spans, which may overlap,
+and boosted trees judge them by their format and by what stands before them: addresses with spelled-out
+signs, numbers with unusual separators, long random keys. The trees learn from the rules' own spans,
+rewritten into such forms, against ordinary numbers, digests and phrases and against all else that the
+patterns propose in the documents. Their threshold is set so that nearly all they accept is personal.
+Everything runs in DataFrame functions. Positions count code points, ends are exclusive.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +27,18 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+AT = r"(?:\x20?[\[({<]\x20?(?:at|AT)\x20?[\])}>]\x20?|\x20(?:at|AT)\x20)"
+DOT = r"(?:\.|\x20?[\[({<]\x20?(?:dot|DOT|\.)\x20?[\])}>]\x20?|\x20(?:dot|DOT)\x20)"
 PROPOSALS = {
     "at": r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]*+",
-    "number": r"\+?[0-9(][\x20().0-9-]{6,}[0-9]",
+    "spelled": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++",
+    "number": r"(?<![A-Za-z0-9])\+?\(?[0-9](?:[\x20()\[\]./_-]{0,3}[0-9]){6,}+",
+    "key": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]*+[0-9])[A-Za-z0-9_/+=-]{20,}+",
 }
-FEATURES = ("at", "digits", "dots", "marks", "plus", "checksum", "domain", "after_space")
+#: Words that announce personal data.
+CUES = r"(?i)(?:mail|phone|tel|call|card|key|token|secret|password|server|host|ip)[\x20:=\"']{0,3}$"
+#: Features are whole numbers up to this one.
+LARGEST = 20
 #: Documents whose proposals the trees learn from at most.
 TRAINING_DOCUMENTS = 10_000
 PRECISION = 0.99
@@ -60,7 +70,7 @@ def _spans(text: str, found: str, pattern: str) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"),
-                        F.right(part["gap"], F.lit(1)).alias("before"))
+                        F.right(part["gap"], F.lit(12)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
@@ -80,17 +90,63 @@ def find_spans(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 
 def _features(span: Column) -> dict[str, Column]:
-    match, digits = span["match"], F.length(_digits(span["match"]))
+    match, digits, ten = span["match"], _digits(span["match"]), F.lit("0123456789")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(match, F.lit(pattern))
+
+    found = {
+        "at": count("@"), "spelled": count(r"(?i)[\[({<]\x20?(?:at|dot|\.)|\x20dot\x20"),
+        "dots": count(r"\."), "slashes": count("[/_]"), "marks": count(r"[\x20()-]"),
+        "digits": F.length(digits), "runs": count("[0-9]++"), "upper": count("[A-Z]"), "lower": count("[a-z]"),
+        "first": F.length(match) - F.length(F.ltrim(match, ten)), "last": F.length(match) - F.length(F.rtrim(match, ten)),
+        "zeros": match.startswith("00"), "checksum": F.call_function("luhn_check", digits) & (F.length(digits) > 12),
+        "domain": match.rlike(r"(?i)[^a-z](?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)$"),
+        "cue": span["before"].rlike(CUES), "after_space": span["before"].rlike(r"(?:^|\s)$"),
+    }
+    return {name: F.least(F.lit(LARGEST), F.coalesce(value.cast("int"), F.lit(0))) for name, value in found.items()}
+
+
+def _judged(spans: Column) -> Column:
+    """The spans with their features, so that these are computed once for all trees."""
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"),
+                                                 s["before"].alias("before"),
+                                                 *(value.alias(name) for name, value in _features(s).items())))
+
+
+FEATURES = ("at", "spelled", "dots", "slashes", "marks", "digits", "runs", "upper", "lower", "first", "last", "zeros",
+            "checksum", "domain", "cue", "after_space")
 
-    def count(marks: str) -> Column:
-        return F.length(F.regexp_replace(match, f"[^{marks}]", ""))
 
+def hidden_forms(kind: str, match: Column) -> list[Column]:
+    """Ways to write a span of the rule `kind` that no rule matches, and a made-up key."""
+    name, host, digits = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1), _digits(match)
+    key = F.base64(F.unhex(F.sha2(match, 256)))
+    # Also with a plain name and a short host, as a corpus may hold addresses of one shape only.
+    plain = F.concat(F.lit("a"), F.regexp_replace(name, "[^A-Za-z]", "")), F.substring_index(host, ".", -2)
     return {
-        "at": count("@"), "digits": digits, "dots": count("."), "marks": count(r"\x20()-"),
-        "plus": match.startswith("+").cast("int"), "checksum": F.call_function("luhn_check", _digits(match)).cast("int"),
-        "domain": match.rlike(r"@[A-Za-z0-9-]+\.[A-Za-z0-9]").cast("int"),
-        "after_space": span["before"].rlike(r"^\s?$").cast("int"),
-    }
+        "email": [F.concat(who, F.lit(a), F.replace(where, F.lit("."), F.lit(d)))
+                  for who, where in ((name, host), plain) for a, d in ((" (at) ", " (dot) "), ("[at]", "."), (" at ", " dot "))],
+        "ip": [F.replace(match, F.lit("."), F.lit(d)) for d in ("[.]", " . ")],
+        "card": [F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", f"$1{mark}") for mark in "./_"],
+        "phone": [F.replace(match, F.lit("+"), F.lit("00")), F.substring(match, F.lit(2), F.length(match)),
+                  F.regexp_replace(F.substring(match, F.lit(2), F.length(match)), "[^0-9]+", "/")],
+    }[kind] + [F.substring(key, 1, 32), F.concat(F.lit("sk_live_"), F.regexp_replace(F.substring(key, 5, 28), "[+/=]", "7"))]
+
+
+def ordinary_forms(match: Column) -> list[Column]:
+    """Harmless texts that the proposals match: dates, sums, fractions, years, digests, names, phrases."""
+    number = F.pmod(F.xxhash64(match), F.lit(1_000_000_000))
+    day = F.date_from_unix_date((number % 20_000).cast("int"))
+    return [
+        F.concat(day.cast("string"), F.lit(" 10:15")), F.date_format(day, "dd.MM.yyyy"), F.date_format(day, "MM/dd/yyyy"),
+        F.replace(F.format_number(number * 7, 0), F.lit(","), F.lit(" ")), F.concat(F.lit("0."), number), number.cast("string"),
+        F.concat(1900 + number % 60, F.lit("-"), 1960 + number % 60), F.sha1(match), F.md5(match), F.upper(F.sha1(match)),
+        F.concat(F.lit("number_of_rows_in_part_"), number % 100),
+        F.concat(F.lit("data/"), F.date_format(day, "yyyy/MM/dd"), F.lit("/part-0")),
+        F.concat(F.lit("look at page"), number % 100, F.lit(".example.com")), F.lit("look at the dot above"),
+        F.lit("look at example.com"),
+    ]
 
 
 @dataclass
@@ -102,24 +158,24 @@ class Trees:
     threshold: float = math.inf
 
     @classmethod
-    def fit(cls, cells: list[tuple[tuple[int, ...], int, int]], rounds: int = 30, rate: float = 0.4) -> Trees:
-        """Fit on (features, rows, confirmed rows); the work depends on distinct features, not on rows."""
+    def fit(cls, cells: list[tuple[tuple[int, ...], int, int]], rounds: int = 40, rate: float = 0.4) -> Trees:
+        """Fit on (features, rows, personal rows); the work depends on distinct features, not on rows."""
         rows, yes = sum(n for _, n, _ in cells), sum(k for _, _, k in cells)
         if not 0 < yes < rows:
             return cls()
         model = cls(math.log(yes / (rows - yes)))
-        total = [model.base] * len(cells)
+        x, n, k = (np.array(column) for column in zip(*cells))
+        total = np.full(len(cells), model.base)
         for _ in range(rounds):
-            chance = [1 / (1 + math.exp(-s)) for s in total]
-            slopes = [(x, k - n * p, n * p * (1 - p)) for (x, n, k), p in zip(cells, chance)]
-            tree = _grow(slopes, 2, rate)
+            chance = 1 / (1 + np.exp(-total))
+            tree = _grow(x, k - n * chance, n * chance * (1 - chance), 2, rate)
             model.trees.append(tree)
-            total = [s + _leaf(tree, x) for s, (x, _, _) in zip(total, cells)]
-        seen = good = 0
-        for score, n, k in sorted(((s, n, k) for s, (_, n, k) in zip(total, cells)), reverse=True):
-            seen, good = seen + n, good + k
-            if good >= PRECISION * seen:
-                model.threshold = score
+            total += [_leaf(tree, row) for row in x]
+        scores, place = np.unique(total, return_inverse=True)
+        seen, good = (np.cumsum(np.bincount(place, v)[::-1])[::-1] for v in (n, k))
+        precise = scores[good >= PRECISION * seen]
+        # Sums may be rounded otherwise where the trees are applied.
+        model.threshold = float(precise[0]) - 1e-9 if len(precise) else math.inf
         return model
 
     def score(self, features: dict[str, Column]) -> Column:
@@ -139,37 +195,54 @@ def _leaf(tree, x: tuple[int, ...]) -> float:
     return tree
 
 
-def _grow(slopes: list[tuple], depth: int, rate: float):
+def _grow(x: np.ndarray, slope: np.ndarray, weight: np.ndarray, depth: int, rate: float):
     """The tree with the best split at every level; a leaf moves the score by a damped Newton step."""
-    def gain(part):
-        return sum(g for _, g, _ in part) ** 2 / (sum(h for *_, h in part) + 1)
-
-    best, split = gain(slopes) + 1e-9, None
+    best, split = slope.sum() ** 2 / (weight.sum() + 1) + 1e-9, None
     for name in range(len(FEATURES)) if depth else ():
-        for cut in sorted({x[name] for x, _, _ in slopes})[:-1]:
-            low, high = [s for s in slopes if s[0][name] <= cut], [s for s in slopes if s[0][name] > cut]
-            if gain(low) + gain(high) > best:
-                best, split = gain(low) + gain(high), (name, cut, low, high)
+        g, h = (np.cumsum(np.bincount(x[:, name], v, LARGEST + 1)) for v in (slope, weight))
+        gain = (g ** 2 / (h + 1) + (g[-1] - g) ** 2 / (h[-1] - h + 1))[:-1]
+        if gain.max() > best:
+            best, split = gain.max(), (name, int(gain.argmax()))
     if split is None:
-        return float(rate * sum(g for _, g, _ in slopes) / (sum(h for *_, h in slopes) + 1))
-    name, cut, low, high = split
-    return name, cut, _grow(low, depth - 1, rate), _grow(high, depth - 1, rate)
+        return float(rate * slope.sum() / (weight.sum() + 1))
+    low = x[:, split[0]] <= split[1]
+    return *split, *(_grow(x[side], slope[side], weight[side], depth - 1, rate) for side in (low, ~low))
+
+
+def training_cases(found: DataFrame) -> DataFrame:
+    """text, form and personal: each rule's span of `find_spans` in hidden and in ordinary forms.
+
+    Every form stands alone once, and hidden ones once more behind a word that announces them.
+    """
+    def case(lead: str, form: Column, personal: bool) -> Column:
+        return F.struct(F.concat(F.lit(lead), form).alias("text"), form.alias("form"), F.lit(personal).alias("personal"))
+
+    def cases(kind: str) -> Column:
+        return F.flatten(F.transform(f"_{kind}", lambda s: F.array(
+            *(case(lead, form, True) for form in hidden_forms(kind, s["match"]) for lead in ("", "so ", "phone: ")),
+            *(case(lead, form, False) for form in ordinary_forms(s["match"]) for lead in ("", "so ")))))
+
+    return found.select(F.explode(F.concat(*map(cases, PATTERNS))).alias("case")).select("case.*")
+
+
+def _outside_rules(proposals: Column) -> Column:
+    rules = F.concat(*(F.col(f"_{k}") for k in PATTERNS))
+    return F.filter(proposals, lambda s: ~F.exists(rules, lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])))
 
 
 def fit_trees(documents: DataFrame, text: str = "text", rows: int = TRAINING_DOCUMENTS) -> Trees:
-    """Learn from the proposals in at most `rows` documents, chosen by a hash of their id.
+    """Learn from at most `rows` documents, chosen by a hash of their id.
 
-    A proposal is confirmed if one of the rules' spans makes up four fifths of it or more. Only counts
-    per combination of features, with large values put together, reach the driver.
+    A proposal is personal if it makes up four fifths or more of a rule's span in a hidden form. Only
+    counts per combination of features reach the driver. Without any rule's span, the trees find nothing.
     """
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
     found = find_spans(documents.join(F.broadcast(chosen), "doc_id"), text, [])
-    span = found.select(F.concat(*(f"_{k}" for k in PATTERNS)).alias("rules"),
-                        F.explode(F.concat(*(f"_{k}" for k in PROPOSALS))).alias("span"))
-    confirmed = F.exists("rules", lambda r: (r["start"] >= F.col("span.start")) & (r["end"] <= F.col("span.end")) & (
-        10 * (r["end"] - r["start"]) >= 8 * (F.col("span.end") - F.col("span.start"))))
-    features = [F.least(F.lit(20), c).cast("int").alias(name) for name, c in _features(F.col("span")).items()]
-    cells = span.select(*features, confirmed.cast("int").alias("yes")).groupBy(*FEATURES).agg(
+    proposals = F.explode(_judged(_outside_rules(F.concat(*(F.col(f"_{k}") for k in PROPOSALS))))).alias("span")
+    made = find_spans(training_cases(found), "text", ["form", "personal"]).select("form", "personal", proposals)
+    whole = 10 * F.length("span.match") >= 8 * F.length("form")
+    cells = found.select(proposals).select("span.*", F.lit(0).alias("yes")).unionByName(
+        made.where(whole).select("span.*", F.col("personal").cast("int").alias("yes"))).groupBy(*FEATURES).agg(
         F.count("*").alias("n"), F.sum("yes").alias("k")).orderBy(*FEATURES).collect()
     return Trees.fit([(tuple(r)[:-2], r.n, r.k) for r in cells])
 
@@ -179,11 +252,10 @@ def detect(df: DataFrame, text: str, trees: Trees, keep: list[str]) -> DataFrame
     found = find_spans(df, text, keep)
     if trees.threshold == math.inf:
         return found.withColumn("_likely", F.slice("_at", 1, 0))
-    rules = F.concat(*(F.col(f"_{k}") for k in PATTERNS))
-    return found.withColumn("_likely", F.filter(
-        F.concat(*(f"_{k}" for k in PROPOSALS)),
-        lambda s: (trees.score({k: F.least(F.lit(20), c) for k, c in _features(s).items()}) >= trees.threshold)
-        & ~F.exists(rules, lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))))
+    proposals = _judged(_outside_rules(F.concat(*(F.col(f"_{k}") for k in PROPOSALS))))
+    likely = F.filter(proposals, lambda s: trees.score({k: s[k] for k in FEATURES}) >= trees.threshold)
+    return found.withColumn("_likely", F.array_sort(F.transform(
+        likely, lambda s: F.struct(*(s[k].alias(k) for k in ("start", "end", "match", "before"))))))
 
 
 def redact(df: DataFrame, text: str, trees: Trees) -> DataFrame:

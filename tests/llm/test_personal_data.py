@@ -63,6 +63,22 @@ def test_given_documents(spark, data_dir):
     assert sum("likely" in r.spans for r in rows) <= 0.01 * len(rows)
 
 
+def test_trees_find_what_the_rules_miss(spark, trees):
+    """Hidden forms of addresses and numbers that the trees have not seen, and harmless texts beside them."""
+    hidden = [form for i in range(10) for form in (
+        f"anna.k{i} (at) mail{i} (dot) example (dot) org", f"bo{i}[at]example.net", f"cy.{i} at example dot com",
+        f"0049 (30) 555-01{i}7", f"1 (212) 555-01{i}4", f"44/20/555/01{i}9", f"4111.1111.1111.11{i}1", f"10[.]1{i}[.]7[.]2{i}")]
+    harmless = [form for i in range(10) for form in (
+        f"201{i}-03-25 10:15", f"1{i}.12.2021", f"3 1{i}5 926 535", f"0.12345678{i}", f"191{i}-1945", f"look at the dot {i}",
+        f"rows_of_the_large_table_{i}", sha256(bytes([i])).hexdigest()[:40])]
+    df = spark.createDataFrame([(i, f"and {t} then") for i, t in enumerate(hidden + harmless)], "doc_id long, text string")
+    found = {r.doc_id for r in personal_data.report(df, "text", trees).where("spans like '%likely%'").collect()}
+    missed = [t for i, t in enumerate(hidden) if i not in found]
+    assert len(missed) <= 0.2 * len(hidden), missed
+    wrong = [t for i, t in enumerate(harmless, len(hidden)) if i in found]
+    assert len(wrong) <= 0.05 * len(harmless), wrong
+
+
 def test_redaction_keeps_the_rest(spark, trees):
     texts = ["😀 mail me@example.org or +1 (555) 010-9999!", None, "nothing here", ""]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _text string")
