@@ -14,6 +14,7 @@ from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,8 +28,6 @@ END_ID = 1
 #: Runs of text whose ids a worker remembers before it starts anew; no effect on results.
 REMEMBERED = 700_000
 MARKS = ".,;:!?#$%&*|"
-#: Pieces that get their rank in one task's group, about.
-RANKED_TOGETHER = 5_000
 
 
 class RunTokenizer:
@@ -178,26 +177,45 @@ class Plan:
         return (self.first_sequence[at] + nth // self.copies[at], self.offset[at] + nth % self.copies[at] * length)
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """The pieces with `_task`, the task that wrote them, and `_nth`, their number there among those of equal length."""
+    length = pieces.columns.index("length")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(1, np.int64)
+        for batch in batches:
+            lengths = batch.column(length).to_numpy()
+            order = np.argsort(lengths, kind="stable")
+            kinds, first, copies = np.unique(lengths[order], return_index=True, return_counts=True)
+            if len(kinds) and kinds[-1] >= len(seen):
+                seen = np.pad(seen, (0, int(kinds[-1]) + 1 - len(seen)))
+            nth = np.empty(len(lengths), np.int64)
+            nth[order] = np.arange(len(lengths)) - np.repeat(first - seen[kinds], copies)
+            seen[kinds] += copies
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(nth)],
+                                             names=[*batch.schema.names, "_task", "_nth"])
+
+    return pieces.mapInArrow(run, pieces.withColumns({"_task": F.lit(0), "_nth": F.lit(0).cast("long")}).schema)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to pieces with `doc_id`, `piece` and `length` (1 to `capacity`).
+    """Add sequence_id and offset to pieces with `length` (1 to `capacity`); other columns stay as they are.
 
-    Sequences are gapless from offset 0. Ranks are counted within hashed buckets of each length, so
-    a length that a third of all pieces share is ranked by many tasks. Only the histogram of lengths
-    reaches the driver. Rows that repeat a piece are packed as pieces of their own.
+    Sequences are gapless from offset 0. Pieces are numbered by task and length as they are written; what
+    earlier tasks wrote of a length is added to get a piece's rank. That table has one row per task and
+    length, so while it is small enough to broadcast no piece moves. Only the histogram of lengths reaches
+    the driver. Rows that repeat a piece are packed as pieces of their own.
     """
-    pieces = materialize(pieces, "pieces")  # ranks and histogram must see the same rows
-    buckets = max(16, pieces.count() // RANKED_TOGETHER)
-    named = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    sizes = materialize(named.groupBy("length", "_bucket").agg(F.count("*").alias("_n")), "piece-counts")
+    written = materialize(_numbered(pieces), "pieces")
+    sizes = materialize(written.groupBy("length", "_task").agg(F.count("*").alias("_n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect():
         counts[row.length] = row.n
     plan = Plan(counts, capacity)
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")
-    ranked = (named.withColumn("_rank", F.row_number().over(within) - 1).join(starts, ["length", "_bucket"])
-              .select(*pieces.columns, (F.col("_rank") + F.col("_start")).alias("_rank")))
+    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(sizes.select("length", "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")),
+                         "piece-starts")
+    ranked = written.join(starts, ["length", "_task"]).select(*pieces.columns, (F.col("_nth") + F.col("_start")).alias("_rank"))
     length = pieces.columns.index("length")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
