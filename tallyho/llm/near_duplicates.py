@@ -18,8 +18,7 @@ between groups is lost, and a large group of near copies needs no comparison of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,6 @@ from tallyho.llm.batches import compute
 from tallyho.llm.components import components
 from tallyho.session import materialize
 
-#: Block keys are exchanged in so many parts, one after the other, so that only one part lies on disk.
-PARTS = 2
 #: Rows that Python gets at once; texts and sets can be long.
 BATCH_ROWS = 1000
 
@@ -140,36 +137,29 @@ def _unfold(df: DataFrame, columns: str) -> DataFrame:
     return df.mapInArrow(run, f"row long, {columns}")
 
 
-def _text_blocks(texts: DataFrame, words: int, bands: Bands, part: int) -> DataFrame:
-    """One row per sketch block of every text: row, key and tag. `texts` has row and text.
-
-    Only the keys that belong to the given part of all possible ones are returned.
-    """
+def _text_blocks(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
+    """One row per sketch block of every text: row, key and tag. `texts` has row and text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch.slice(at, 250) for at in range(0, batch.num_rows, 250)):
                 made = [bands.keys(shingles(t or "", words)) for t in some.column(1).to_pylist()]
                 keys, tags = (np.concatenate(v) for v in zip(*made))
-                chosen = np.flatnonzero(keys % np.uint64(PARTS) == part)
-                at = np.repeat(np.arange(len(made)), [len(keys) for keys, _ in made])[chosen]
-                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(at)), pa.array(keys[chosen].view(np.int64)),
-                                                  pa.array(tags[chosen])], ["row", "key", "tag"])
+                at = np.repeat(np.arange(len(made)), [len(keys) for keys, _ in made])
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(at)), pa.array(keys.view(np.int64)),
+                                                  pa.array(tags)], ["row", "key", "tag"])
 
     return texts.select("row", "text").mapInArrow(run, "row long, key long, tag int")
 
 
-def _shared_blocks(blocks: Callable[[int], DataFrame], label: str) -> DataFrame:
-    """key and row of the blocks that at least two documents share and keep.
+def _shared_blocks(blocks: DataFrame, label: str) -> DataFrame:
+    """key and row of the blocks that at least two documents share and keep; `blocks` has row, key and tag.
 
-    `blocks` gives row, key and tag for one part of the keys. Each part is read twice, once to count the
-    holders of each block; what is left of it, the shared blocks, is written before the next one is read.
+    Blocks are made twice, once to count the holders of each and once to find the rows of shared ones. What
+    the first exchange leaves on disk is gone before the second one begins.
     """
-    def shared_part(part: int) -> DataFrame:
-        keys = blocks(part)
-        holders = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-        return materialize(keys.join(holders, "key"), f"{label}-{part}", BATCH_ROWS)
-
-    shared = reduce(DataFrame.unionByName, map(shared_part, range(PARTS)))
+    holders = materialize(blocks.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"),
+                          f"{label}-holders", BATCH_ROWS)
+    shared = materialize(blocks.join(holders, "key"), f"{label}-shared", BATCH_ROWS)
     rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("holders"), "key"))
     kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "row"), label)
     return kept.join(kept.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1").select("key"), "key")
@@ -263,7 +253,7 @@ def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
 
     # Block keys take about as much room as the texts, so they are made again where they are needed, not written.
     texts = rows.select("row", "text").join(copies, "row", "left_anti")
-    met = _shared_blocks(lambda part: _text_blocks(texts, words, bands, part), "first-blocks").select("row").distinct()
+    met = _shared_blocks(_text_blocks(texts, words, bands), "first-blocks").select("row").distinct()
 
     def describe():
         def described(texts):
@@ -289,9 +279,7 @@ def _grouped(rows: DataFrame, words: int, percent: int) -> DataFrame:
                                 ["codes", "lonely"], "keys binary, tags binary, lonely long, bits array<long>", sign_again),
                         "signatures", BATCH_ROWS)
 
-    def blocks_again(part: int) -> DataFrame:
-        return _unfold(again.select("row", "keys", "tags"), "key long, tag int").where(F.pmod("key", F.lit(PARTS)) == part)
-
+    blocks_again = _unfold(again.select("row", "keys", "tags"), "key long, tag int")
     group = materialize(_shared_blocks(blocks_again, "second-blocks").join(again.drop("keys", "tags"), "row"), "shared-blocks")
 
     def possible(left: str, right: str) -> str:
