@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from tallyho.session import materialize
 
@@ -37,12 +39,13 @@ def strongest_reason(seeds: DataFrame, group: Sequence[str]) -> DataFrame:
                     .alias("reason")))
 
 
-def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str]) -> DataFrame:
+def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str], start: Sequence[str] = ()) -> DataFrame:
     """Seeds plus every node reachable from them along parent->child edges.
 
     ``seeds``: ``(group..., unique_id, reason)``; ``edges``: ``(group...,
     parent, child)``. Added nodes get reason ``downstream``. Edges are only
-    followed inside the same ``group`` (one manifest).
+    followed inside the same ``group`` (one manifest). ``start`` names further
+    columns of ``seeds`` whose values have a selection of their own each.
 
     Each round writes its newly reached nodes once to the shared checkpoint
     folder; the selection so far is the union of those small tables, so no
@@ -50,7 +53,7 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str])
     emptiness check. ``edges`` are written once as well; repeated ones do no
     harm, because every round drops repeated nodes.
     """
-    keys = [*group, "unique_id"]
+    keys = [*group, *start, "unique_id"]
     edges = materialize(edges.select(*group, "parent", "child"), "edges")
     rounds_written = [materialize(seeds.select(*keys, "reason"), "selected")]
     frontier = rounds_written[0].select(*keys)
@@ -58,7 +61,7 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str])
         selected = reduce(DataFrame.unionByName, rounds_written)
         reached = (frontier.withColumnRenamed("unique_id", "parent")
                    .join(edges, [*group, "parent"])
-                   .select(*group, F.col("child").alias("unique_id"))
+                   .select(*group, *start, F.col("child").alias("unique_id"))
                    .dropDuplicates(keys)
                    .join(selected.select(*keys), keys, "left_anti")
                    .withColumn("reason", F.lit("downstream")))
@@ -68,3 +71,73 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str])
         rounds_written.append(reached)
         frontier = reached.select(*keys)
     return reduce(DataFrame.unionByName, rounds_written)
+
+
+def _chain_finder():
+    """Build the UDF behind :func:`longest_chains`; a closure, so that workers don't need this package."""
+    import json
+    import math
+    from graphlib import CycleError, TopologicalSorter
+
+    def reject_constant(name):
+        raise ValueError(f"{name} is not JSON")
+
+    def member(text, name, kind):
+        try:
+            value = json.loads(text or "", parse_constant=reject_constant)
+        except (ValueError, RecursionError):
+            return None
+        found = value.get(name) if isinstance(value, dict) else None
+        return found if isinstance(found, kind) else None
+
+    def chain(manifest, run_results):
+        nodes, results = member(manifest, "nodes", dict), member(run_results, "results", list)
+        if nodes is None or results is None:
+            return None, None, None
+        seconds = dict.fromkeys(nodes, 0.0)
+        for entry in results:
+            node, took = (entry.get("unique_id"), entry.get("execution_time")) if isinstance(entry, dict) else (None, None)
+            if isinstance(node, str) and node in seconds and type(took) in (int, float):
+                seconds[node] += took
+        parents = {}
+        for node, fields in nodes.items():
+            listed = fields.get("depends_on") if isinstance(fields, dict) else None
+            listed = listed.get("nodes") if isinstance(listed, dict) else None
+            parents[node] = [p for p in listed if isinstance(p, str) and p in nodes] if isinstance(listed, list) else []
+        total = math.fsum(seconds.values())
+        try:
+            order = list(TopologicalSorter(parents).static_order())
+        except CycleError:
+            return total, None, None
+        longest, before = {}, {}
+        for node in order:
+            parent = max(parents[node], key=longest.get, default=None)
+            before[node] = parent if parent is not None and longest[parent] > 0 else None
+            longest[node] = seconds[node] + longest.get(before[node], 0.0)
+        node, path = max(longest, key=longest.get, default=None), []
+        slowest = longest.get(node, 0.0)
+        while node is not None:
+            path.append(node)
+            node = before[node]
+        return total, slowest, path[::-1]
+
+    def find(manifests: pd.Series, results: pd.Series) -> pd.DataFrame:
+        found = [chain(m, r) for m, r in zip(manifests, results)]
+        return pd.DataFrame(found, columns=["total_seconds", "chain_seconds", "chain"])
+
+    found = StructType().add("total_seconds", DoubleType()).add("chain_seconds", DoubleType())
+    return F.pandas_udf(find, found.add("chain", ArrayType(StringType())))
+
+
+_find_chain = _chain_finder()
+
+
+def longest_chains(runs: DataFrame, keep: Sequence[str], identity: str) -> DataFrame:
+    """Per run its nodes' total seconds and the chain of dependent nodes that took longest.
+
+    ``runs`` has ``manifest`` and ``run_results``; rows with the same ``identity`` count once. One run's graph
+    is one document, so each is solved where it lies and only results are exchanged. Runs without
+    a readable nodes object and results array are left out; a dependency cycle gives a NULL chain.
+    """
+    solved = runs.select(*keep, identity, _find_chain("manifest", "run_results").alias("_found"))
+    return solved.dropDuplicates([identity]).select(*keep, "_found.*").where("total_seconds is not null")

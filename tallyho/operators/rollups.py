@@ -7,6 +7,8 @@ so a hot hour or a hot zone never lands whole on one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,22 @@ def hourly_total(df: DataFrame, time_col: str, value_col: str,
             .agg(F.sum("_v").alias(alias)))
 
 
+def typical_hours(totals: DataFrame, value_col: str, start: datetime, weeks: int = 3, hours: int = 168) -> DataFrame:
+    """Expected total of each hour from ``start`` on: the median of that clock hour on earlier days of its kind.
+
+    Working days and weekends are two kinds. ``totals`` has one row per ``hour``; those of the ``weeks`` before
+    ``start`` count, absent ones as 0. The median keeps single odd days out. Columns: ``hour``, ``expected``.
+    """
+    def slots(first: int, last: int) -> DataFrame:
+        hour = F.lit(start.isoformat(" ")).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))
+        return totals.sparkSession.range(first, last).select(hour.alias("hour")).withColumns(
+            {"clock": F.hour("hour"), "weekend": F.weekday("hour") >= 5})
+
+    past = slots(-168 * weeks, 0).join(totals, "hour", "left").groupBy("clock", "weekend").agg(
+        F.greatest(F.median(F.coalesce(value_col, F.lit(0.0))), F.lit(0.0)).alias("expected"))
+    return slots(0, hours).join(past, ["clock", "weekend"]).select("hour", "expected")
+
+
 def sorted_by_hour(df: DataFrame) -> DataFrame:
     """Order by hour ascending with the NULL hour last."""
     return df.orderBy(F.asc_nulls_last("hour"))

@@ -116,17 +116,23 @@ def run_node_results(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def node_health(archive: DataFrame, columns: Sequence[str], statuses: Sequence[str] = ("error", "fail")) -> DataFrame:
-    """Per node: runs that executed it, failed ones, and the unbroken failures up to its newest run.
+    """Per node: runs that executed it, failed ones, and the unbroken failures up to its newest run."""
+    return node_streaks(archive.withColumn("_digest", row_digest(columns)), statuses).select(
+        "unique_id", "runs", "failed_runs", "failing_runs", F.col("since.generated_at").alias("failing_since"))
+
+
+def node_streaks(archive: DataFrame, statuses: Sequence[str] = ("error", "fail")) -> DataFrame:
+    """Per node its runs, failed runs and newest unbroken failures, with the run that began them (``since``)
+    and the newest one that it passed (``passed``). Both are structs that end in the archive row's ``_digest``.
 
     Identical archive rows count once, skipped elements not at all. Runs are ordered by ``RUN_ORDER``;
     documents only break ties, so they are compared for tied runs alone and all others go by their digest.
     """
-    archive = archive.withColumn("_digest", row_digest(columns))
     shared = archive.groupBy(*RUN_ORDER[:2]).agg(F.collect_set("_digest").alias("_tied")).where(F.size("_tied") > 1)
     tied = archive.join(shared.select(F.explode("_tied").alias("_digest")), "_digest").dropDuplicates(["_digest"])
     place = Window.partitionBy(*RUN_ORDER[:2]).orderBy(*DOCUMENTS, "_digest")
     ties = tied.select("_digest", F.row_number().over(place).alias("_tie"))
-    run = F.struct(*RUN_ORDER[:2], F.coalesce("_tie", F.lit(0)).alias("_tie")).alias("run")
+    run = F.struct(*RUN_ORDER[:2], F.coalesce("_tie", F.lit(0)).alias("_tie"), "_digest").alias("run")
     entries = result_entries(archive, [*RUN_ORDER[:2], "_digest"]).where(
         "unique_id is not null and not status <=> 'skipped'").join(ties, "_digest", "left")
     nodes = entries.groupBy("unique_id", run).agg(
@@ -138,7 +144,7 @@ def node_health(archive: DataFrame, columns: Sequence[str], statuses: Sequence[s
     streaks = streaks.groupBy("unique_id").agg(F.count("*").alias("failing_runs"), F.min("run").alias("since"))
     return totals.join(streaks, "unique_id", "left").select(
         "unique_id", "runs", "failed_runs", F.coalesce("failing_runs", F.lit(0)).cast("bigint").alias("failing_runs"),
-        F.col("since.generated_at").alias("failing_since"))
+        "since", "passed")
 
 
 def failed_nodes(run: DataFrame, statuses: Sequence[str] = ("error", "fail")) -> DataFrame:
@@ -169,8 +175,8 @@ def manifest_nodes(df: DataFrame, keep: Sequence[str], manifest_col: str = "mani
     )
 
 
-def node_changes(new_nodes: DataFrame, prod_nodes: DataFrame) -> DataFrame:
-    """Classify each node of the new manifests against the production manifest.
+def node_changes(new_nodes: DataFrame, prod_nodes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Classify each node of the new manifests against the production manifest, or that of the same ``group``.
 
     ``new`` when production lacks the key, ``modified`` when the checksums
     differ (NULL against a value differs too); unchanged nodes are dropped.
@@ -179,8 +185,8 @@ def node_changes(new_nodes: DataFrame, prod_nodes: DataFrame) -> DataFrame:
     every run repeats.
     """
     prod = prod_nodes.select(
-        "unique_id", F.col("checksum").alias("_prod_checksum"), F.lit(True).alias("_in_prod"))
-    joined = new_nodes.join(prod, "unique_id", "left")
+        *group, "unique_id", F.col("checksum").alias("_prod_checksum"), F.lit(True).alias("_in_prod"))
+    joined = new_nodes.join(prod, [*group, "unique_id"], "left")
     state = (F.when(F.col("_in_prod").isNull(), F.lit("new"))
              .when(~F.col("checksum").eqNullSafe(F.col("_prod_checksum")), F.lit("modified")))
     return joined.withColumn("state", state).where(F.col("state").isNotNull()).drop(

@@ -61,6 +61,47 @@ def prod_node_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.node_health(archive, ARCHIVE_COLUMNS)
 
 
+def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each archived run, the dependent nodes that bound its duration however many threads it gets."""
+    archive = read_archive(spark, data_dir).withColumn("_digest", runs.row_digest(ARCHIVE_COLUMNS))
+    return lineage.longest_chains(archive, ["invocation_id", "generated_at", "target_name"], "_digest")
+
+
+def prod_failure_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failing production node, what changed in it or upstream of it when the failures began."""
+    archive = read_archive(spark, data_dir).where(F.col("target_name") == PROD)
+    return failure_suspects(archive)
+
+
+def failure_suspects(archive: DataFrame) -> DataFrame:
+    """Failing nodes with the nodes, themselves or upstream, that are new or modified since their last good run.
+
+    Manifests are read only for the runs in which failures began and the last good ones before them. A node
+    whose manifests can't be compared, or show no change, keeps one row without a suspect.
+    """
+    archive = archive.withColumn("_digest", runs.row_digest(ARCHIVE_COLUMNS))
+    failing = materialize(runs.node_streaks(archive).where("failing_runs > 0").select(
+        F.col("unique_id").alias("failing"), F.col("since._digest").alias("bad"), F.col("passed._digest").alias("good"),
+        F.col("since.generated_at").alias("failing_since"), F.col("passed.generated_at").alias("last_good")), "failing_nodes")
+    compared = failing.where("good is not null").select(F.explode(F.array("bad", "good")).alias("_digest")).distinct()
+    nodes = materialize(runs.manifest_nodes(archive.join(compared, "_digest"), ["_digest"]).dropDuplicates(
+        ["_digest", "unique_id"]), "manifest_nodes")
+    # A readable manifest without any node makes every node new, an unreadable one leaves nothing to compare.
+    readable = archive.join(compared, "_digest").where(F.coalesce(runs.is_json("manifest"), F.lit(False))).where(
+        F.from_json("manifest", runs.NODES_SCHEMA)["nodes"].isNotNull()).select(F.col("_digest").alias("good")).distinct()
+
+    upstream = lineage.dependency_edges(nodes, ["_digest"]).select(
+        F.col("_digest").alias("bad"), F.col("child").alias("parent"), F.col("parent").alias("child"))
+    seeds = failing.join(readable, "good").select("bad", "good", "failing", F.col("failing").alias("unique_id"),
+                                                  F.lit("itself").alias("reason"))
+    reached = lineage.downstream_closure(seeds, upstream, ["bad"], ["good", "failing"])
+    candidates = reached.drop("reason").join(nodes.withColumnRenamed("_digest", "bad"), ["bad", "unique_id"])
+    changes = runs.node_changes(candidates, nodes.withColumnRenamed("_digest", "good"), ["good"]).select(
+        "failing", F.col("unique_id").alias("suspect_id"), F.col("state").alias("change"))
+    return failing.join(changes, "failing", "left").select(
+        F.col("failing").alias("unique_id"), "failing_since", "last_good", "suspect_id", "change")
+
+
 def archive_json_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored document (NULL passes) that is not a single valid JSON value."""
     archive = read_archive(spark, data_dir)

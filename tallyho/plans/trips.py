@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -245,3 +246,13 @@ def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     every = F.explode(F.expr("sequence(hour, until - interval 1 hour, interval 1 hour)"))
     return running.where("trips > 0").select(
         every.alias("hour"), "trips", F.when(F.col("known") > 0, F.col("passengers")).alias("passengers"))
+
+
+def passenger_forecast_job(spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 25)) -> DataFrame:
+    """Passengers to expect in each pickup hour of the week from ``start`` on, from the trips before it."""
+    first, end = (F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in (start - timedelta(weeks=3), start))
+    pickup, passengers = F.col("tpep_pickup_datetime"), F.col("passenger_count")
+    trips = read_table(spark, data_dir, TRIPS).where((pickup >= first) & (pickup < end)).where(
+        ~F.isnan(passengers) & (F.abs(passengers) < float("inf")))
+    totals = rollups.hourly_total(trips, "tpep_pickup_datetime", "passenger_count")
+    return rollups.typical_hours(totals, "total_passengers", start).withColumnRenamed("expected", "expected_passengers")
