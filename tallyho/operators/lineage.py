@@ -51,7 +51,9 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
     folder; the selection so far is the union of those small tables, so no
     round recomputes an earlier one. Two jobs per round: the write and an
     emptiness check. ``edges`` are written once as well; repeated ones do no
-    harm, because every round drops repeated nodes.
+    harm, because every round drops repeated nodes. Node ids take far less room
+    in files than in memory, so the joins are merge joins: a broadcast chosen by
+    file size would send the whole graph through the driver.
     """
     keys = [*group, *start, "unique_id"]
     edges = materialize(edges.select(*group, "parent", "child"), "edges")
@@ -60,10 +62,10 @@ def downstream_closure(seeds: DataFrame, edges: DataFrame, group: Sequence[str],
     while True:
         selected = reduce(DataFrame.unionByName, rounds_written)
         reached = (frontier.withColumnRenamed("unique_id", "parent")
-                   .join(edges, [*group, "parent"])
+                   .join(edges.hint("merge"), [*group, "parent"])
                    .select(*group, *start, F.col("child").alias("unique_id"))
                    .dropDuplicates(keys)
-                   .join(selected.select(*keys), keys, "left_anti")
+                   .join(selected.select(*keys).hint("merge"), keys, "left_anti")
                    .withColumn("reason", F.lit("downstream")))
         reached = materialize(reached, "selected")
         if reached.isEmpty():

@@ -295,8 +295,8 @@ def _rebuild(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     prod = materialize(runs.latest_run(read_archive(spark, data_dir), PROD, ["db_name", "schema_name"]), "prod_run")
     changed = runs.node_changes(nodes, runs.manifest_nodes(prod, [])).select(
         "run_dir", "unique_id", F.col("state").alias("reason"))
-    failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()
-    failed = nodes.join(failed_ids, "unique_id").select("run_dir", "unique_id", F.lit("failed").alias("reason"))
+    failed_ids = runs.failed_nodes(prod).select("unique_id").distinct()  # of one run, so small enough to broadcast
+    failed = nodes.join(F.broadcast(failed_ids), "unique_id").select("run_dir", "unique_id", F.lit("failed").alias("reason"))
     seeds = lineage.strongest_reason(changed.unionByName(failed), ["run_dir"])
     edges = lineage.dependency_edges(nodes, ["run_dir"])
     closure = lineage.downstream_closure(seeds, edges, ["run_dir"])

@@ -230,6 +230,16 @@ def test_a_cycle_is_walked_once(spark):
     assert sorted((r.unique_id, r.reason) for r in out) == [("a", "new"), ("b", "downstream"), ("c", "downstream")]
 
 
+def test_the_graph_is_not_broadcast(spark, monkeypatch):
+    plans, write = [], lineage.materialize
+    monkeypatch.setattr(lineage, "materialize", lambda df, label: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(df, label))
+    seeds = spark.createDataFrame([("r", "a", "new")], "run_dir string, unique_id string, reason string")
+    edges = spark.createDataFrame([("r", "a", "b")], "run_dir string, parent string, child string")
+    assert lineage.downstream_closure(seeds, edges, ["run_dir"]).count() == 2
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_latest_run_chooses_before_reading_documents(spark, data_dir):
     plan = artifacts.latest_run_per_target(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split(">")[0] for part in plan.split("ReadSchema: ")[1:]]
