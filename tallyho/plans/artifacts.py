@@ -317,14 +317,16 @@ def deferred_reference_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All others are read from production, from the place of the archived run that the
     selection was compared with. Upstream entries that are no nodes of the manifest are left out.
+    Tables with a row per node are merged, not broadcast: their files are small, their rows are not.
     """
     selected, nodes, prod = _rebuild(spark, data_dir)
     selected = materialize(selected.select("run_dir", "unique_id"), "rebuilt_nodes")
-    references = nodes.join(selected, ["run_dir", "unique_id"]).select(
+    references = nodes.join(selected.hint("merge"), ["run_dir", "unique_id"]).select(
         "run_dir", "unique_id", F.explode(F.array_distinct("parents")).alias("depends_on"))
-    known = references.join(nodes.select("run_dir", F.col("unique_id").alias("depends_on")), ["run_dir", "depends_on"])
+    known = references.join(nodes.select("run_dir", F.col("unique_id").alias("depends_on")).hint("merge"),
+                            ["run_dir", "depends_on"])
     rebuilt = selected.select("run_dir", F.col("unique_id").alias("depends_on"), F.lit("run").alias("read_from"))
-    plan = known.join(rebuilt, ["run_dir", "depends_on"], "left").fillna("production", "read_from")
+    plan = known.join(rebuilt.hint("merge"), ["run_dir", "depends_on"], "left").fillna("production", "read_from")
 
     own = read_table(spark, data_dir, "run_targets").select("run_dir", "target_name").distinct().join(
         read_table(spark, data_dir, "profile_targets").select("target_name", "db_name", "schema_name").distinct(),

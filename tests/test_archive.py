@@ -240,6 +240,11 @@ def test_the_graph_is_not_broadcast(spark, monkeypatch):
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
 
 
+def test_deferred_references_are_merged_not_broadcast(spark, data_dir):
+    plan = artifacts.deferred_reference_plan(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 3
+
+
 def test_latest_run_chooses_before_reading_documents(spark, data_dir):
     plan = artifacts.latest_run_per_target(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split(">")[0] for part in plan.split("ReadSchema: ")[1:]]
