@@ -26,7 +26,7 @@ from tallyho.llm.batches import Remembered, compute
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Entries that a task remembers before it starts its memory anew; no effect on results.
-REMEMBERED = 700_000
+REMEMBERED = 699_000
 
 
 class PerfectHash:
@@ -131,9 +131,11 @@ class Encoder:
         heap = [rank << 32 | i for i in range(end - 1) if (rank := pairs[ids[i] << 32 | ids[i + 1]]) >= 0]
         heapify(heap)
         while heap:
-            rank, at = divmod(heappop(heap), 1 << 32)
+            rank = heappop(heap)
+            at = rank & 0xFFFFFFFF
+            rank >>= 32
             gone = after[at]
-            if gone == end or ids[at] < 0 or pairs[ids[at] << 32 | ids[gone]] != rank:
+            if gone == end or (own := ids[at]) < 0 or pairs[own << 32 | ids[gone]] != rank:
                 continue
             ids[at], ids[gone] = rank, -1
             after[at] = right = after[gone]
