@@ -12,12 +12,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+#: Rows whose values are Python objects at one time.
+ROWS = 1000
+
+
 def compute(df: DataFrame, inputs: list[str], outputs: str, start: Callable[[], Callable[..., Iterable[tuple]]],
             keep: list[str] | None = None) -> DataFrame:
     """The columns `keep` (default: all but `inputs`) and the columns `outputs`, computed in Python.
 
     `outputs` is a DDL string. `start` runs once per task and returns a function that gets one list
-    of values per input column and returns one tuple of output values per row.
+    of values per input column, for at most `ROWS` rows, and returns one tuple of output values per row.
     """
     keep = [c for c in df.columns if c not in inputs] if keep is None else keep
     made = T.StructType.fromDDL(outputs)
@@ -26,7 +30,7 @@ def compute(df: DataFrame, inputs: list[str], outputs: str, start: Callable[[],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
-        for batch in batches:
+        for batch in (some.slice(at, ROWS) for some in batches for at in range(0, some.num_rows, ROWS)):
             rows = list(step(*(batch.column(len(keep) + i).to_pylist() for i in range(len(inputs)))))
             columns = list(zip(*rows)) or [()] * len(types)
             arrays = [pa.array(values, type=kind) for values, kind in zip(columns, types)]

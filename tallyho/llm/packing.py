@@ -13,6 +13,7 @@ from functools import lru_cache
 from struct import pack as pack_ids
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +26,13 @@ from tallyho.session import materialize
 
 CAPACITY = 4096
 END_ID = 1
-#: Runs of text whose ids a worker remembers before it starts anew; no effect on results.
-REMEMBERED = 700_000
+#: Runs of text whose ids a worker remembers before it starts anew; no effect on results. With over
+#: 699,050 entries a dict takes twice the room.
+REMEMBERED = 699_000
+#: Rows that Python gets at once; texts can be long.
+BATCH_ROWS = 1000
 MARKS = ".,;:!?#$%&*|"
+NUMBER = "_task int, _nth long"
 
 
 class RunTokenizer:
@@ -60,11 +65,31 @@ def run_tokenizer(definition: str) -> RunTokenizer:
     return RunTokenizer(definition)
 
 
+def numbered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add `_task`, the task that makes the pieces, and `_nth`, their number there among those of equal length.
+
+    `length` is the place of that column. The numbers are given in the same Python process that makes the
+    pieces: a second one for each task would come to hold a tokenizer and what it remembers as well.
+    """
+    task, seen = TaskContext.get().partitionId(), np.zeros(1, np.int64)
+    for batch in batches:
+        lengths = batch.column(length).to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        kinds, first, copies = np.unique(lengths[order], return_index=True, return_counts=True)
+        if len(kinds) and kinds[-1] >= len(seen):
+            seen = np.pad(seen, (0, int(kinds[-1]) + 1 - len(seen)))
+        nth = np.empty(len(lengths), np.int64)
+        nth[order] = np.arange(len(lengths)) - np.repeat(first - seen[kinds], copies)
+        seen[kinds] += copies
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(nth)],
+                                         names=[*batch.schema.names, "_task", "_nth"])
+
+
 def cut_documents(df: DataFrame, text: str, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize whole texts, end each with `end_id`, and cut those longer than `capacity`.
 
-    Returns doc_id, piece, start, length and ids (binary, 4 bytes per id) with one row per piece.
-    A null text is an empty one and yields the end id alone.
+    Returns doc_id, piece, start, length and ids (binary, 4 bytes per id) with one row per piece, and its
+    number as `numbered` gives it. A null text is an empty one and yields the end id alone.
     """
     kind = df.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
@@ -87,7 +112,9 @@ def cut_documents(df: DataFrame, text: str, definition: str, capacity: int = CAP
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(source)), *columns],
                                                  names=["doc_id", *schema.names])
 
-    return df.select("doc_id", text).mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return df.select("doc_id", text).mapInArrow(
+        lambda batches: numbered(run(batches), 3),
+        f"doc_id {kind}, piece int, start long, length long, ids binary, {NUMBER}")
 
 
 class Plan:
@@ -177,27 +204,6 @@ class Plan:
         return (self.first_sequence[at] + nth // self.copies[at], self.offset[at] + nth % self.copies[at] * length)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """The pieces with `_task`, the task that wrote them, and `_nth`, their number there among those of equal length."""
-    length = pieces.columns.index("length")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), np.zeros(1, np.int64)
-        for batch in batches:
-            lengths = batch.column(length).to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            kinds, first, copies = np.unique(lengths[order], return_index=True, return_counts=True)
-            if len(kinds) and kinds[-1] >= len(seen):
-                seen = np.pad(seen, (0, int(kinds[-1]) + 1 - len(seen)))
-            nth = np.empty(len(lengths), np.int64)
-            nth[order] = np.arange(len(lengths)) - np.repeat(first - seen[kinds], copies)
-            seen[kinds] += copies
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(nth)],
-                                             names=[*batch.schema.names, "_task", "_nth"])
-
-    return pieces.mapInArrow(run, pieces.withColumns({"_task": F.lit(0), "_nth": F.lit(0).cast("long")}).schema)
-
-
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to pieces with `length` (1 to `capacity`); other columns stay as they are.
 
@@ -206,7 +212,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length, so while it is small enough to broadcast no piece moves. Only the histogram of lengths reaches
     the driver. Rows that repeat a piece are packed as pieces of their own.
     """
-    written = materialize(_numbered(pieces), "pieces")
+    if "_nth" not in pieces.columns:
+        length = pieces.columns.index("length")
+        pieces = pieces.mapInArrow(lambda batches: numbered(batches, length), pieces.withColumns(
+            {"_task": F.lit(0), "_nth": F.lit(0).cast("long")}).schema)
+    written = materialize(pieces, "pieces", BATCH_ROWS)
     sizes = materialize(written.groupBy("length", "_task").agg(F.count("*").alias("_n")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect():
@@ -215,17 +225,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     starts = materialize(sizes.select("length", "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")),
                          "piece-starts")
-    ranked = written.join(starts, ["length", "_task"]).select(*pieces.columns, (F.col("_nth") + F.col("_start")).alias("_rank"))
-    length = pieces.columns.index("length")
+    ranked = written.join(starts, ["length", "_task"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placed = plan.place(batch.column(length).to_numpy(), batch.column(batch.num_columns - 1).to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, placed)],
-                                             names=[*batch.schema.names[:-1], "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.place(length.to_numpy(), rank.to_numpy()))))
 
-    return ranked.mapInArrow(run, ranked.drop("_rank").withColumns(
-        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema)
+    # Only lengths and ranks go to Python here, not the ids.
+    return ranked.withColumn("_place", place("length", F.col("_nth") + F.col("_start"))).select(
+        *pieces.drop("_task", "_nth").columns, "_place.sequence_id", "_place.offset")
 
 
 def with_checksum(pieces: DataFrame) -> DataFrame:
