op4_exact_top_k: add up the scores of a few queries at a time

Symptom: nearest-vector search spent nearly all of its CPU time in Python, adding up scores.
Evidence: every term went over a matrix of all scores of a block, too large for the processor's cache, and a single zero weight in a term made it pick places one by one; 1,324 of 1,481 CPU seconds a GB were Python's on 51,282 vectors (0.02 GB).
Fix: scores are still added up term by term, but for 32 queries at a time, and places are picked only where few weights are not zero; the weights of a term lie together in memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 258 -> 170 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8664 -> 1266 s, shuffle 9.42 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 136 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 222 -> 166 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Rows of one candidate block and of one query block; they bound a task's memory, not the search.
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
+#: Queries whose scores grow together; few enough for these to stay in a processor's cache.
+TOGETHER = 32
 
 
 def _blocks(vectors: DataFrame, rows: int, total: int) -> DataFrame:
@@ -35,23 +37,30 @@ def _blocks(vectors: DataFrame, rows: int, total: int) -> DataFrame:
 
 
 def _dense(sizes: bytes, weights: bytes) -> np.ndarray:
-    """Matrix with a row per vector; shorter vectors end in zeros."""
+    """Matrix with a row per vector; shorter vectors end in zeros. The weights of a term lie together."""
     n = np.frombuffer(sizes, np.int64)
-    out = np.zeros((len(n), n.max(initial=0)))
+    out = np.zeros((len(n), n.max(initial=0)), order="F")
     out[np.arange(out.shape[1]) < n[:, None]] = np.frombuffer(weights)
     return out
 
 
+def inner_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Scores of all rows for every query, added up term by term."""
+    scores = np.zeros((len(queries), len(rows)))
+    for at in range(0, len(queries), TOGETHER):
+        some, sums = queries[at:at + TOGETHER], scores[at:at + TOGETHER]
+        for term in range(min(queries.shape[1], rows.shape[1])):
+            asking, posting = np.flatnonzero(some[:, term]), np.flatnonzero(rows[:, term])
+            if 16 * len(asking) * len(posting) < sums.size:
+                sums[np.ix_(asking, posting)] += np.multiply.outer(some[asking, term], rows[posting, term])
+            else:  # adding zeros too is faster than picking the places
+                sums += np.multiply.outer(some[:, term], rows[:, term])
+    return scores
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
     """The k best rows of one block for every query, ties to the smaller id; a query never finds itself."""
-    scores = np.zeros((len(query_ids), len(ids)))
-    for term in range(min(queries.shape[1], rows.shape[1])):
-        asking, posting = np.flatnonzero(queries[:, term]), np.flatnonzero(rows[:, term])
-        weighted = np.multiply.outer(queries[asking, term], rows[posting, term])
-        if len(asking) == len(query_ids) and len(posting) == len(ids):
-            scores += weighted
-        else:
-            scores[np.ix_(asking, posting)] += weighted
+    scores = inner_products(queries, rows)
     scores[query_ids[:, None] == ids] = -np.inf
     if k < len(ids):
         edge = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from tallyho.llm import topk
 
@@ -31,6 +34,19 @@ def test_small_blocks_ties_nulls_and_repeats(spark, monkeypatch):
     assert topk.top_k(df.where("id = 1"), df.where("id < 2"), 4).count() == 1
 
 
+@pytest.mark.parametrize("share", [0, 0.05, 0.4, 0.99])
+def test_scores_need_little_room_beside_them(share):
+    draw = np.random.default_rng(3)
+    queries, rows = (draw.integers(-200, 200, (n, width)) * (draw.random((n, width)) < share) * 1.0
+                     for n, width in ((300, 9), (2000, 12)))
+    tracemalloc.start()
+    scores = topk.inner_products(queries, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (scores == queries @ rows[:, :9].T).all()
+    assert peak < 1.5 * scores.nbytes
+
+
 def test_nearest_embeddings(spark, data_dir):
     rows = {r["vec_id"]: [math.floor(256 * x) for x in r["embedding"]]
             for r in pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
