op5_ngram_jaccard_join: exchange sketch blocks once instead of twice

Symptom: grouping near duplicates wrote 4.55 times its input to shuffle files.
Evidence: the blocks of all documents were made and exchanged twice, once to count the holders of each block (374 MB on 256,410 documents, 0.51 GB) and once to join these counts (480 MB); only 6 % of the rows lie in shared blocks.
Fix: a window over the exchanged blocks counts their holders, so one exchange is enough and block keys are made from the texts once. A document holds each of its many blocks once, so a common block stays a small part of the rows.
Effect: at 0.6 GB of input CPU 823 -> 810 s, shuffle 1.04 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.31 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 305 -> 268 MB; at 6 GB of input CPU 5549 -> 4340 s, shuffle 24.67 -> 19.99 GB, spill 0.00 -> 0.00 GB, read 27.33 -> 22.96 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 696 -> 638 MB; with hot keys, at 0.6 GB of input CPU 603 -> 574 s, shuffle 0.44 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.73 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 137 -> 101 MB.

@@ -154,12 +154,11 @@ def _text_blocks(texts: DataFrame, words: int, bands: Bands) -> DataFrame:
 def _shared_blocks(blocks: DataFrame, label: str) -> DataFrame:
     """key and row of the blocks that at least two documents share and keep; `blocks` has row, key and tag.
 
-    Blocks are made twice, once to count the holders of each and once to find the rows of shared ones. What
-    the first exchange leaves on disk is gone before the second one begins.
+    Most blocks have one holder. One exchange by key counts the holders and drops those blocks. A document has
+    many blocks and holds each of them once, so even one that all documents share is a small part of the rows.
     """
-    holders = materialize(blocks.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"),
-                          f"{label}-holders", BATCH_ROWS)
-    shared = materialize(blocks.join(holders, "key"), f"{label}-shared", BATCH_ROWS)
+    holders = F.count("*").over(Window.partitionBy("key"))
+    shared = materialize(blocks.withColumn("holders", holders).where("holders > 1"), f"{label}-shared", BATCH_ROWS)
     rank = F.row_number().over(Window.partitionBy("row", "tag").orderBy(F.desc("holders"), "key"))
     kept = materialize(shared.withColumn("rank", rank).where("rank > tag div 2").select("key", "row"), label)
     return kept.join(kept.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1").select("key"), "key")
