op4_exact_top_k: compare vectors only where an id comes again

Symptom: packing vectors into blocks took a large part of the remaining Python time.
Evidence: every vector became a tuple of Python numbers to find the smallest vector of each id, though few ids or none come again; 0.3 CPU seconds for a block of 8,192 vectors, and 0.02 without the tuples.
Fix: only rows whose id comes again are compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 258 -> 170 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8664 -> 1266 s, shuffle 9.42 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 136 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 222 -> 166 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -26,7 +26,9 @@ def _blocks(vectors: DataFrame, rows: int, total: int) -> DataFrame:
     width = max(1, math.ceil(total / rows))
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.assign(key=part["vector"].map(tuple)).sort_values(["id", "key"]).drop_duplicates("id")
+        again = part["id"].duplicated(keep=False)
+        first = part[again].assign(key=part["vector"][again].map(tuple)).sort_values(["id", "key"]).drop_duplicates("id")
+        part = pd.concat([part[~again], first])
         sizes = part["vector"].map(len).to_numpy(np.int64)
         return pd.DataFrame({"block": part["block"].iloc[:1], "ids": [part["id"].to_numpy(np.int64).tobytes()],
                              "sizes": [sizes.tobytes()],

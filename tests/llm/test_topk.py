@@ -26,7 +26,7 @@ def test_small_blocks_ties_nulls_and_repeats(spark, monkeypatch):
     monkeypatch.setattr(topk, "QUERY_ROWS", 3)
     draw = random.Random(2)
     rows = {i: [draw.randrange(-2, 3) for _ in range(4)] for i in range(60)}
-    odd = [(60, None), (61, [1, None, 2, 3]), (5, rows[5]), (5, rows[5])]
+    odd = [(60, None), (61, [1, None, 2, 3]), (5, rows[5]), (5, rows[5]), (9, [9, 9, 9, 9]), (10, [9, 9])]
     df = spark.createDataFrame([(i, v, "x") for i, v in [*rows.items(), *odd]], "id long, vector array<long>, score string")
     got = sorted(tuple(r) for r in topk.top_k(df.where("id % 9 = 0"), df, 4).collect())
     assert got == brute({i: v for i, v in rows.items() if i % 9 == 0}, rows, 4)
